@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.session import stage_path
+from varloom.session import stage_path, work_dir
 from varloom.sources.writers import read_stage, write_table
 
 
@@ -28,6 +28,12 @@ def materialize(
     return read_stage(spark, path, schema, columns)
 
 
+def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Reliable checkpoint into the shared work folder, for a result read by several outputs."""
+    work_dir(spark)
+    return df.checkpoint()
+
+
 def require_min_rows(df: DataFrame, n: int = 1, what: str = "input") -> None:
     """Fail when ``df`` has fewer than ``n`` rows; reads at most ``n`` rows."""
     found = df.limit(n).count()
