@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.operators import cohort
-from varloom.plans.common import materialize, require_min_rows
+from varloom.plans.common import checkpointed, materialize, require_min_rows
 from varloom.sources.tables import load
 
 
@@ -108,16 +108,18 @@ def rare_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gather_contig_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each contig as its own shard and concatenate the shards, keeping every row.
+    """Per-contig summary shards concatenated back into one table, keeping every row.
 
-    This is the per-contig scatter and gather of a workflow engine expressed
-    as one plan: a union of per-contig summaries, each scan filtered to its
-    contig. The list of contigs is the only thing that reaches the driver.
+    Spark's shuffle on the variant key already scatters the work across
+    tasks, so the summary is aggregated once and checkpointed; each contig's
+    shard is cut from it and the shards are gathered by a union, the same
+    shape a per-contig workflow produces. Only the contig names reach the
+    driver.
     """
-    calls = load(spark, data_dir, "calls")
-    contigs = sorted(r[0] for r in calls.select("chr").distinct().collect() if r[0] is not None)
-    shards = [cohort.variant_summary(calls.where(F.col("chr") == c)) for c in contigs]
-    return gather(*shards) if shards else cohort.variant_summary(calls.limit(0))
+    summary = checkpointed(spark, cohort.variant_summary(load(spark, data_dir, "calls")))
+    contigs = sorted(r[0] for r in summary.select("chr").distinct().collect())
+    shards = [summary.where(F.col("chr") == c) for c in contigs]
+    return gather(*shards) if shards else summary
 
 
 def gather(*shards: DataFrame) -> DataFrame:
