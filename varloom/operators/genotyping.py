@@ -182,37 +182,51 @@ def joint_genotype(combined: DataFrame, min_qual: float = 30.0) -> tuple[DataFra
     return kept, out_calls
 
 
-# Natural log of n! for n = 0..400, the range the scaled strand tables need.
-LOG_FACTORIALS = [math.lgamma(n + 1) for n in range(401)]
-
-
 def _fisher_phred(a: Column, b: Column, c: Column, d: Column) -> Column:
     """Phred-scaled two-sided Fisher exact p-value of the 2x2 table [[a, b], [c, d]].
 
     Tables are first scaled so the total is at most 200, as large depths
-    otherwise make any small bias significant; the hypergeometric terms are
-    then summed over the table's support with a literal log-factorial table.
+    otherwise make any small bias significant. Hypergeometric weights over
+    the table's support come from the ratio p(x+1)/p(x), so no factorials
+    are needed; the p-value sums the weights not above the observed one.
     """
     total = a + b + c + d
     scale = F.when(total > 200, F.lit(200.0) / total).otherwise(F.lit(1.0))
-    a2, b2, c2, d2 = [F.round(x * scale).cast("int") for x in (a, b, c, d)]
-    lf = F.array(*[F.lit(v) for v in LOG_FACTORIALS])
+    a2, b2, c2, d2 = [F.round(x * scale).cast("long") for x in (a, b, c, d)]
     r1, r2, c1 = a2 + b2, c2 + d2, a2 + c2
     n = r1 + r2
-
-    def logp(x: Column) -> Column:
-        return (
-            F.get(lf, r1) + F.get(lf, r2) + F.get(lf, c1) + F.get(lf, n - c1) - F.get(lf, n)
-            - F.get(lf, x) - F.get(lf, r1 - x) - F.get(lf, c1 - x) - F.get(lf, r2 - c1 + x)
+    lo, hi = F.greatest(F.lit(0).cast("long"), r1 + c1 - n), F.least(r1, c1)
+
+    # Table margins travel in the accumulators so each is computed once per row, not per step.
+    def log_ratio(t, x):
+        return F.log((t["r1"] - x) * (t["c1"] - x)) - F.log((x + 1) * (t["r2"] - t["c1"] + x + 1))
+
+    margins = F.struct(r1.alias("r1"), r2.alias("r2"), c1.alias("c1"), lo.alias("lo"), hi.alias("hi"), a2.alias("a"))
+    obs_init = F.struct(F.lit(0.0).alias("s"), margins.alias("t"))
+    obs = F.aggregate(
+        F.sequence(F.lit(0).cast("long"), F.greatest(a2 - lo, F.lit(0).cast("long"))), obs_init,
+        lambda acc, i: F.struct(
+            (acc["s"] + F.when(acc["t"]["lo"] + i < acc["t"]["a"], log_ratio(acc["t"], acc["t"]["lo"] + i)).otherwise(F.lit(0.0))).alias("s"),
+            acc["t"].alias("t"),
+        ),
+    )
+    init = F.struct(F.lit(0.0).alias("lw"), F.lit(0.0).alias("kept"), F.lit(0.0).alias("whole"), obs["s"].alias("obs"), obs["t"].alias("t"))
+
+    def step(acc, i):
+        t = acc["t"]
+        x = t["lo"] + i
+        w = F.exp(acc["lw"] - acc["obs"])
+        return F.struct(
+            (acc["lw"] + F.when(x < t["hi"], log_ratio(t, x)).otherwise(F.lit(0.0))).alias("lw"),
+            (acc["kept"] + F.when(acc["lw"] <= acc["obs"] + 1e-7, w).otherwise(F.lit(0.0))).alias("kept"),
+            (acc["whole"] + w).alias("whole"),
+            acc["obs"].alias("obs"),
+            t.alias("t"),
         )
 
-    lo, hi = F.greatest(F.lit(0), r1 + c1 - n), F.least(r1, c1)
-    p_obs = logp(a2)
-    p = F.aggregate(
-        F.sequence(lo, F.greatest(hi, lo)), F.lit(0.0),
-        lambda acc, x: acc + F.when(logp(x) <= p_obs + 1e-7, F.exp(logp(x))).otherwise(F.lit(0.0)),
-    )
-    return F.when(n == 0, F.lit(0.0)).otherwise(F.least(F.lit(200.0), -10 * F.log10(F.least(F.greatest(p, F.lit(1e-300)), F.lit(1.0)))) + 0.0)
+    sums = F.aggregate(F.sequence(F.lit(0).cast("long"), F.greatest(hi - lo, F.lit(0).cast("long"))), init, step)
+    p = F.least(sums["kept"] / sums["whole"], F.lit(1.0))
+    return F.when(n == 0, F.lit(0.0)).otherwise(F.least(F.lit(200.0), -10 * F.log10(F.greatest(p, F.lit(1e-300)))) + 0.0)
 
 
 def _sor(a: Column, b: Column, c: Column, d: Column) -> Column:
