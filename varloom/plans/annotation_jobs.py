@@ -50,7 +50,10 @@ def site_annotation_job(spark: SparkSession, data_dir: str, out_dir: str | None
     pairs = predict_consequences(spark, sites, load(spark, data_dir, "transcripts"), load(spark, data_dir, "genome"))
     table = to_annotation_table(scores.annotate_scores(pairs))
     path = f"{out_dir.rstrip('/')}/annotations" if out_dir else stage_path(spark, "site_annotation_job", "annotations")
-    table.repartitionByRange("chrom", "pos").sortWithinPartitions("chrom", "pos").write.mode("overwrite").partitionBy("chrom").parquet(path)
+    (
+        table.repartition("chrom", F.floor(F.col("pos") / 1_000_000)).sortWithinPartitions("chrom", "pos")
+        .write.mode("overwrite").partitionBy("chrom").parquet(path)
+    )
     return spark.read.schema(ANNOTATIONS).parquet(path).select(*ANNOTATIONS.fieldNames())
 
 
@@ -79,5 +82,8 @@ def clinical_export_job(spark: SparkSession, data_dir: str, out_dir: str | None
     export = export_clinical(_annotated(spark, data_dir), load(spark, data_dir, "calls"), load(spark, data_dir, "samples"))
     path = out_dir.rstrip("/") + "/clinical_export" if out_dir else stage_path(spark, "clinical_export_job", "clinical_export")
     order = ["call_date", "gene_symbol", "patient_id"]
-    export.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").partitionBy("call_date").parquet(path)
+    (
+        export.repartition("call_date", "gene_symbol").sortWithinPartitions(*order)
+        .write.mode("overwrite").partitionBy("call_date").parquet(path)
+    )
     return spark.read.schema(export.schema).parquet(path).select(*export.columns)

@@ -65,12 +65,20 @@ def joint_calling_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = materialize(spark, filtered, job, "sites", out_dir)
     samples = sorted(r[0] for r in calls.select("sample_id").distinct().collect())
     path = f"{out_dir.rstrip('/')}/vcf" if out_dir else stage_path(spark, job, "vcf")
-    vcf.write_vcf(spark, vcf.vcf_lines(out, calls, samples), path, samples)
+    vcf.write_vcf(spark, checkpointed(spark, vcf.vcf_lines(out, calls, samples)), path, samples)
     return out
 
 
 def vcf_to_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Call rows flattened from the multi-sample VCF that joint calling writes, reference calls kept."""
+    """Call rows flattened from a multi-sample VCF, reference calls kept.
+
+    The VCF is the jointly genotyped cohort written as text (sites with
+    genotypes, before site filtering); it is read back and flattened.
+    """
     base = out_dir.rstrip("/") if out_dir else stage_path(spark, "vcf_to_calls", "")
-    joint_calling_job(spark, data_dir, out_dir=f"{base}/joint")
-    return vcf.vcf_to_calls(vcf.read_vcf(spark, f"{base}/joint/vcf/body", header=f"{base}/joint/vcf/header.vcf"))
+    called_sites, calls = _joint(spark, data_dir)
+    calls = checkpointed(spark, calls)
+    samples = sorted(r[0] for r in calls.select("sample_id").distinct().collect())
+    lines = checkpointed(spark, vcf.vcf_lines(called_sites.withColumn("filter", F.lit(".")), calls, samples))
+    vcf.write_vcf(spark, lines, f"{base}/vcf", samples)
+    return vcf.vcf_to_calls(vcf.read_vcf(spark, f"{base}/vcf/body", header=f"{base}/vcf/header.vcf"))

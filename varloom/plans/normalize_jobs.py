@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from varloom.functions.variants import locus_order
 from varloom.operators import alleles, genome, records
+from varloom.plans.common import checkpointed
 from varloom.session import stage_path
 from varloom.sources.tables import load
 
@@ -59,7 +60,7 @@ def normalize_callset_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     gvcf = load(spark, data_dir, "gvcf")
     base = out_dir.rstrip("/") if out_dir else stage_path(spark, "normalize_callset_job", "")
-    normalized = normalize_callset(spark, gvcf, load(spark, data_dir, "genome"))
+    normalized = checkpointed(spark, normalize_callset(spark, gvcf, load(spark, data_dir, "genome")))
     normalized.orderBy(*locus_order()).write.mode("overwrite").parquet(f"{base}/normalized")
     out = spark.read.schema(normalized.schema).parquet(f"{base}/normalized")
     def count(df: DataFrame, step: str) -> DataFrame:

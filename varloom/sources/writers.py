@@ -15,19 +15,27 @@ def write_table(
     partition_by: str | None = "chr",
     cluster_by: Sequence[str] = ("pos",),
     mode: str = "overwrite",
+    block: int = 1_000_000,
 ) -> None:
-    """Store a stage as Parquet, one folder per ``partition_by`` value.
+    """Store a stage as Parquet, one folder per ``partition_by`` value, rows sorted inside each file.
 
-    Rows are range-partitioned on (partition column, cluster columns) first,
-    so each task holds a contiguous slice and writes into one or two
-    partition folders instead of every task writing a small file into every
-    folder. Rows are sorted within each file, which keeps Parquet min/max
-    statistics tight for position lookups. A rerun replaces the output.
+    Rows are hash-partitioned on (partition column, ``block``-wide slice of
+    the first cluster column) before writing. Each task then receives whole
+    slices, so it writes into few partition folders, and one large contig
+    still spreads over many tasks. Unlike a range partitioning this needs no
+    sampling pass over the (possibly expensive) input plan. Sorting within
+    files keeps Parquet min/max statistics tight for position lookups. A
+    rerun replaces the output.
     """
     keys = ([partition_by] if partition_by else []) + list(cluster_by)
     out = df
     if keys:
-        out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        spread = [F.col(partition_by)] if partition_by else []
+        if cluster_by and dict(df.dtypes).get(cluster_by[0]) in ("bigint", "int"):
+            spread.append(F.floor(F.col(cluster_by[0]) / block))
+        elif cluster_by:
+            spread.append(F.col(cluster_by[0]))
+        out = df.repartition(*spread).sortWithinPartitions(*keys)
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)
