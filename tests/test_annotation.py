@@ -1,6 +1,4 @@
-import os
 
-import pytest
 
 from tests.compare import assert_same, sql_file
 from varloom.operators import consequence, intervals

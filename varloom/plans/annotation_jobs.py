@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from varloom.functions.variants import is_carrier
 from varloom.operators import calls, consequence, intervals, scores
 from varloom.plans.common import checkpointed
-from varloom.plans.flagship import _annotated
+from varloom.plans.flagship import annotated_rare_variants
 from varloom.schemas import ANNOTATIONS, ANNOTATED_VARIANT_COLUMNS
 from varloom.session import stage_path
 from varloom.sources.tables import load
@@ -79,7 +79,7 @@ def clinical_export_job(spark: SparkSession, data_dir: str, out_dir: str | None
     Replaces the whole export, partitioned by call_date and clustered by
     gene_symbol then patient_id inside each partition.
     """
-    export = export_clinical(_annotated(spark, data_dir), load(spark, data_dir, "calls"), load(spark, data_dir, "samples"))
+    export = export_clinical(annotated_rare_variants(spark, data_dir), load(spark, data_dir, "calls"), load(spark, data_dir, "samples"))
     path = out_dir.rstrip("/") + "/clinical_export" if out_dir else stage_path(spark, "clinical_export_job", "clinical_export")
     order = ["call_date", "gene_symbol", "patient_id"]
     (

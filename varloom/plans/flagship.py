@@ -23,7 +23,8 @@ def _rare(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.rare_variants(_summary(spark, data_dir), load(spark, data_dir, "population"))
 
 
-def _annotated(spark: SparkSession, data_dir: str) -> DataFrame:
+def annotated_rare_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare variants with annotations, as one lazy plan from the raw tables."""
     return cohort.annotated_variants(_rare(spark, data_dir), load(spark, data_dir, "annotations"))
 
 
@@ -44,7 +45,7 @@ def rare_variants_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def annotated_rare_variants_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rare variants with per-transcript annotations and impact classes; stored by chr."""
-    return materialize(spark, _annotated(spark, data_dir), "annotated_rare_variants_job", "annotated_variants", out_dir)
+    return materialize(spark, annotated_rare_variants(spark, data_dir), "annotated_rare_variants_job", "annotated_variants", out_dir)
 
 
 def high_impact_rare_variants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -67,7 +68,7 @@ def high_impact_rare_variants(spark: SparkSession, data_dir: str, out_dir: str |
 
 def region_lookup(spark: SparkSession, data_dir: str, chr_: str = "chr1", start: int = 1, end: int = 50_000_000) -> DataFrame:
     """Annotated rare variants inside one range; the range filter reaches all three scans."""
-    return cohort.restrict_region(_annotated(spark, data_dir), chr_, start, end)
+    return cohort.restrict_region(annotated_rare_variants(spark, data_dir), chr_, start, end)
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
