@@ -83,3 +83,12 @@ def test_fisher_strand_matches_direct_sum(spark):
     got = [r[0] for r in df.select(genotyping._fisher_phred(*[F.col(x).cast("double") for x in "abcd"])).collect()]
     for (a, b, c, d), g in zip(tables, got):
         assert abs(g - fisher(a, b, c, d)) < 1e-6
+
+
+def test_joint_calling_with_recalibration(spark, sf001, tmp_path):
+    from varloom.plans import joint_calling
+
+    out = joint_calling.joint_calling_job(spark, sf001, out_dir=str(tmp_path), use_vqsr=True)
+    filters = {r.filter for r in out.collect()}
+    assert filters <= {"PASS", "HARD_FILTER", "VQSRTrancheSNP99.00to100.00", "VQSRTrancheINDEL99.00to100.00"}
+    assert "PASS" in filters

@@ -145,3 +145,16 @@ def test_gate_boundaries(spark):
     got = [(r.qc_status, r.fail_reasons) for r in apply_gate(df).collect()]
     all3 = ["LOW_COVERAGE", "LOW_MAPPING_RATE", "ABNORMAL_TSTV"]
     assert got == [(True, []), (True, []), (False, all3), (False, all3)]
+
+
+def test_report_files_round_trip(spark, sf0001, tmp_path):
+    from varloom.operators.qc import import_qc_reports
+    from varloom.sources.qc_reports import read_qc_reports
+
+    written = {r.sample_id: r for r in qc_jobs.sample_qc_job(spark, sf0001, out_dir=str(tmp_path)).collect()}
+    back = import_qc_reports(read_qc_reports(spark, str(tmp_path / "reports"))).collect()
+    assert len(back) == len(written)
+    for r in back:
+        w = written[r.sample_id]
+        assert (r.mean_coverage, r.mapping_rate, r.tstv_ratio, r.n_variants) == (w.mean_coverage, w.mapping_rate, w.tstv_ratio, w.n_variants)
+        assert r.report_path.endswith(".csv")

@@ -40,3 +40,18 @@ def test_binned_restriction_matches_naive(spark, bin_size):
     regions = spark.createDataFrame([("chr1", 1, 10), ("chr1", 5, 12), ("chr1", 99, 99), ("chr3", 1, 50)], "chr string, start bigint, end bigint")
     got = sorted(tuple(r) for r in intervals.restrict_to_regions(calls, regions, bin_size).collect())
     assert got == [("chr1", 5), ("chr1", 5), ("chr1", 10), ("chr1", 11)]
+
+
+def test_benchmark_inside_regions(spark):
+    from varloom.operators import validation
+
+    schema = "sample_id string, chr string, pos bigint, ref string, alt string, gt string"
+    # Made-up calls and truth genotypes for the test.
+    truth = spark.createDataFrame([("S", "chr1", 10, "A", "C", "0|1"), ("S", "chr1", 20, "A", "G", "1/1"), ("S", "chr1", 500, "A", "T", "0/1")], schema)
+    query = spark.createDataFrame([("S", "chr1", 10, "A", "C", "1/0"), ("S", "chr1", 20, "A", "G", "0/1"), ("S", "chr1", 30, "AT", "A", "0/1")], schema)
+    regions = spark.createDataFrame([("chr1", 1, 100)], "chr string, start bigint, end bigint")
+    labels = validation.label_calls(query, truth, regions)
+    got = sorted((r.pos, r.label) for r in labels.collect())
+    assert got == [(10, "tp"), (20, "fn"), (20, "fp"), (30, "fp")]
+    m = {r.variant_type: r for r in validation.accuracy_metrics(labels).collect()}
+    assert (m["SNP"].tp, m["SNP"].fp, m["SNP"].fn) == (1, 1, 1) and m["INDEL"].precision == 0.0 and m["INDEL"].recall is None

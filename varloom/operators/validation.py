@@ -20,12 +20,18 @@ def query_calls(calls: DataFrame, truth: DataFrame) -> DataFrame:
     return calls.where((F.col("filter") == "PASS") & genotype_has_alt("gt")).join(samples, "sample_id", "left_semi")
 
 
-def label_calls(query: DataFrame, truth: DataFrame) -> DataFrame:
+def label_calls(query: DataFrame, truth: DataFrame, regions: DataFrame | None = None) -> DataFrame:
     """Label entries tp, fp or fn by a full outer join on key and unphased genotype.
 
     Identical entries count once. A key present on both sides with different
     genotypes leaves one query-only entry (fp) and one truth-only entry (fn).
+    With ``regions`` (chr, start, end), both sides are first restricted to
+    the confident regions by a binned semi-join.
     """
+    if regions is not None:
+        from varloom.operators.intervals import restrict_to_regions
+
+        query, truth = restrict_to_regions(query, regions), restrict_to_regions(truth, regions)
     q = _entries(query).withColumn("_q", F.lit(True))
     t = _entries(truth).withColumn("_t", F.lit(True))
     j = q.join(t, KEY + ["genotype"], "full")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.functions.variants import DEFAULT_CONTIGS
-from varloom.operators import cohort, genome, genotyping, sites
+from varloom.operators import cohort, genome, genotyping, recalibration, sites
 from varloom.plans.common import checkpointed, materialize, require_min_rows
 from varloom.session import stage_path
 from varloom.sources import vcf
@@ -43,10 +43,14 @@ def site_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     return genotyping.site_features(called_sites, calls)
 
 
-def joint_calling_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Combine, genotype, annotate and hard-filter; write sites, calls and the multi-sample VCF.
+def joint_calling_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, use_vqsr: bool = False) -> DataFrame:
+    """Combine, genotype, annotate and filter; write sites, calls and the multi-sample VCF.
 
-    Returns the filtered sites.
+    Sites are hard-filtered by default. With ``use_vqsr`` (for cohorts large
+    enough to train on), they are instead recalibrated against the
+    ``resources`` table: mixture-model scores per mode and the 99.0%
+    truth-sensitivity cut-off; a mode without truth sites falls back to the
+    hard filter. Returns the filtered sites.
     """
     job = "joint_calling_job"
     gvcf = _usable_gvcf(spark, data_dir)
@@ -61,7 +65,18 @@ def joint_calling_job(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.lit("AF"), F.array_join(F.transform("af", lambda x: F.format_number(x, 4)), ","),
         F.lit("DP"), F.col("dp").cast("string"),
     )
-    filtered = sites.hard_filter(annotated.withColumn("id", F.lit(".")).withColumn("info", info))
+    base_sites = annotated.withColumn("id", F.lit(".")).withColumn("info", info)
+    if use_vqsr:
+        labelled = checkpointed(spark, sites.training_labels(base_sites.withColumn("filter", F.lit(".")), load(spark, data_dir, "resources")))
+        parts = [recalibration.fit_and_score(labelled, mode) for mode in ("SNP", "INDEL")]
+        scored = checkpointed(spark, parts[0].unionByName(parts[1]))
+        tranches = recalibration.sensitivity_tranches(scored)
+        recalibrated = recalibration.apply_recalibration(scored, tranches).select(*base_sites.columns, "filter")
+        # A mode without truth sites gets no cut-off; its sites fall back to the hard filter.
+        hard = sites.hard_filter(recalibrated.withColumnRenamed("filter", "_vqsr")).withColumnRenamed("filter", "_hard")
+        filtered = hard.withColumn("filter", F.when(F.col("_vqsr") == ".", F.col("_hard")).otherwise(F.col("_vqsr"))).select(*base_sites.columns, "filter")
+    else:
+        filtered = sites.hard_filter(base_sites)
     out = materialize(spark, filtered, job, "sites", out_dir)
     samples = sorted(r[0] for r in calls.select("sample_id").distinct().collect())
     path = f"{out_dir.rstrip('/')}/vcf" if out_dir else stage_path(spark, job, "vcf")
