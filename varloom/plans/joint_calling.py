@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.functions.variants import DEFAULT_CONTIGS
+from varloom.functions.variants import DEFAULT_CONTIGS, has_real_alt
 from varloom.operators import cohort, genome, genotyping, recalibration, sites
 from varloom.plans.common import checkpointed, materialize, require_min_rows
 from varloom.session import stage_path
@@ -14,11 +14,14 @@ from varloom.sources.tables import load
 
 
 def _usable_gvcf(spark: SparkSession, data_dir: str, contigs: list[str] | None = None) -> DataFrame:
-    """gVCF rows on the analysed contigs, without variant records whose REF disagrees with the genome."""
+    """gVCF rows on the analysed contigs, without variant records whose REF disagrees with the genome.
+
+    Only variant records are checked against the genome; reference blocks pass as they are.
+    """
     gvcf = cohort.restrict_contigs(load(spark, data_dir, "gvcf"), contigs or DEFAULT_CONTIGS)
-    checked = genome.reference_check(gvcf, load(spark, data_dir, "genome"))
-    is_block = ~F.exists("alts", lambda a: ~a.isin(".", "<NON_REF>", "<*>"))
-    return checked.where(is_block | (F.col("status") == "ok")).drop("status")
+    is_variant = has_real_alt("alts")
+    checked = genome.reference_check(gvcf.where(is_variant), load(spark, data_dir, "genome"))
+    return gvcf.where(~is_variant).unionByName(checked.where(F.col("status") == "ok").drop("status"))
 
 
 def combine_gvcfs(spark: SparkSession, data_dir: str) -> DataFrame:
