@@ -23,6 +23,8 @@ SQL_CASES = [
     ("drop_reference_blocks", "drop_reference_blocks"),
     ("transform_counts", "transform_counts"),
     ("cohort_size_check", "cohort_size_check"),
+    ("mean_coverage", "mean_coverage"),
+    ("read_depth_runs", "read_depth_runs"),
 ]
 
 
