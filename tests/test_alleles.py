@@ -9,7 +9,7 @@ from varloom.plans import normalize_jobs
 from varloom.schemas import GENOME
 
 
-@pytest.mark.parametrize("job", ["decompose_records", "genome_tiles_flank", "genotype_from_likelihoods"])
+@pytest.mark.parametrize("job", ["decompose_records", "genome_tiles_flank", "genotype_from_likelihoods", "reference_check"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_sql(spark, data_root, job, scale):
     data_dir = os.path.join(data_root, scale)

@@ -25,6 +25,7 @@ SQL_CASES = [
     ("cohort_size_check", "cohort_size_check"),
     ("mean_coverage", "mean_coverage"),
     ("read_depth_runs", "read_depth_runs"),
+    ("sample_qc_job", "sample_qc_job"),
 ]
 
 
