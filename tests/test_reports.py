@@ -55,3 +55,26 @@ def test_benchmark_inside_regions(spark):
     assert got == [(10, "tp"), (20, "fn"), (20, "fp"), (30, "fp")]
     m = {r.variant_type: r for r in validation.accuracy_metrics(labels).collect()}
     assert (m["SNP"].tp, m["SNP"].fp, m["SNP"].fn) == (1, 1, 1) and m["INDEL"].precision == 0.0 and m["INDEL"].recall is None
+
+
+def test_pick_transcript_prefers_canonical(spark):
+    from varloom.operators.annotation import pick_transcript
+    from varloom.schemas import ANNOTATIONS, TRANSCRIPTS
+
+    def ann(feature, consequence):
+        row = {f.name: None for f in ANNOTATIONS.fields}
+        row.update(chrom="chr1", pos=5, ref="A", alt="C", feature=feature, consequence=consequence)
+        return tuple(row[f.name] for f in ANNOTATIONS.fields)
+
+    annotations = spark.createDataFrame([ann("T2", "stop_gained"), ann("T1", "intron_variant"), ann(None, "missense_variant")], ANNOTATIONS)
+    tx = spark.createDataFrame([("T1", "G", "S", "protein_coding", "chr1", 1, 9, "+", True, None, None, [])], TRANSCRIPTS)
+    assert [tuple(r) for r in pick_transcript(annotations).collect()] == [("chr1-5-A-C", "T2", "stop_gained", "high_impact")]
+    assert [tuple(r) for r in pick_transcript(annotations, tx).collect()] == [("chr1-5-A-C", "T1", "intron_variant", "low_impact")]
+
+
+def test_sort_by_locus_text_and_genome_order(spark):
+    from varloom.operators.ordering import sort_by_locus
+
+    df = spark.createDataFrame([("chr2", 1, "A", "C"), ("chr10", 1, "A", "C"), ("chrX", 1, "A", "C")], "chr string, pos bigint, ref string, alt string")
+    assert [r.chr for r in sort_by_locus(df).collect()] == ["chr10", "chr2", "chrX"]
+    assert [r.chr for r in sort_by_locus(df, genome_order=True).collect()] == ["chr2", "chr10", "chrX"]

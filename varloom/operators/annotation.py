@@ -13,21 +13,29 @@ SITE_FIELDS = ["chrom", "pos", "id", "ref", "alt"]
 CSQ_FIELDS = [f.name for f in ANNOTATIONS.fields[5:]]
 
 
-def pick_transcript(annotations: DataFrame) -> DataFrame:
+def pick_transcript(annotations: DataFrame, transcripts: DataFrame | None = None) -> DataFrame:
     """One row per variant: the most severe consequence, ties to the smallest transcript id (NULL last).
 
-    A ``min`` over an ordered struct is a plain aggregate, so it combines
-    map-side and a variant annotated on many transcripts never needs its
-    rows gathered into one window partition.
+    With ``transcripts``, a canonical transcript wins first and severity
+    decides among canonical (or among non-canonical) ones. A ``min`` over an
+    ordered struct is a plain aggregate, so it combines map-side and a
+    variant annotated on many transcripts never needs its rows gathered
+    into one window partition.
     """
     scored = annotations.select(
         variant_id("chrom", "pos", "ref", "alt").alias("variant_id"),
         F.col("feature"), F.col("consequence"),
         consequence_impact("consequence").alias("consequence_impact"),
     )
+    if transcripts is not None:
+        flags = transcripts.select(F.col("transcript_id").alias("feature"), F.col("canonical").alias("_canonical"))
+        scored = scored.join(flags, "feature", "left")
+    else:
+        scored = scored.withColumn("_canonical", F.lit(False))
     best = scored.groupBy("variant_id").agg(
         F.min(
             F.struct(
+                (~F.coalesce(F.col("_canonical"), F.lit(False))).alias("not_canonical"),
                 (-impact_rank("consequence_impact")).alias("r"),
                 F.col("feature").isNull().alias("no_feature"),
                 F.col("feature").alias("feature"),
