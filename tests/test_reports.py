@@ -78,3 +78,30 @@ def test_sort_by_locus_text_and_genome_order(spark):
     df = spark.createDataFrame([("chr2", 1, "A", "C"), ("chr10", 1, "A", "C"), ("chrX", 1, "A", "C")], "chr string, pos bigint, ref string, alt string")
     assert [r.chr for r in sort_by_locus(df).collect()] == ["chr10", "chr2", "chrX"]
     assert [r.chr for r in sort_by_locus(df, genome_order=True).collect()] == ["chr2", "chr10", "chrX"]
+
+
+@pytest.mark.parametrize("bin_size", [7, 100, 100_000])
+def test_binned_transcript_overlap_matches_naive(spark, bin_size):
+    import random
+
+    from varloom.schemas import TRANSCRIPTS
+
+    rnd = random.Random(bin_size)
+    # Made-up transcripts and variants on one contig, with flanks crossing bin edges.
+    txs = []
+    for i in range(12):
+        start = rnd.randint(1, 3000)
+        exons, pos = [], start
+        for _ in range(rnd.randint(1, 4)):
+            end = pos + rnd.randint(5, 60)
+            exons.append(dict(start=pos, end=end))
+            pos = end + rnd.randint(20, 200)
+        txs.append((f"T{i}", "G", "S", "protein_coding", "chr1", start, exons[-1]["end"], rnd.choice("+-"), True, None, None, exons))
+    variants = [("chr1", rnd.randint(1, 4000), rnd.choice(["A", "AT", "ATGC"]), "C") for _ in range(80)]
+    tdf = spark.createDataFrame(txs, TRANSCRIPTS)
+    vdf = spark.createDataFrame(variants, "chr string, pos bigint, ref string, alt string").distinct()
+    got = sorted((r.pos, r.ref, r.transcript_id) for r in intervals.overlap_transcripts(vdf, tdf, flank=50, bin_size=bin_size).collect())
+    want = sorted(
+        {(p, ref, t[0]) for _, p, ref, _ in variants for t in txs if p <= t[6] + 50 and p + len(ref) - 1 >= t[5] - 50}
+    )
+    assert got == want
