@@ -168,3 +168,22 @@ def test_normalize_callset_job(spark, sf001, tmp_path):
     assert out.count() == normalize_jobs.decompose_records(spark, sf001).count()
     counts = {r.step: r.n_records for r in spark.read.parquet(str(tmp_path / "transform_counts")).collect()}
     assert counts["after_split"] == counts["after_normalize"] >= counts["before_split"]
+
+
+def test_decomposition_conserves_alt_counts(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alt = st.sampled_from(["C", "G", "T", "AT", "<NON_REF>", "<*>", "."])
+
+    @settings(max_examples=25, deadline=None)
+    @given(st.lists(st.lists(alt, min_size=1, max_size=4), min_size=1, max_size=6))
+    def check(alt_lists):
+        rows = [("S", "chr1", i + 1, "A", alts, "0/1", None, None) for i, alts in enumerate(alt_lists)]
+        df = spark.createDataFrame(rows, "sample_id string, chr string, pos bigint, ref string, alts array<string>, gt string, ad array<int>, pl array<int>")
+        got = alleles.decompose(df).collect()
+        real = [a for alts in alt_lists for a in alts if a not in (".", "<NON_REF>", "<*>")]
+        assert sorted(r.alt for r in got) == sorted(real)
+        assert all(r.gt in ("0/1", "0/.") for r in got)
+
+    check()
