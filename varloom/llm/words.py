@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2_000_000
 SPACE_BYTES = np.zeros(256, bool)
 SPACE_BYTES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: Every ASCII sign but letters and digits parts words as well.
+SIGN_BYTES = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _BYTE = np.random.default_rng(20_011).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -79,13 +81,13 @@ def span_hashes(data: np.ndarray, start: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(_BYTE[data] * powers(_BASE, int(length.max()))[at], start) + length.astype(np.uint64))
 
 
-def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Find and hash the words of each text; ``fold_case`` lower-cases A-Z first."""
+def split_words(texts: pa.Array, fold_case: bool = False, between: np.ndarray = SPACE_BYTES) -> Words:
+    """Find and hash the words of each text; ``fold_case`` lower-cases A-Z first, ``between`` marks the bytes that part words."""
     data, offsets = text_bytes(texts)
     if fold_case:
         data = _FOLD[data]
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~SPACE_BYTES[data]
+    inside[1:-1] = ~between[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
