@@ -116,7 +116,7 @@ class Codec:
         out: list[bytes] = [b""] * len(words)
         while len(word):
             self.db.register("tokens", pa.table({"word": word, "pos": pos, "tok": tok}))
-            done = self.db.execute(query, {"rounds": max(4, _ROW_BUDGET // len(word))}).to_arrow_table()
+            done = self.db.sql(query, params={"rounds": max(4, _ROW_BUDGET // len(word))}).to_arrow_table()
             before = np.bincount(word, minlength=len(words))
             word, pos, tok = (done[c].to_numpy() for c in ("word", "pos", "tok"))
             count = np.bincount(word, minlength=len(words))
@@ -186,7 +186,7 @@ class Codec:
         packed, offsets = text_bytes(ids)
         length = np.diff(offsets) // 4
         self.db.register("ids", pa.table({"doc": np.repeat(np.arange(len(ids), dtype=np.int32), length), "pos": np.arange(len(packed) // 4, dtype=np.int32), "tok": packed.view("<i4")}))
-        done = self.db.execute(_DECODE).to_arrow_table()
+        done = self.db.sql(_DECODE).to_arrow_table()
         if done["unknown"].null_count < len(done):
             raise ValueError("an id is not in the vocabulary")
         out = np.full(len(ids), b"", object)
