@@ -28,7 +28,7 @@ from varloom.llm.words import SPACE_BYTES, span_hashes, text_bytes, text_slices
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Contractions, letters, digits and other signs with one leading space, and white space.
 SPLIT_PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-REMEMBERED = 2_500_000
+REMEMBERED = 1_500_000
 _BATCH_BYTES, _LONG_WORD, _ROW_BUDGET = 200_000, 200, 4_000_000
 
 # A pair's key holds its rank, its position and the distance to the next token, so that one minimum finds all three.
@@ -98,7 +98,7 @@ class Codec:
         self.memo = Memo()
         self.bytes_as_tokens = np.array([ranks.get(bytes([i]), -1) for i in range(256)], np.int32)
         merges = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
         self._table("merges", dict(zip(("l", "r", "rank"), np.array(merges, np.int32).reshape(-1, 3).T, strict=True)))
         self._table("vocabulary", {"tok": np.fromiter(ranks.values(), np.int32), "piece": [t.hex() for t in ranks]})
 
@@ -253,22 +253,24 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def encode(documents: DataFrame, ranks_path: str | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode(documents: DataFrame, ranks_path: str | None = None, id_column: str = "doc_id", text_column: str = "text", with_decoded: bool = False) -> DataFrame:
     """One row per document: its id and ``ids``, the token ids as packed little-endian unsigned 32-bit integers.
 
     Whole texts are encoded whatever their length. A null or empty text gives
     empty ``ids``; repeated rows give repeated results; other columns are not
-    read. Special tokens are never produced.
+    read. Special tokens are never produced. ``with_decoded`` adds ``decoded``,
+    the bytes that :func:`decode` gives for the ids, in the same pass.
     """
     shared = _Shared(documents.sparkSession, ranks_path or default_ranks())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text", 8_000_000):
-            ids = _codec(shared).encode(part["text"])
-            yield pa.RecordBatch.from_arrays([part["id"], pa.array(ids, pa.binary())], ["id", "ids"])
+        for part in text_slices(batches, "text", 4_000_000):
+            ids = pa.array(_codec(shared).encode(part["text"]), pa.binary())
+            decoded = [_codec(shared).decode(ids)] if with_decoded else []
+            yield pa.RecordBatch.from_arrays([part["id"], ids, *decoded], ["id", "ids", "decoded"][: 2 + with_decoded])
 
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids binary").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids binary" + ", decoded binary" * with_decoded).withColumnRenamed("id", id_column)
 
 
 def decode(encoded: DataFrame, ranks_path: str | None = None, ids_column: str = "ids") -> DataFrame:
@@ -286,8 +288,8 @@ def decode(encoded: DataFrame, ranks_path: str | None = None, ids_column: str =
 
 def round_trip_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the decoded bytes."""
-    encoded = encode(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return decode(encoded).select(
+    encoded = encode(spark.read.parquet(f"{data_dir}/documents.parquet"), with_decoded=True)
+    return encoded.select(
         "doc_id",
         F.floor(F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
