@@ -29,7 +29,9 @@ END_TOKEN = 2
 DIMENSIONS, BITS = 4, 12
 #: Tokens of one range partition: few enough to sort in memory, a thousand sequences to one that isn't full.
 PARTITION_TOKENS = 4_000_000
-REMEMBERED = 1_500_000
+REMEMBERED = 2_500_000
+#: A control sign that stands between words which go through the tokenizer together.
+MARK = "\x01"
 
 
 class Encoder:
@@ -42,12 +44,34 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
+        self.mark = self._ids(MARK)
+        # A tokenizer that lower-cases by itself meets fewer different words this way.
+        self.folds = self._ids("A") == self._ids("a")
         self.memo = Memo()
         self.axes = np.random.default_rng(5).standard_normal((self.tokenizer.get_vocab_size(), DIMENSIONS)).astype(np.float32)
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Packed ids of each word. Many short calls cost more than a long one, so marks part most words."""
+        out: list[bytes] = [b""] * len(words)
+        joined = [i for i, word in enumerate(words) if len(self.mark) == 1 and MARK not in word]
+        for at in range(0, len(joined), 2_000):
+            some = joined[at : at + 2_000]
+            ids = np.array(self._ids(f" {MARK} ".join([words[i] for i in some])), "<u4")
+            cut = np.append(np.flatnonzero(ids == self.mark[0]), len(ids)).tolist()
+            packed, start = ids.tobytes(), 0
+            for i, end in zip(some, cut, strict=True):
+                out[i] = packed[4 * start : 4 * end]
+                start = end + 1
+        for i in set(range(len(words))).difference(joined):
+            out[i] = np.array(self._ids(words[i]), "<u4").tobytes()
+        return out
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, each with the end token, and where each text's start."""
-        found = split_words(texts)
+        found = split_words(texts, fold_case=self.folds)
         keys, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
         if len(self.memo.keys) > REMEMBERED:
             self.memo = Memo()
@@ -55,10 +79,7 @@ class Encoder:
         if not known.all():
             raw, new = found.data.tobytes(), first[~known]
             words = [raw[a:b].decode() for a, b in zip(found.start[new].tolist(), found.end[new].tolist(), strict=True)]
-            ids = []
-            for at in range(0, len(words), 10_000):
-                ids += [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(words[at : at + 10_000], add_special_tokens=False)]
-            self.memo.add(keys[~known], ids)
+            self.memo.add(keys[~known], self._encode_words(words))
             place, known = self.memo.find(keys)
         ids, count = self.memo.gather(place[which])
         ends = np.append(0, np.cumsum(count))[found.first]
