@@ -85,6 +85,13 @@ def test_fisher_strand_matches_direct_sum(spark):
         assert abs(g - fisher(a, b, c, d)) < 1e-6
 
 
+def test_fisher_strand_grows_with_depth(spark):
+    tables = [(100, 50, 100, 25), (1000, 500, 1000, 250), (10000, 5000, 10000, 2500)]
+    df = spark.createDataFrame(tables, "a int, b int, c int, d int")
+    got = [r[0] for r in df.select(genotyping._fisher_phred(*[F.col(x).cast("double") for x in "abcd"])).collect()]
+    assert [round(x) for x in got] == [18, 144, 1364]
+
+
 def test_joint_calling_with_recalibration(spark, sf001, tmp_path):
     from varloom.plans import joint_calling
 

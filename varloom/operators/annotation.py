@@ -58,7 +58,7 @@ def annotation_summary(annotations: DataFrame) -> DataFrame:
     (dimension, value), so the distinct-variant count needs no expand.
     """
     vkey = F.concat_ws("\u0001", "chrom", F.col("pos").cast("string"), "ref", "alt")
-    terms = F.array_distinct(F.split("consequence", "&"))
+    terms = F.coalesce(F.array_distinct(F.split("consequence", "&")), F.array(F.lit(None).cast("string")))
     entries = F.array_union(
         F.transform(terms, lambda t: F.struct(F.lit("consequence").alias("dimension"), t.alias("value"))),
         F.array(

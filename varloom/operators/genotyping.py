@@ -183,50 +183,48 @@ def joint_genotype(combined: DataFrame, min_qual: float = 30.0) -> tuple[DataFra
 
 
 def _fisher_phred(a: Column, b: Column, c: Column, d: Column) -> Column:
-    """Phred-scaled two-sided Fisher exact p-value of the 2x2 table [[a, b], [c, d]].
+    """Phred-scaled two-sided Fisher exact p-value of the 2x2 table [[a, b], [c, d]], at any depth.
 
-    Tables are first scaled so the total is at most 200, as large depths
-    otherwise make any small bias significant. Hypergeometric weights over
-    the table's support come from the ratio p(x+1)/p(x), so no factorials
-    are needed; the p-value sums the weights not above the observed one.
+    Hypergeometric weights over the table's support come from the ratio
+    p(x+1)/p(x), so no factorials are needed; the p-value sums the weights
+    not above the observed one. Weights stay logarithms relative to the
+    observed and the largest one, so deep tables don't underflow.
     """
-    total = a + b + c + d
-    scale = F.when(total > 200, F.lit(200.0) / total).otherwise(F.lit(1.0))
-    a2, b2, c2, d2 = [F.round(x * scale).cast("long") for x in (a, b, c, d)]
+    a2, b2, c2, d2 = [F.round(x).cast("long") for x in (a, b, c, d)]
     r1, r2, c1 = a2 + b2, c2 + d2, a2 + c2
-    n = r1 + r2
-    lo, hi = F.greatest(F.lit(0).cast("long"), r1 + c1 - n), F.least(r1, c1)
+    lo, hi = F.greatest(F.lit(0).cast("long"), c1 - r2), F.least(r1, c1)
 
     # Table margins travel in the accumulators so each is computed once per row, not per step.
-    def log_ratio(t, x):
-        return F.log((t["r1"] - x) * (t["c1"] - x)) - F.log((x + 1) * (t["r2"] - t["c1"] + x + 1))
+    def next_weight(log_weight, t, x):
+        ratio = F.log((t["r1"] - x) * (t["c1"] - x)) - F.log((x + 1) * (t["r2"] - t["c1"] + x + 1))
+        return log_weight + F.when(x < t["hi"], ratio).otherwise(F.lit(0.0))
 
     margins = F.struct(r1.alias("r1"), r2.alias("r2"), c1.alias("c1"), lo.alias("lo"), hi.alias("hi"), a2.alias("a"))
-    obs_init = F.struct(F.lit(0.0).alias("s"), margins.alias("t"))
-    obs = F.aggregate(
-        F.sequence(F.lit(0).cast("long"), F.greatest(a2 - lo, F.lit(0).cast("long"))), obs_init,
+    support = F.sequence(F.lit(0).cast("long"), F.greatest(hi - lo, F.lit(0).cast("long")))
+    peaks = F.aggregate(
+        support,
+        F.struct(F.lit(0.0).alias("lw"), F.lit(0.0).alias("obs"), F.lit(0.0).alias("top"), margins.alias("t")),
         lambda acc, i: F.struct(
-            (acc["s"] + F.when(acc["t"]["lo"] + i < acc["t"]["a"], log_ratio(acc["t"], acc["t"]["lo"] + i)).otherwise(F.lit(0.0))).alias("s"),
+            next_weight(acc["lw"], acc["t"], acc["t"]["lo"] + i).alias("lw"),
+            F.when(acc["t"]["lo"] + i == acc["t"]["a"], acc["lw"]).otherwise(acc["obs"]).alias("obs"),
+            F.greatest(acc["top"], acc["lw"]).alias("top"),
             acc["t"].alias("t"),
         ),
     )
-    init = F.struct(F.lit(0.0).alias("lw"), F.lit(0.0).alias("kept"), F.lit(0.0).alias("whole"), obs["s"].alias("obs"), obs["t"].alias("t"))
 
     def step(acc, i):
-        t = acc["t"]
-        x = t["lo"] + i
-        w = F.exp(acc["lw"] - acc["obs"])
+        lw, peak = acc["lw"], acc["peak"]
+        kept = F.when(lw <= peak["obs"] + 1e-7, F.exp(lw - peak["obs"])).otherwise(F.lit(0.0))
         return F.struct(
-            (acc["lw"] + F.when(x < t["hi"], log_ratio(t, x)).otherwise(F.lit(0.0))).alias("lw"),
-            (acc["kept"] + F.when(acc["lw"] <= acc["obs"] + 1e-7, w).otherwise(F.lit(0.0))).alias("kept"),
-            (acc["whole"] + w).alias("whole"),
-            acc["obs"].alias("obs"),
-            t.alias("t"),
+            next_weight(lw, peak["t"], peak["t"]["lo"] + i).alias("lw"),
+            (acc["kept"] + kept).alias("kept"),
+            (acc["whole"] + F.exp(lw - peak["top"])).alias("whole"),
+            peak.alias("peak"),
         )
 
-    sums = F.aggregate(F.sequence(F.lit(0).cast("long"), F.greatest(hi - lo, F.lit(0).cast("long"))), init, step)
-    p = F.least(sums["kept"] / sums["whole"], F.lit(1.0))
-    return F.when(n == 0, F.lit(0.0)).otherwise(F.least(F.lit(200.0), -10 * F.log10(F.greatest(p, F.lit(1e-300)))) + 0.0)
+    zero = F.struct(F.lit(0.0).alias("lw"), F.lit(0.0).alias("kept"), F.lit(0.0).alias("whole"), peaks.alias("peak"))
+    log_p = F.aggregate(support, zero, step, lambda acc: acc["peak"]["obs"] - acc["peak"]["top"] + F.log(acc["kept"]) - F.log(acc["whole"]))
+    return F.when(r1 + r2 == 0, F.lit(0.0)).otherwise(F.greatest(F.lit(0.0), -10 * log_p / math.log(10)))
 
 
 def _sor(a: Column, b: Column, c: Column, d: Column) -> Column:

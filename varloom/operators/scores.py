@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEY = ["chr", "pos", "ref", "alt"]
-# Broadcast a gene-level table only below this many rows; larger tables use a shuffle join.
-GENE_TABLE_BROADCAST_ROWS = 1_000_000
 
 
 def annotate_scores(
@@ -59,7 +57,7 @@ def annotate_clinical(annotated: DataFrame, by_variant: DataFrame, by_gene: Data
     by_variant (variant_id, significance, condition) is folded to one row
     per variant (distinct values joined with ';') and left-joined on
     variant_id. by_gene (gene_symbol, phenotype, inheritance) is folded per
-    gene and broadcast only when its row count is under the limit.
+    gene; Spark picks the join by the tables' sizes.
     """
     v = by_variant.groupBy("variant_id").agg(
         F.array_join(F.array_sort(F.collect_set("significance")), ";").alias("clinical_significance"),
@@ -69,6 +67,5 @@ def annotate_clinical(annotated: DataFrame, by_variant: DataFrame, by_gene: Data
         F.array_join(F.array_sort(F.collect_set("phenotype")), ";").alias("gene_phenotype"),
         F.array_join(F.array_sort(F.collect_set("inheritance")), ";").alias("gene_inheritance"),
     )
-    small = g.limit(GENE_TABLE_BROADCAST_ROWS + 1).count() <= GENE_TABLE_BROADCAST_ROWS
     out = annotated.join(v, "variant_id", "left")
-    return out.join(F.broadcast(g) if small else g, "gene_symbol", "left")
+    return out.join(g, "gene_symbol", "left")

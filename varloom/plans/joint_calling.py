@@ -65,7 +65,7 @@ def joint_calling_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     info = F.create_map(
         F.lit("AC"), F.array_join(F.transform("ac", lambda x: x.cast("string")), ","),
         F.lit("AN"), F.col("an").cast("string"),
-        F.lit("AF"), F.array_join(F.transform("af", lambda x: F.format_number(x, 4)), ","),
+        F.lit("AF"), F.array_join(F.transform("af", lambda x: x.cast("string")), ","),
         F.lit("DP"), F.col("dp").cast("string"),
     )
     base_sites = annotated.withColumn("id", F.lit(".")).withColumn("info", info)

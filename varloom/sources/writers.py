@@ -58,7 +58,7 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     ``single_file`` is only for small, bounded reports such as a manifest;
     large outputs stay one file per task.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     (
         out.write.mode(mode)
         .option("sep", "\t")
