@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime
 import math
 import os
-from pathlib import Path
 
 import duckdb
 
@@ -13,12 +12,12 @@ import varloom.plans as plans_pkg
 
 TABLE_NAMES = [
     "calls", "population", "annotations", "samples", "qc_metrics", "gvcf", "genome", "reads",
-    "transcripts", "sites", "resources", "curated_calls",
+    "transcripts", "sites", "resources", "curated_calls", "clinical_genes",
 ]
 
 
-def sql_file(name: str, package=plans_pkg) -> str:
-    return (Path(package.__file__).parent / f"{name}.sql").read_text()
+def sql_file(name: str) -> str:
+    return plans_pkg.sql_text(name)
 
 
 def norm(v):

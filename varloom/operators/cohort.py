@@ -43,17 +43,26 @@ def genotype_counts(kept: DataFrame, count_partial: bool = False) -> DataFrame:
     the first level instead of an expand-based distinct aggregate.
     Repeated call rows count again in homs, hets and the means.
     """
-    per_sample = kept.groupBy(*KEY, "sample_id").agg(
+    return _per_variant(_per_sample(kept, count_partial), KEY)
+
+
+def _per_sample(kept: DataFrame, count_partial: bool = False) -> DataFrame:
+    return kept.groupBy(*KEY, "sample_id").agg(
         F.count_if(is_hom("gt")).alias("homs"),
         F.count_if(is_het("gt", count_partial)).alias("hets"),
+        F.count_if(F.col("gt") == "1").alias("single_alts"),
         F.sum("lad").alias("lad_sum"), F.count("lad").alias("lad_n"),
         F.sum("dp").alias("dp_sum"), F.count("dp").alias("dp_n"),
         F.sum("gq").alias("gq_sum"), F.count("gq").alias("gq_n"),
     )
-    return per_sample.groupBy(*KEY).agg(
+
+
+def _per_variant(per_sample: DataFrame, keys: list[str]) -> DataFrame:
+    return per_sample.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_samples"),
         F.sum("homs").alias("no_of_homs"),
         F.sum("hets").alias("no_of_hets"),
+        F.sum("single_alts").alias("_single_alts"),
         _mean("lad_sum", "lad_n").alias("avg_lad"),
         _mean("dp_sum", "dp_n").alias("avg_dp"),
         _mean("gq_sum", "gq_n").alias("avg_gq"),
@@ -78,6 +87,34 @@ def variant_summary(calls: DataFrame, min_lad: int = 20, count_partial: bool = F
     return summary.withColumn("variant_id", variant_id()).select(*VARIANT_SUMMARY_COLUMNS)
 
 
+def summary_by_sex(calls: DataFrame, samples: DataFrame, min_lad: int = 20) -> DataFrame:
+    """The variant summary per variant and registered sex, with one allele per male on chrX.
+
+    Males on chrX have no homs or hets there: each row with an ALT allele
+    counts as one hemizygous carrier (``no_of_hemis``), and the allele number
+    is the number of samples. A NULL sex, also of unregistered samples, is a
+    group of its own.
+    """
+    registry = samples.select("sample_id", "sex").dropDuplicates(["sample_id"])
+    per_sample = _per_sample(filter_calls(calls, min_lad)).join(registry, "sample_id", "left")
+    counts = _per_variant(per_sample, [*KEY, "sex"])
+    one_copy = F.coalesce((F.col("sex") == "M") & (F.col("chr") == "chrX"), F.lit(False))
+    none = F.lit(0).cast("long")
+    homs, hets = F.col("no_of_homs"), F.col("no_of_hets")
+    split = counts.select(
+        variant_id().alias("variant_id"), *KEY, "sex", "total_samples",
+        F.when(one_copy, none).otherwise(homs).alias("no_of_homs"),
+        F.when(one_copy, none).otherwise(hets).alias("no_of_hets"),
+        F.when(one_copy, homs + hets + F.col("_single_alts")).otherwise(none).alias("no_of_hemis"),
+        "avg_lad", "avg_dp", "avg_gq",
+        F.when(one_copy, F.col("total_samples")).otherwise(2 * F.col("total_samples")).alias("_allele_number"),
+    )
+    count = 2 * F.col("no_of_homs") + F.col("no_of_hets") + F.col("no_of_hemis")
+    return split.withColumn("allele_count", count).withColumn("allele_number", F.col("_allele_number")).drop("_allele_number").withColumn(
+        "cohort_af", F.try_divide(F.col("allele_count"), F.col("allele_number"))
+    )
+
+
 def population_lookup(population: DataFrame) -> DataFrame:
     """Key the population table and rename its frequencies for the output."""
     return population.select(

@@ -38,6 +38,11 @@ def variant_summary_partial_calls(spark: SparkSession, data_dir: str) -> DataFra
     return _summary(spark, data_dir, count_partial=True)
 
 
+def cohort_summary_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variant summary split by registered sex, males having one copy of chrX."""
+    return cohort.summary_by_sex(load(spark, data_dir, "calls"), load(spark, data_dir, "samples"))
+
+
 def rare_variants_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Summary joined to population frequencies, kept when rare or novel; stored by chr."""
     return materialize(spark, _rare(spark, data_dir), "rare_variants_job", "rare_variants", out_dir)

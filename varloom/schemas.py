@@ -83,6 +83,8 @@ SAMPLE_QC = _struct(
     ("n_variants", L), ("qc_status", B), ("fail_reasons", S),
 )
 
+CLINICAL_GENES = _struct(("gene_symbol", S), ("phenotype", S), ("inheritance", S))
+
 TABLES: dict[str, T.StructType] = {
     "calls": CALLS,
     "population": POPULATION,
@@ -96,6 +98,7 @@ TABLES: dict[str, T.StructType] = {
     "sites": SITES,
     "resources": RESOURCES,
     "curated_calls": CURATED_CALLS,
+    "clinical_genes": CLINICAL_GENES,
 }
 
 VARIANT_SUMMARY_COLUMNS = [
