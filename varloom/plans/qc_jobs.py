@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.operators import alignments, qc, records
-from varloom.plans.common import checkpointed, require_min_rows
+from varloom.plans.common import checkpointed, materialize, require_min_rows
 from varloom.session import stage_path
 from varloom.sources.listing import cohort_manifest, list_gvcfs
-from varloom.sources.tables import load
+from varloom.sources.qc_reports import read_qc_reports
+from varloom.sources.tables import load, table_path
 from varloom.sources.writers import write_tsv
+from varloom.streaming.qc_reports import gate_report_table
 
 GVCF_PREFIX = "/data/gvcf"
 
@@ -62,6 +66,33 @@ def cohort_qc_job(spark: SparkSession, data_dir: str, prefix: str = GVCF_PREFIX,
     return qc.cohort_summary(gated)
 
 
+def gather_report_files(spark: SparkSession, folder: str, prefix: str = GVCF_PREFIX, out_dir: str | None = None) -> DataFrame:
+    """Gate every '*.qc_summary.tsv' report file under ``folder``; writes the cohort table and the manifest.
+
+    ``report_path`` is the file's path below ``folder``. Fails when there is no report file.
+    """
+    reports = qc.import_qc_reports(read_qc_reports(spark, folder, "*.qc_summary.tsv", below=folder))
+    gated = materialize(
+        spark, qc.apply_gate(reports).select(*qc.REPORT_COLUMNS, "qc_status", "fail_reasons"),
+        "gather_report_files", "reports", out_dir, partition_by=None, cluster_by=("report_path",),
+    )
+    require_min_rows(gated, 1, "QC report files")
+    path = f"{out_dir.rstrip('/')}/manifest" if out_dir else stage_path(spark, "gather_report_files", "manifest")
+    write_tsv(qc.pass_manifest(gated, prefix), path, single_file=True)
+    return gated
+
+
+def streaming_qc_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Gate the QC report table as a stream, one decision per report.
+
+    A rerun with the same ``out_dir`` (by default one per data folder) only
+    gates what arrived since.
+    """
+    table = table_path(data_dir, "qc_metrics")
+    base = out_dir.rstrip("/") if out_dir else stage_path(spark, "streaming_qc_gate", hashlib.sha256(table.encode()).hexdigest()[:16])
+    return gate_report_table(spark, table, f"{base}/decisions", f"{base}/checkpoint")
+
+
 def flagstat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sample read counts by flag and the mapping rate."""
     return alignments.flagstat(load(spark, data_dir, "reads"))

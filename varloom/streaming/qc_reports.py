@@ -34,6 +34,26 @@ def gated_reports(reports: DataFrame, limits: QcThresholds = WGS) -> DataFrame:
     return apply_gate(import_qc_reports(reports), limits)
 
 
+def gate_report_table(spark: SparkSession, table: str, out_path: str, checkpoint: str) -> DataFrame:
+    """Gate the report rows that reached a Parquet table since the last run; returns all decisions so far.
+
+    Rows with the same report path are copies of one report and give one
+    decision, however late a copy arrives, so the paths seen stay in the
+    query's state. Each decision is appended when its report arrives. The
+    checkpoint lets a restarted run go on where the last one stopped.
+    """
+    # A table of one file can only be watched through a pattern, so the name becomes one.
+    folder, name = table.rstrip("/").rsplit("/", 1)
+    reports = spark.readStream.schema(QC_METRICS).parquet(f"{folder}/{{{name}}}").dropDuplicates(["report_path"])
+    decisions = gated_reports(reports).select("sample_id", "report_path", "qc_status", "fail_reasons")
+    query = (
+        decisions.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
+        .outputMode("append").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(decisions.schema).parquet(out_path)
+
+
 def start_gate(
     spark: SparkSession, folder: str, out_path: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
