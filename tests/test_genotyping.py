@@ -99,3 +99,30 @@ def test_joint_calling_with_recalibration(spark, sf001, tmp_path):
     filters = {r.filter for r in out.collect()}
     assert filters <= {"PASS", "HARD_FILTER", "VQSRTrancheSNP99.00to100.00", "VQSRTrancheINDEL99.00to100.00"}
     assert "PASS" in filters
+
+
+def test_several_records_of_a_sample_are_merged(spark):
+    """Made-up records: one sample has two single-ALT records at a position, in either order."""
+    rows = [
+        ("A", "chr1", 105, 105, "A", ["C", "<NON_REF>"], "0/1", [10, 12, 0], 22, 40, [400, 0, 420, 450, 460, 800], None, None),
+        ("A", "chr1", 105, 105, "A", ["G", "<NON_REF>"], "0/1", [10, 11, 0], 21, 40, [390, 0, 410, 450, 460, 800], None, None),
+        ("B", "chr1", 100, 110, "A", ["<NON_REF>"], "0/0", None, 25, 45, [0, 45, 700], None, {"END": "110"}),
+    ]
+    for order in (rows, rows[::-1]):
+        sites, calls = genotyping.joint_genotype(genotyping.combine_gvcfs(_gvcf(spark, order)))
+        assert [(r.alts, r.ac, r.an) for r in sites.collect()] == [(["C", "G"], [1, 1], 4)]
+        assert {r.sample_id: (r.gt, r.ad) for r in calls.collect()} == {"A": ("1/2", [10, 12, 11]), "B": ("0/0", None)}
+        counted = genotyping.allele_counts_from_calls(_gvcf(spark, order)).collect()
+        assert [(r.ref, r.alts, r.ac, r.an, r.af) for r in counted] == [("A", ["C", "G"], [1, 1], 4, [0.25, 0.25])]
+        b = 10 * math.log10(1 + 10 ** -4.5 + 10 ** -70)
+        assert abs(counted[0].qual - 400 - b) < 1e-6
+
+
+def test_records_with_conflicting_ref_are_reported(spark):
+    rows = [
+        ("A", "chr1", 5, 6, "GT", ["G"], "1/1", None, 20, 50, [300, 50, 0], None, None),
+        ("B", "chr1", 5, 5, "C", ["T"], "1/1", None, 20, 50, [300, 50, 0], None, None),
+    ]
+    df = _gvcf(spark, rows)
+    assert [r.sample_id for r in genotyping.conflicting_records(df).collect()] == ["B"]
+    assert [(r.ref, r.ac, r.an) for r in genotyping.allele_counts_from_calls(df).collect()] == [("GT", [2], 2)]

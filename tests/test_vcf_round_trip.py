@@ -2,7 +2,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from varloom.plans import joint_calling
+from varloom.plans import io_jobs, joint_calling
+from varloom.sources import vcf
 
 
 def test_joint_calls_survive_vcf_text(spark, sf001, tmp_path):
@@ -19,3 +20,32 @@ def test_joint_calls_survive_vcf_text(spark, sf001, tmp_path):
     for r in out:
         if n_alts[(r.chr, r.pos, r.ref)] == 1:
             assert r.gt == gts.get((r.chr, r.pos, r.ref, r.sample_id), "./.")
+
+
+def test_cohort_vcf_is_one_valid_file(spark, sf001, tmp_path):
+    """Parts joined in name order: header first, every field declared, data lines as numbered, calls as stored."""
+    out = sorted(io_jobs.cohort_vcf_export_job(spark, sf001, out_dir=str(tmp_path)).collect(), key=lambda r: r.line_no)
+    text = "".join(p.read_text() for p in sorted((tmp_path / "cohort.vcf").glob("part-*"))).splitlines()
+    n_head = next(i for i, line in enumerate(text) if line.startswith("#CHROM")) + 1
+    head, data = text[:n_head], [line.split("\t") for line in text[n_head:]]
+    assert head[0] == "##fileformat=VCFv4.2" and all(line.startswith("##") for line in head[:-1])
+    for declared in ["INFO=<ID=" + f for f in ("AC", "AN", "AF", "DP")] + ["FORMAT=<ID=" + f for f in ("GT", "AD", "DP", "GQ")]:
+        assert any(line.startswith(f"##{declared},") for line in head)
+    assert {f"##contig=<ID={d[0]}>" for d in data} <= set(head)
+    assert [(d[0], int(d[1]), d[2], d[3], d[4]) for d in data] == [(r.chr, r.pos, r.id, r.ref, r.alt) for r in out]
+    assert [r.line_no for r in out] == list(range(1, len(out) + 1))
+    samples = head[-1].split("\t")[9:]
+    stored = spark.read.parquet(f"{sf001}/calls.parquet")
+    assert samples == sorted(r[0] for r in stored.select("sample_id").distinct().collect())
+    assert {len(d) for d in data} == {9 + len(samples)}
+    back = vcf.read_vcf(spark, str(tmp_path / "cohort.vcf"), header=str(tmp_path / "cohort.vcf"))
+    flat = back.select("chr", "pos", "ref", "alts", F.inline("genotypes")).where("gt <> './.'")
+    got = {(r.chr, r.pos, r.ref, r.alts[0], r.sample_id): (r.gt, r.ad, r.dp, r.gq) for r in flat.collect()}
+    assert got
+    best = {}
+    for r in stored.collect():
+        k = (r.chr, r.pos, r.ref, r.alt, r.sample_id)
+        best.setdefault(k, []).append((-(r.dp if r.dp is not None else -1), r.gt, r.ad, r.dp, r.gq))
+    for k, v in got.items():
+        rows = sorted(best[k], key=lambda x: x[:2])
+        assert v in [(x[1], x[2], x[3], x[4]) for x in rows if x[:2] == rows[0][:2]]

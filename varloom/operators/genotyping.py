@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varloom.functions.variants import is_real_alt
+from varloom.functions.variants import has_real_alt, is_real_alt
 from varloom.operators.alleles import call_genotype
 
 BIN = 1000
@@ -25,14 +25,29 @@ HETEROZYGOSITY = 0.001
 SITE = ["chr", "pos", "ref", "alts"]
 
 
+def _with_site_ref(records: DataFrame) -> DataFrame:
+    """Variant records with ``site_ref``, the longest REF at their position (ties to the smallest text)."""
+    v = records.where(has_real_alt("alts"))
+    longest = F.min(F.struct((-F.length("ref")).alias("n"), F.col("ref").alias("r")))["r"]
+    return v.join(v.groupBy("chr", "pos").agg(longest.alias("site_ref")), ["chr", "pos"])
+
+
+def conflicting_records(records: DataFrame) -> DataFrame:
+    """Variant records that can't share a site because their REF isn't the beginning of the longest REF there."""
+    return _with_site_ref(records).where(~F.col("site_ref").startswith(F.col("ref"))).drop("site_ref")
+
+
+def _padded(alt: Column, site_ref: Column, ref: Column) -> Column:
+    """A real ALT with the bases of the site's REF that its own, shorter REF lacks."""
+    return F.concat(alt, F.substr(site_ref, F.length(ref) + 1))
+
+
 def variant_sites(records: DataFrame) -> DataFrame:
     """Sites (chr, pos, ref, alts, end) from variant records: longest REF, ALTs padded to it and united."""
-    v = records.where(F.exists("alts", lambda a: is_real_alt(a)))
-    site_ref = v.groupBy("chr", "pos").agg(F.max(F.struct(F.length("ref").alias("n"), F.col("ref").alias("r")))["r"].alias("site_ref"))
-    j = v.join(site_ref, ["chr", "pos"]).where(F.col("site_ref").startswith(F.col("ref")))
+    j = _with_site_ref(records).where(F.col("site_ref").startswith(F.col("ref")))
     alleles = j.select(
         "chr", "pos", "site_ref",
-        F.explode(F.transform(F.filter("alts", lambda a: is_real_alt(a)), lambda a: F.concat(a, F.expr("substring(site_ref, length(ref) + 1)")))).alias("alt"),
+        F.explode(F.transform(F.filter("alts", is_real_alt), lambda a: _padded(a, F.col("site_ref"), F.col("ref")))).alias("alt"),
     ).distinct()
     return alleles.groupBy("chr", "pos", F.col("site_ref").alias("ref")).agg(F.array_sort(F.collect_list("alt")).alias("alts")).withColumn(
         "end", F.col("pos") + F.length("ref") - 1
@@ -50,7 +65,9 @@ def combine_gvcfs(gvcf: DataFrame, bin_size: int = BIN) -> DataFrame:
     'block' or 'spanned'), pl and ad over the site's alleles, dp, sb, info.
     A sample whose covering record is another variant starting earlier (a
     deletion over the site) is 'spanned' and gets no likelihoods, so it is
-    called './.'. A sample with no covering record has no row.
+    called './.'. A sample with no covering record has no row. Several variant
+    records of one sample at a site are merged: each takes alleles that it
+    doesn't list as the reference, and their likelihoods add up.
     """
     sites = variant_sites(gvcf)
     s = sites.select(*SITE, F.col("end").alias("s_end"), F.floor((F.col("pos") - 1) / bin_size).alias("_bin"))
@@ -64,17 +81,21 @@ def combine_gvcfs(gvcf: DataFrame, bin_size: int = BIN) -> DataFrame:
     kind = F.when(F.col("_gpos") == F.col("pos"), F.when(is_variant, "variant").otherwise("block")).otherwise(
         F.when(is_variant, "spanned").otherwise("block")
     )
-    ranked = pairs.withColumn("kind", kind).groupBy(*SITE, "sample_id").agg(
-        F.max_by(
-            F.struct(
-                F.col("_gpos").alias("gpos"), F.col("kind").alias("kind"),
-                F.col("_gref").alias("gref"), F.col("_galts").alias("galts"), F.col("pl").alias("pl"), F.col("ad").alias("ad"),
-                F.col("dp").alias("dp"), F.col("sb").alias("sb"), F.col("info").alias("info"),
-            ),
-            F.struct((F.col("_gpos") == F.col("pos")).alias("exact"), F.col("_gpos").alias("gpos"), F.col("_gend").alias("gend")),
-        ).alias("r")
+    fitting = pairs.withColumn("kind", kind).where((F.col("kind") != "variant") | F.col("ref").startswith(F.col("_gref")))
+    record = F.struct(
+        F.col("kind"), F.col("_gref").alias("gref"), F.col("_galts").alias("galts"), "pl", "ad", "dp", "sb", "info",
+    )
+    nearest = F.struct(
+        (F.col("kind") == "variant").alias("own"), (F.col("_gpos") == F.col("pos")).alias("exact"), F.col("_gpos").alias("gpos"),
+        F.col("_gend").alias("gend"), F.col("_galts").alias("galts"), F.col("pl").alias("pl"),
     )
-    r = ranked.select(*SITE, "sample_id", "r.*")
+    ranked = fitting.groupBy(*SITE, "sample_id").agg(
+        F.max_by(record, nearest).alias("best"), F.collect_list(F.when(F.col("kind") == "variant", record)).alias("own")
+    )
+    several = F.size("own") > 1
+    r = ranked.select(
+        *SITE, "sample_id", several.alias("_several"), F.explode(F.when(several, F.col("own")).otherwise(F.array("best"))).alias("r")
+    ).select(*SITE, "sample_id", "_several", "r.*")
     site_alleles = F.concat(F.array(F.col("ref")), F.col("alts"))
     tail = F.expr("substring(ref, length(gref) + 1)")
     own = F.when(
@@ -88,7 +109,7 @@ def combine_gvcfs(gvcf: DataFrame, bin_size: int = BIN) -> DataFrame:
         F.sequence(F.lit(0), n_site - 1),
         lambda i: F.when(i == 0, F.lit(0).cast("long")).otherwise(
             F.when(F.array_position("_own", F.get(site_alleles, i)) > 0, F.array_position("_own", F.get(site_alleles, i)) - 1).otherwise(
-                F.when(nonref >= 0, nonref)
+                F.when(F.col("_several"), F.lit(0).cast("long")).when(nonref >= 0, nonref)
             )
         ),
     )
@@ -116,7 +137,82 @@ def combine_gvcfs(gvcf: DataFrame, bin_size: int = BIN) -> DataFrame:
             lambda i: F.when(F.array_position("_own", F.get(site_alleles, i)) > 0, F.get("ad", (F.array_position("_own", F.get(site_alleles, i)) - 1).cast("int"))).otherwise(F.lit(0)),
         ),
     )
-    return r.select(*SITE, "sample_id", "kind", new_pl.alias("pl"), new_ad.alias("ad"), "dp", "sb", "info")
+    fitted = r.select(*SITE, "sample_id", "kind", "galts", new_pl.alias("pl"), new_ad.alias("ad"), "dp", "sb", "info")
+    return _merge_records(fitted)
+
+
+def _merge_records(fitted: DataFrame) -> DataFrame:
+    """One row per site and sample: likelihoods add up, the best at 0 again; each allele keeps its largest depth."""
+
+    def fold(arrays: str, merge) -> Column:
+        rest = F.slice(F.col(arrays), 2, F.greatest(F.size(arrays) - 1, F.lit(0)))
+        return F.reduce(rest, F.get(arrays, 0), lambda acc, x: F.zip_with(acc, x, merge))
+
+    merged = fitted.groupBy(*SITE, "sample_id").agg(
+        F.collect_list("pl").alias("_pls"), F.collect_list("ad").alias("_ads"),
+        F.max_by(F.struct("kind", "dp", "sb", "info"), F.struct("dp", "galts", "pl")).alias("_r"),
+    )
+    summed = merged.select(*SITE, "sample_id", "_r", "_ads", F.size("_pls").alias("_n"), fold("_pls", lambda a, b: a + b).alias("_pl"))
+    low = F.array_min("_pl")
+    return summed.select(
+        *SITE, "sample_id", "_r.kind", F.when(F.col("_n") > 1, F.transform("_pl", lambda x: x - low)).otherwise(F.col("_pl")).alias("pl"),
+        fold("_ads", lambda a, b: F.greatest(a, b)).alias("ad"), "_r.dp", "_r.sb", "_r.info",
+    )
+
+
+def allele_counts_from_calls(gvcf: DataFrame, min_qual: float = 30.0, bin_size: int = BIN) -> DataFrame:
+    """Sites with ac, an, af and qual from each record's own most likely genotype.
+
+    A sample's evidence at a site is its variant records there, else its
+    reference blocks over it. Each called record gives its copies of every
+    ALT, its number of alleles and the Phred-scaled chance of the reference
+    genotype; the largest of each counts per sample, and samples add up.
+    Sites below ``min_qual`` or without an ALT copy are dropped, and
+    :func:`conflicting_records` take no part.
+    """
+    usable = (F.size("pl") > 0) & F.forall("pl", lambda x: x.isNotNull())
+    gt, _ = call_genotype(F.col("pl"), F.size("alts") + 1)
+    # Relative to the likeliest genotype, so that large likelihoods don't underflow together.
+    low = F.array_min("pl")
+    total = F.aggregate("pl", F.lit(0.0), lambda acc, x: acc + F.pow(F.lit(10.0), (low - x) / 10.0))
+    quality = (F.get("pl", 0) - low) + 10.0 * F.log10(total)
+
+    def called(df: DataFrame) -> DataFrame:
+        with_gt = df.withColumn("_gt", F.when(usable, gt)).withColumn("_called", ~F.col("_gt").contains("."))
+        return with_gt.withColumn("_an", F.when(F.col("_called"), F.size(F.split("_gt", "/")))).withColumn("_q", F.when(F.col("_called"), quality))
+
+    own = called(_with_site_ref(gvcf).where(F.col("site_ref").startswith(F.col("ref"))))
+    texts = F.transform("alts", lambda a: F.when(is_real_alt(a), _padded(a, F.col("site_ref"), F.col("ref"))))
+    carried = F.transform(F.split("_gt", "/"), lambda i: F.get("_texts", i.cast("int") - 1))
+    own = own.withColumn("_texts", texts).withColumn("_carried", F.when(F.col("_called"), carried))
+    copies = own.select("chr", "pos", "site_ref", "sample_id", "_carried", F.explode(F.array_distinct(F.array_compact("_texts"))).alias("alt"))
+    n = F.coalesce(F.size(F.filter("_carried", lambda a: a == F.col("alt"))), F.lit(0))
+    n = F.when(F.col("_carried").isNull(), 0).otherwise(n)
+    per_alt = (
+        copies.groupBy("chr", "pos", "site_ref", "alt", "sample_id").agg(F.max(n).alias("n"))
+        .groupBy("chr", "pos", "site_ref", "alt").agg(F.sum("n").alias("n"))
+    )
+    sites = per_alt.groupBy("chr", "pos", F.col("site_ref").alias("ref")).agg(F.array_sort(F.collect_list(F.struct("alt", "n"))).alias("_a"))
+
+    blocks = called(gvcf.where(~has_real_alt("alts"))).where("_called").select(
+        "chr", F.col("pos").alias("_start"), F.col("end").alias("_end"), "sample_id", "_an", "_q", _bins(F.col("pos"), F.col("end"), bin_size).alias("_bin")
+    )
+    places = own.select("chr", "pos", F.floor((F.col("pos") - 1) / bin_size).alias("_bin")).distinct()
+    over = blocks.join(places, ["chr", "_bin"]).where(F.col("pos").between(F.col("_start"), F.col("_end")))
+    evidence = own.select("chr", "pos", "sample_id", F.lit(True).alias("_own"), "_an", "_q").unionByName(
+        over.select("chr", "pos", "sample_id", F.lit(False).alias("_own"), "_an", "_q")
+    )
+
+    def largest(c: str) -> Column:
+        return F.when(F.bool_or("_own"), F.max(F.when(F.col("_own"), F.col(c)))).otherwise(F.max(c))
+
+    per_sample = evidence.groupBy("chr", "pos", "sample_id").agg(largest("_an").alias("an"), largest("_q").alias("q"))
+    sums = per_sample.groupBy("chr", "pos").agg(F.sum("an").alias("an"), F.sum("q").alias("qual"))
+    found = sites.join(sums, ["chr", "pos"]).where((F.col("qual") >= min_qual) & F.exists("_a", lambda a: a["n"] > 0))
+    return found.select(
+        "chr", "pos", "ref", F.col("_a.alt").alias("alts"), F.col("_a.n").alias("ac"), "an",
+        F.transform("_a", lambda a: a["n"] / F.col("an")).alias("af"), "qual",
+    )
 
 
 def _log10_prior(gi: Column, n_alt: Column, haploid: Column) -> Column:

@@ -10,18 +10,28 @@ from varloom.operators import cohort, genome, genotyping, recalibration, sites
 from varloom.plans.common import checkpointed, materialize, require_min_rows
 from varloom.session import stage_path
 from varloom.sources import vcf
-from varloom.sources.tables import load
+from varloom.sources.tables import load, table_exists
 
 
-def _usable_gvcf(spark: SparkSession, data_dir: str, contigs: list[str] | None = None) -> DataFrame:
-    """gVCF rows on the analysed contigs, without variant records whose REF disagrees with the genome.
+def _checked_gvcf(gvcf: DataFrame, tiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """gVCF rows fit for joint calling, and the variant records left out, with the reason.
 
-    Only variant records are checked against the genome; reference blocks pass as they are.
+    Left out are records whose REF disagrees with the genome or with a longer
+    REF at the same position. Records that no genome tile covers stay, as do
+    all reference blocks.
     """
-    gvcf = cohort.restrict_contigs(load(spark, data_dir, "gvcf"), contigs or DEFAULT_CONTIGS)
     is_variant = has_real_alt("alts")
-    checked = genome.reference_check(gvcf.where(is_variant), load(spark, data_dir, "genome"))
-    return gvcf.where(~is_variant).unionByName(checked.where(F.col("status") == "ok").drop("status"))
+    checked = genome.reference_check(gvcf.where(is_variant), tiles)
+    mismatch = F.col("status") == "ref_mismatch"
+    agreeing = checked.where(~mismatch).drop("status")
+    left_out = checked.where(mismatch).withColumnRenamed("status", "reason").unionByName(
+        genotyping.conflicting_records(agreeing).withColumn("reason", F.lit("ref_conflict"))
+    )
+    return gvcf.where(~is_variant).unionByName(agreeing), left_out
+
+
+def _usable_gvcf(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checked_gvcf(load(spark, data_dir, "gvcf"), load(spark, data_dir, "genome"))[0]
 
 
 def combine_gvcfs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +50,14 @@ def joint_genotype(spark: SparkSession, data_dir: str, min_qual: float = 30.0) -
     return called_sites
 
 
+def joint_allele_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Allele counts and quality per site from each record's own genotype; writes the records left out."""
+    gvcf = load(spark, data_dir, "gvcf")
+    left_out = genotyping.conflicting_records(gvcf).withColumn("reason", F.lit("ref_conflict"))
+    materialize(spark, left_out, "joint_allele_counts", "left_out", out_dir)
+    return genotyping.allele_counts_from_calls(gvcf)
+
+
 def site_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jointly called sites with the features the filters read."""
     called_sites, calls = _joint(spark, data_dir)
@@ -53,10 +71,14 @@ def joint_calling_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     enough to train on), they are instead recalibrated against the
     ``resources`` table: mixture-model scores per mode and the 99.0%
     truth-sensitivity cut-off; a mode without truth sites falls back to the
-    hard filter. Returns the filtered sites.
+    hard filter. IDs come from ``resources`` when the data folder has it.
+    Variant records left out are written with the reason. Returns the
+    filtered sites.
     """
     job = "joint_calling_job"
-    gvcf = _usable_gvcf(spark, data_dir)
+    analysed = cohort.restrict_contigs(load(spark, data_dir, "gvcf"), DEFAULT_CONTIGS)
+    gvcf, left_out = _checked_gvcf(analysed, load(spark, data_dir, "genome"))
+    materialize(spark, left_out, job, "left_out", out_dir)
     require_min_rows(gvcf.select("sample_id"), 1, "gVCF records")
     combined = checkpointed(spark, genotyping.combine_gvcfs(gvcf))
     called_sites, calls = genotyping.joint_genotype(combined)
@@ -69,6 +91,8 @@ def joint_calling_job(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.lit("DP"), F.col("dp").cast("string"),
     )
     base_sites = annotated.withColumn("id", F.lit(".")).withColumn("info", info)
+    if table_exists(spark, data_dir, "resources"):
+        base_sites = sites.known_ids(base_sites, load(spark, data_dir, "resources"))
     if use_vqsr:
         labelled = checkpointed(spark, sites.training_labels(base_sites.withColumn("filter", F.lit(".")), load(spark, data_dir, "resources")))
         parts = [recalibration.fit_and_score(labelled, mode) for mode in ("SNP", "INDEL")]
@@ -83,7 +107,9 @@ def joint_calling_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = materialize(spark, filtered, job, "sites", out_dir)
     samples = sorted(r[0] for r in calls.select("sample_id").distinct().collect())
     path = f"{out_dir.rstrip('/')}/vcf" if out_dir else stage_path(spark, job, "vcf")
-    vcf.write_vcf(spark, checkpointed(spark, vcf.vcf_lines(out, calls, samples)), path, samples)
+    filters = sorted(r[0] for r in out.select("filter").distinct().collect())
+    lines = checkpointed(spark, vcf.vcf_lines(out, calls, samples))
+    vcf.write_vcf(spark, lines, path, samples, list(vcf.INFO_FIELDS), list(vcf.FORMAT_FIELDS), filters)
     return out
 
 
@@ -98,5 +124,5 @@ def vcf_to_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     calls = checkpointed(spark, calls)
     samples = sorted(r[0] for r in calls.select("sample_id").distinct().collect())
     lines = checkpointed(spark, vcf.vcf_lines(called_sites.withColumn("filter", F.lit(".")), calls, samples))
-    vcf.write_vcf(spark, lines, f"{base}/vcf", samples)
-    return vcf.vcf_to_calls(vcf.read_vcf(spark, f"{base}/vcf/body", header=f"{base}/vcf/header.vcf"))
+    vcf.write_vcf(spark, lines, f"{base}/vcf", samples, formats=list(vcf.FORMAT_FIELDS))
+    return vcf.vcf_to_calls(vcf.read_vcf(spark, f"{base}/vcf", header=f"{base}/vcf"))

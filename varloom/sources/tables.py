@@ -21,3 +21,9 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the known tables from a data folder with its declared schema."""
     return read_table(spark, table_path(data_dir, name), TABLES[name])
+
+
+def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder holds table ``name``, on any file system Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
