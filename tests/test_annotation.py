@@ -57,9 +57,41 @@ def test_clinical_export_matches_sql(spark, sf001, tmp_path):
     assert_same(df, sf001, sql_file("clinical_export_job"))
 
 
-def test_site_annotation_job_runs(spark, sf001, tmp_path):
-    out = annotation_jobs.site_annotation_job(spark, sf001, out_dir=str(tmp_path))
-    rows = out.collect()
-    assert rows and all(r.consequence for r in rows)
-    overlap = annotation_jobs.consequence_prediction(spark, sf001).count()
-    assert len(rows) == overlap
+def test_indels_at_splice_sites(spark):
+    """Made-up two-exon transcripts, exons 101-110 and 121-130: what is deleted or inserted decides, not the anchor base."""
+    exons = [(101, 110), (121, 130)]
+    rows = [("chr1", s, "g", s, "protein_coding", 101, 130, s, exons, 101, 130, True) for s in "+-"]
+    tx = spark.createDataFrame(
+        rows, "chr string, transcript_id string, gene_id string, symbol string, biotype string, start long, end long, strand string, "
+        "exons array<struct<start:long,end:long>>, cds_start long, cds_end long, canonical boolean",
+    )
+    variants = [
+        (110, "ACCC", "A"),  # the first three intron bases
+        (117, "ACCC", "A"),  # the last three intron bases
+        (111, "A", "AT"),  # between the first two intron bases
+        (110, "A", "AT"),  # right after the exon's last base
+        (106, "ACCC", "A"),  # inside the exon
+        (112, "ACC", "A"),  # in the intron, near its start
+        (109, "A" * 13, "A"),  # the whole intron
+    ]
+    sites = spark.createDataFrame([("chr1", *v) for v in variants], "chr string, pos long, ref string, alt string")
+    cds = spark.createDataFrame([(s, "ATG" * 6 + "AT") for s in "+-"], "transcript_id string, seq string")
+    pairs = intervals.overlap_transcripts(sites, tx)
+    got = {(r.pos, r.ref, r.alt, r.strand): r.consequence for r in consequence.predict(pairs, cds=cds).collect()}
+    donor, acceptor = "splice_donor_variant", "splice_acceptor_variant"
+    assert [got[(*v, "+")] for v in variants] == [
+        donor, acceptor, donor, "frameshift_variant", "inframe_deletion", "splice_region_variant&intron_variant", f"{donor}&{acceptor}",
+    ]
+    assert [got[(*v, "-")] for v in variants[:3]] == [acceptor, donor, acceptor]
+
+
+def test_site_annotation_covers_every_site(spark, sf001, tmp_path):
+    rows = annotation_jobs.site_annotation_job(spark, sf001, out_dir=str(tmp_path)).collect()
+    sites = {tuple(r) for r in spark.read.parquet(f"{sf001}/calls.parquet").select("chr", "pos", "ref", "alt").distinct().collect()}
+    assert {(r.chr, r.pos, r.ref, r.alt) for r in rows} == sites
+    assert all((r.transcript_id is None) == (r.consequence == "intergenic_variant") for r in rows)
+    assert sum(r.transcript_id is not None for r in rows) == annotation_jobs.consequence_prediction(spark, sf001).count()
+    # Single-base changes in coding sequence all find their codon.
+    coding = [r for r in rows if r.cds_position and len(r.ref) == 1 and len(r.alt) == 1]
+    missing = [r for r in coding if r.codons is None]
+    assert not missing

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varloom.functions.codons import complement, translate
+from varloom.operators.alleles import common_prefix_length
 from varloom.operators.genome import TILE, tile_of
 
 PAIR = ["chr", "pos", "ref", "alt", "transcript_id"]
@@ -55,65 +56,105 @@ def genome_position(segments: Column, minus: Column, offset: Column) -> Column:
     return F.aggregate(ordered, init, step)["p"]
 
 
-def _splice_terms(exons: Column, minus: Column, start: Column, end: Column) -> Column:
-    """Donor, acceptor or splice-region terms for a span inside an intron, else NULL."""
-    n = F.size(exons)
+def _splice_terms(exons: Column, minus: Column, start: Column, end: Column) -> tuple[Column, Column]:
+    """Splice terms of a changed span: donor and acceptor hits joined by '&', else NULL; and whether it lies near a splice site.
+
+    A donor is the first two bases of an intron in transcript direction, an
+    acceptor its last two. An insertion has ``end`` before ``start`` and hits
+    a site only between those two bases.
+    """
+    introns = F.zip_with(
+        F.slice(exons, 1, F.greatest(F.size(exons) - 1, F.lit(0))), F.slice(exons, 2, F.greatest(F.size(exons) - 1, F.lit(0))),
+        lambda e1, e2: F.struct((e1["end"] + 1).alias("start"), (e2["start"] - 1).alias("end")),
+    )
+
+    def hit(lo, hi):
+        return (start <= hi) & (end >= lo)
+
+    left = F.exists(introns, lambda i: hit(i["start"], i["start"] + 1))
+    right = F.exists(introns, lambda i: hit(i["end"] - 1, i["end"]))
+    donor, acceptor = F.when(minus, right).otherwise(left), F.when(minus, left).otherwise(right)
+    terms = F.concat_ws("&", F.when(donor, "splice_donor_variant"), F.when(acceptor, "splice_acceptor_variant"))
+    near = F.exists(introns, lambda i: hit(i["start"] + 2, i["start"] + 7) | hit(i["end"] - 7, i["end"] - 2))
+    return F.nullif(terms, F.lit("")), near
+
+
+def _changed_span(pairs: DataFrame) -> DataFrame:
+    """Add what the variant changes once leading bases shared by REF and ALT are set aside.
+
+    _r and _a are the differing alleles, _from and _to their span (_to before
+    _from for an insertion). _lo and _hi are the bases that place the change
+    in the transcript; an insertion is placed by the base before it.
+    """
+    shared = F.when(F.col("ref") == F.col("alt"), F.lit(0).cast("long")).otherwise(common_prefix_length(F.col("ref"), F.col("alt")))
+    cut = pairs.withColumn("_shared", shared.cast("int"))
+    spans = cut.select(
+        "*", F.substr("ref", F.col("_shared") + 1).alias("_r"), F.substr("alt", F.col("_shared") + 1).alias("_a"),
+        (F.col("pos") + F.col("_shared")).alias("_from"), F.col("_vend").alias("_to"),
+    ).drop("_shared")
+    insertion = F.col("_to") < F.col("_from")
+    return spans.withColumn("_lo", F.when(insertion, F.col("_to")).otherwise(F.col("_from"))).withColumn("_hi", F.col("_to"))
+
+
+def _codons_from_genome(p: DataFrame, codon_pos: Column, minus: Column, genome: DataFrame) -> DataFrame:
+    """Add _codon, the affected codon in transcript direction, from the genome tiles that hold its three bases."""
+    p = p.withColumn("_codon_pos", F.when(F.col("_codon_idx").isNotNull(), codon_pos))
+    tiles = genome.select("chr", "tile", "start", "seq").dropDuplicates(["chr", "tile"])
+    need = p.where(F.col("_codon_pos").isNotNull()).select(*PAIR, F.posexplode("_codon_pos").alias("i", "gp"))
+    bases = (
+        need.withColumn("tile", tile_of(F.col("gp"), TILE))
+        .join(tiles, ["chr", "tile"], "left")
+        .select(*PAIR, "i", F.substring("seq", (F.col("gp") - F.col("start") + 1).cast("int"), 1).alias("b"))
+        .groupBy(*PAIR)
+        .agg(F.array_sort(F.collect_list(F.struct("i", "b"))).alias("_bases"))
+    )
+    codon = F.concat_ws("", F.transform("_bases", lambda x: x["b"]))
+    joined = p.join(bases, PAIR, "left")
+    return joined.withColumn("_codon", F.when(minus, complement(codon)).otherwise(codon)).drop("_codon_pos", "_bases")
 
-    def gap_term(j):
-        e1, e2 = F.get(exons, j - 1), F.get(exons, j)
-        first = [e1["end"] + 1, e1["end"] + 2]
-        last = [e2["start"] - 2, e2["start"] - 1]
-        hits_first = (start <= first[1]) & (end >= first[0])
-        hits_last = (start <= last[1]) & (end >= last[0])
-        donor = F.when(minus, hits_last).otherwise(hits_first)
-        acceptor = F.when(minus, hits_first).otherwise(hits_last)
-        near = ((start <= e1["end"] + 8) & (end >= e1["end"] + 3)) | ((start <= e2["start"] - 3) & (end >= e2["start"] - 8))
-        inside = (start > e1["end"]) & (end < e2["start"])
-        return F.when(inside & donor, "splice_donor_variant").when(inside & acceptor, "splice_acceptor_variant").when(inside & near, "splice_region_variant&intron_variant")
 
-    terms = F.filter(F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), lambda j: F.when(j < n, gap_term(j))), lambda t: t.isNotNull())
-    return F.get(terms, 0)
+def _codons_from_cds(p: DataFrame, cds: DataFrame) -> DataFrame:
+    """Add _codon from the transcripts' coding sequences, given in transcript direction."""
+    sequences = cds.select("transcript_id", F.col("seq").alias("_seq"))
+    codon = F.upper(F.substr("_seq", (F.col("_codon_idx") * 3 + 1).cast("int"), F.lit(3)))
+    return p.join(sequences, "transcript_id", "left").withColumn("_codon", codon).drop("_seq")
 
 
-def predict(pairs: DataFrame, genome: DataFrame) -> DataFrame:
+def predict(pairs: DataFrame, genome: DataFrame | None = None, cds: DataFrame | None = None) -> DataFrame:
     """Consequence, cDNA/CDS/protein positions, codons, amino acids and basic HGVS per pair.
 
     ``pairs`` come from the transcript overlap and carry exons, strand,
-    cds_start, cds_end, location and the variant span.
+    cds_start, cds_end and the variant span. Codons come from ``cds``
+    (transcript_id, seq) when given, else from the genome tiles. Bases that
+    REF and ALT share at their start count as unchanged, so a deletion
+    anchored in an exon can still be a pure splice-site change.
     """
     minus = F.col("strand") == "-"
-    start, end = F.col("pos"), F.col("_vend")
+    start, end = F.col("_lo"), F.col("_hi")
     coding = F.col("cds_start").isNotNull()
-    snp = (F.length("ref") == 1) & (F.length("alt") == 1)
+    snp = (F.length("_r") == 1) & (F.length("_a") == 1)
     in_cds = coding & (start >= F.col("cds_start")) & (end <= F.col("cds_end"))
     outside_cds = coding & ((end < F.col("cds_start")) | (start > F.col("cds_end")))
     segs = coding_segments(F.col("exons"), F.col("cds_start"), F.col("cds_end"))
-    p = pairs.select(
+    splice, near_splice = _splice_terms(F.col("exons"), minus, F.col("_from"), F.col("_to"))
+    p = _changed_span(pairs).select(
         "*",
         transcript_offset(F.col("exons"), minus, start).alias("_cdna"),
         F.when(in_cds, transcript_offset(segs, minus, start)).alias("_cds"),
-        _splice_terms(F.col("exons"), minus, start, end).alias("_splice"),
+        splice.alias("_splice"), near_splice.alias("_near"),
+        F.exists("exons", lambda e: (e["start"] <= end) & (e["end"] >= start)).alias("_exonic"),
     )
     codon_idx = F.floor((F.col("_cds") - 1) / 3)
     p = p.withColumn("_codon_idx", F.when(snp & F.col("_cds").isNotNull(), codon_idx))
-    codon_pos = F.transform(F.sequence(F.lit(1), F.lit(3)), lambda i: genome_position(segs, minus, F.col("_codon_idx") * 3 + i))
-    p = p.withColumn("_codon_pos", F.when(F.col("_codon_idx").isNotNull(), codon_pos))
-
-    tiles = genome.select("chr", "tile", "start", "seq").dropDuplicates(["chr", "tile"])
-    need = p.where(F.col("_codon_pos").isNotNull()).select(*PAIR, F.posexplode("_codon_pos").alias("i", "gp"))
-    bases = (
-        need.withColumn("tile", tile_of(F.col("gp"), TILE))
-        .join(tiles, ["chr", "tile"], "left")
-        .select(*PAIR, "i", F.substring("seq", (F.col("gp") - F.col("start") + 1).cast("int"), 1).alias("b"))
-        .groupBy(*PAIR)
-        .agg(F.array_sort(F.collect_list(F.struct("i", "b"))).alias("_bases"))
-    )
-    p = p.join(bases, PAIR, "left")
-    genomic_codon = F.concat_ws("", F.transform("_bases", lambda x: x["b"]))
-    ref_codon = F.when(minus, complement(genomic_codon)).otherwise(genomic_codon)
+    if cds is not None:
+        p = _codons_from_cds(p, cds)
+    else:
+        codon_pos = F.transform(F.sequence(F.lit(1), F.lit(3)), lambda i: genome_position(segs, minus, F.col("_codon_idx") * 3 + i))
+        p = _codons_from_genome(p, codon_pos, minus, genome)
+    ref_codon = F.col("_codon")
     within = (F.col("_cds") - 1) % 3
-    alt_base = F.when(minus, complement(F.col("alt"))).otherwise(F.col("alt"))
-    ref_base = F.when(minus, complement(F.col("ref"))).otherwise(F.col("ref"))
+    alt_base = F.when(minus, complement(F.col("_a"))).otherwise(F.col("_a"))
+    ref_base = F.when(minus, complement(F.col("_r"))).otherwise(F.col("_r"))
     ok_codon = (F.length(ref_codon) == 3) & (F.substring(ref_codon, (within + 1).cast("int"), 1) == ref_base)
     alt_codon = F.concat(
         F.substring(ref_codon, 1, within.cast("int")), alt_base, F.substring(ref_codon, (within + 2).cast("int"), 3)
@@ -144,10 +185,11 @@ def predict(pairs: DataFrame, genome: DataFrame) -> DataFrame:
         .otherwise(indel_term)
     )
     consequence = (
-        F.when(F.col("location") == "upstream", "upstream_gene_variant")
-        .when(F.col("location") == "downstream", "downstream_gene_variant")
-        .when(F.col("location") == "intronic", F.coalesce(F.col("_splice"), F.lit("intron_variant")))
-        .otherwise(exonic_term)
+        F.when(F.col("_splice").isNotNull(), F.col("_splice"))
+        .when(F.col("_exonic"), exonic_term)
+        .when((start <= F.col("_te")) & (end >= F.col("_ts")), F.when(F.col("_near"), "splice_region_variant&intron_variant").otherwise("intron_variant"))
+        .when((end < F.col("_ts")) != minus, "upstream_gene_variant")
+        .otherwise("downstream_gene_variant")
     )
     protein_pos = (F.col("_codon_idx") + 1).cast("string")
     p = p.withColumn("consequence", consequence)
@@ -166,4 +208,4 @@ def predict(pairs: DataFrame, genome: DataFrame) -> DataFrame:
         F.when(coding_snp, F.concat(F.col("transcript_id"), F.lit(":c."), F.col("_cds").cast("string"), ref_base, F.lit(">"), alt_base)).alias("hgvsc"),
         F.when(coding_snp & (ra != aa), F.concat(F.col("transcript_id"), F.lit(":p."), ra, protein_pos, aa)).alias("hgvsp"),
     )
-    return out.drop("_cdna", "_cds", "_splice", "_codon_idx", "_codon_pos", "_bases", "_rc", "_ac")
+    return out.drop("_cdna", "_cds", "_splice", "_near", "_exonic", "_codon_idx", "_codon", "_rc", "_ac", "_r", "_a", "_from", "_to", "_lo", "_hi")

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.functions.variants import is_carrier
-from varloom.operators import calls, consequence, intervals, scores
-from varloom.plans.common import checkpointed
+from varloom.operators import calls, consequence, intervals
+from varloom.operators.cohort import KEY
+from varloom.plans.common import checkpointed, materialize
 from varloom.plans.flagship import annotated_rare_variants
-from varloom.schemas import ANNOTATIONS, ANNOTATED_VARIANT_COLUMNS
+from varloom.schemas import ANNOTATED_VARIANT_COLUMNS
 from varloom.session import stage_path
 from varloom.sources.tables import load
 
@@ -18,6 +19,13 @@ PAIR_COLUMNS = [
     "consequence", "cdna_position", "cds_position", "protein_position", "amino_acids", "codons", "hgvsc", "hgvsp",
 ]
 
+SCORE_COLUMNS = ["clin_sig", "cadd_phred", "revel", "polyphen", "sift"]
+SITE_ANNOTATION_COLUMNS = [
+    "chr", "pos", "ref", "alt", "transcript_id", "gene_id", "symbol", "biotype", "exon", "intron", "consequence",
+    "cdna_position", "cds_position", "protein_position", "codons", "amino_acids", "hgvsc", "hgvsp",
+    "clin_sig", "cadd_phred", "revel", "max_af", "polyphen", "sift",
+]
+
 
 def predict_consequences(spark: SparkSession, sites: DataFrame, transcripts: DataFrame, genome: DataFrame, flank: int = 5000) -> DataFrame:
     """Variant-transcript pairs with consequence terms, positions, codons, amino acids and HGVS."""
@@ -31,30 +39,26 @@ def consequence_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_consequences(spark, sites, load(spark, data_dir, "transcripts"), load(spark, data_dir, "genome"))
 
 
-def to_annotation_table(pairs: DataFrame) -> DataFrame:
-    """Lay predicted and looked-up fields out as the 31-column consequence table."""
-    cols = []
-    for f in ANNOTATIONS.fields:
-        name = {"chrom": "chr", "symbol": "symbol", "gene": "gene_id", "feature": "transcript_id"}.get(f.name, f.name)
-        cols.append((F.col(name) if name in pairs.columns else F.lit(None)).cast(f.dataType).alias(f.name))
-    return pairs.select(*cols)
+def annotate_sites(sites: DataFrame, transcripts: DataFrame, cds: DataFrame, site_scores: DataFrame, population: DataFrame) -> DataFrame:
+    """Every site with its transcripts, consequences, predictor scores and largest population frequency.
 
+    Scores join the distinct sites before transcripts multiply them. A site
+    without a transcript gives one 'intergenic_variant' row.
+    """
+    known = site_scores.select(*KEY, *SCORE_COLUMNS).dropDuplicates(KEY)
+    frequencies = [c for c in population.columns if c.startswith("af_")]
+    max_af = population.groupBy(*KEY).agg(F.max(F.greatest(*frequencies)).alias("max_af"))
+    scored = sites.join(known, KEY, "left").join(max_af, KEY, "left")
+    pairs = consequence.predict(intervals.overlap_transcripts(sites, transcripts), cds=cds).select(*PAIR_COLUMNS)
+    joined = scored.join(pairs, KEY, "left")
+    return joined.withColumn("consequence", F.coalesce("consequence", F.lit("intergenic_variant"))).select(*SITE_ANNOTATION_COLUMNS)
 
-def site_annotation_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Annotate distinct called sites once each against the gene models; writes the consequence table.
 
-    Score tables are optional inputs of :func:`varloom.operators.scores.annotate_scores`;
-    none are supplied here, so those columns stay NULL.
-    """
-    sites = checkpointed(spark, calls.distinct_sites(load(spark, data_dir, "calls")).withColumn("id", F.lit(None).cast("string")))
-    pairs = predict_consequences(spark, sites, load(spark, data_dir, "transcripts"), load(spark, data_dir, "genome"))
-    table = to_annotation_table(scores.annotate_scores(pairs))
-    path = f"{out_dir.rstrip('/')}/annotations" if out_dir else stage_path(spark, "site_annotation_job", "annotations")
-    (
-        table.repartition("chrom", F.floor(F.col("pos") / 1_000_000)).sortWithinPartitions("chrom", "pos")
-        .write.mode("overwrite").partitionBy("chrom").parquet(path)
-    )
-    return spark.read.schema(ANNOTATIONS).parquet(path).select(*ANNOTATIONS.fieldNames())
+def site_annotation_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Annotate each distinct called site once against the gene models and score tables; stored by chr."""
+    sites = checkpointed(spark, calls.distinct_sites(load(spark, data_dir, "calls")))
+    tables = [load(spark, data_dir, name) for name in ("transcripts", "cds", "scores", "population")]
+    return materialize(spark, annotate_sites(sites, *tables), "site_annotation_job", "annotations", out_dir)
 
 
 def export_clinical(annotated: DataFrame, call_rows: DataFrame, samples: DataFrame, min_lad: int = 20) -> DataFrame:
@@ -83,7 +87,7 @@ def clinical_export_job(spark: SparkSession, data_dir: str, out_dir: str | None
     path = out_dir.rstrip("/") + "/clinical_export" if out_dir else stage_path(spark, "clinical_export_job", "clinical_export")
     order = ["call_date", "gene_symbol", "patient_id"]
     (
-        export.repartition("call_date", "gene_symbol").sortWithinPartitions(*order)
+        export.repartition("call_date", "gene_symbol", F.when(F.col("gene_symbol").isNull(), F.col("variant_id"))).sortWithinPartitions(*order)
         .write.mode("overwrite").partitionBy("call_date").parquet(path)
     )
     return spark.read.schema(export.schema).parquet(path).select(*export.columns)

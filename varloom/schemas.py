@@ -83,6 +83,12 @@ SAMPLE_QC = _struct(
     ("n_variants", L), ("qc_status", B), ("fail_reasons", S),
 )
 
+CDS = _struct(("transcript_id", S), ("seq", S))
+
+SCORES = _struct(
+    ("chr", S), ("pos", L), ("ref", S), ("alt", S), ("clin_sig", S), ("cadd_phred", D), ("revel", D), ("polyphen", S), ("sift", S),
+)
+
 CLINICAL_GENES = _struct(("gene_symbol", S), ("phenotype", S), ("inheritance", S))
 
 TABLES: dict[str, T.StructType] = {
@@ -99,6 +105,8 @@ TABLES: dict[str, T.StructType] = {
     "resources": RESOURCES,
     "curated_calls": CURATED_CALLS,
     "clinical_genes": CLINICAL_GENES,
+    "cds": CDS,
+    "scores": SCORES,
 }
 
 VARIANT_SUMMARY_COLUMNS = [
