@@ -187,3 +187,13 @@ def test_decomposition_conserves_alt_counts(spark):
         assert all(r.gt in ("0/1", "0/.") for r in got)
 
     check()
+
+
+def test_deletion_moves_through_a_long_repeat(spark):
+    """A deletion near the end of 12,000 equal bases belongs at the first of them."""
+    tiles = spark.createDataFrame([("chr1", t, t * 1000 + 1, "A" * 1000) for t in range(12)], "chr string, tile long, start long, seq string")
+    rows = [("chr1", 11900, "AA", "A"), ("chr1", 500, "A" * 11500, "A"), ("chr1", 13000, "AA", "A"), ("chr2", 5, "AA", "A")]
+    variants = spark.createDataFrame(rows, "chr string, pos long, ref string, alt string")
+    got = {(r.chr, r.pos): (r.norm_pos, len(r.norm_ref), r.norm_alt, r.ref_mismatch) for r in alleles.left_align(spark, variants, tiles).collect()}
+    assert got[("chr1", 11900)] == (1, 2, "A", False) and got[("chr1", 500)] == (1, 11500, "A", False)
+    assert got[("chr1", 13000)][:3] == (13000, 2, "A") and got[("chr2", 5)][:3] == (5, 2, "A")

@@ -25,22 +25,26 @@ def _tiles(genome: DataFrame) -> DataFrame:
     return genome.select("chr", "tile", "start", "seq").dropDuplicates(["chr", "tile"])
 
 
-def tiles_with_flank(genome: DataFrame, flank: int = 100, tile_size: int = TILE) -> DataFrame:
+def tiles_with_flank(genome: DataFrame, flank: int = 100, tile_size: int = TILE, targets: DataFrame | None = None) -> DataFrame:
     """Each tile with up to ``flank`` bases from the contiguous tiles on either side.
 
     A neighbour counts only when it starts exactly where the previous one
     ends (start +/- tile_size), so a gap in the genome's coverage cuts the
     flank short. Every tile sends itself to the 2k neighbours it can flank
     (k = ceil(flank / tile_size)), so each group holds at most 2k+1 tiles.
+    With ``targets`` (distinct chr, tile), only those tiles are built and only
+    their neighbours are fetched.
     Output: chr, tile, start, flanked_start, flanked_seq.
     """
     tiles = _tiles(genome)
     k = max(1, math.ceil(flank / tile_size))
-    sent = tiles.select(
-        "chr",
-        F.explode(F.array(*[F.col("tile") + d for d in range(-k, k + 1) if d != 0])).alias("target"),
-        F.struct("tile", "start", "seq").alias("n"),
-    )
+    around = F.explode(F.sequence(F.col("tile") - k, F.col("tile") + k))
+    if targets is None:
+        sent = tiles.select("chr", around.alias("target"), F.struct("tile", "start", "seq").alias("n")).where(F.col("target") != F.col("n.tile"))
+    else:
+        wanted = targets.select("chr", F.col("tile").alias("target"), around.alias("tile")).where(F.col("tile") != F.col("target"))
+        sent = wanted.join(tiles, ["chr", "tile"]).select("chr", "target", F.struct("tile", "start", "seq").alias("n"))
+        tiles = tiles.join(targets, ["chr", "tile"], "left_semi")
     neighbours = sent.groupBy("chr", F.col("target").alias("tile")).agg(F.collect_list("n").alias("ns"))
     joined = tiles.join(neighbours, ["chr", "tile"], "left").withColumn("ns", F.coalesce("ns", F.array()))
 
