@@ -25,8 +25,13 @@ WINDOW = 20
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}"
 #: Character class of a whole candidate and the bits that its best window needs; None: never a secret.
 ENTROPY_BITS = ((r"^[0-9_=+/-]+$", None), (r"^([0-9a-f]+|[0-9A-F]+)$", 3.0), (r"", 3.7))
-#: Candidates of these forms are ordinary text: paths, dates, numbered names, repeated fillers, placeholders.
-ALLOWED = r"(?i)example|placeholder|changeme|xxxx|0123456789|abcdefgh|(.)\1{5}|^[a-z0-9_-]*(/[a-z0-9_-]*){3,}$|^[a-z]+([_-][a-z]+|[_-][0-9]+)+$"
+#: Strings of these forms are ordinary text: dates, numbered names, repeated fillers, placeholders.
+ALLOWED = r"(?i)example|placeholder|changeme|xxxx|0123456789|abcdefgh|(.)\1{5}|^[a-z]+([_-][a-z]+|[_-][0-9]+)+$"
+#: Candidates of this form may be paths or the ends of URLs; their long segments are judged one by one.
+PATH = r"^[A-Za-z0-9_-]*(/[A-Za-z0-9_-]*){3,}$"
+#: Changes between small letters, capitals and digits that names seldom have; random keys have them at two of five characters.
+CHANGE = r"(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[0-9]|(?<=[0-9])[A-Za-z]"
+CHANGE_SHARE = 0.2
 
 _SPAN = "struct<start:bigint,rank:int,end:bigint,kind:string>"
 
@@ -85,13 +90,29 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     return _let(F.split(value, ""), best)
 
 
-def _suspicious(value: Column) -> Column:
+def _random(value: Column) -> Column:
     needed = F.lit(None).cast("double")
     for shape, bits in reversed(ENTROPY_BITS):
         needed = F.when(value.rlike(shape), F.lit(bits).cast("double")).otherwise(needed)
     return F.when(needed.isNull() | value.rlike(ALLOWED), False).otherwise(window_entropy(value) >= needed)
 
 
+def _suspicious(value: Column) -> Column:
+    """Whether a candidate is random, or, for a path, one of its long segments is.
+
+    A key in base 64 can have the form of a path, with short segments only. It
+    is judged whole, as its letters and digits are mixed more than those of names.
+    """
+
+    def mixed(part: Column) -> Column:
+        return F.regexp_count(part, F.lit(CHANGE)) >= F.length(part) * CHANGE_SHARE
+
+    none, path = F.array().cast("array<string>"), value.rlike(PATH)
+    segments = F.filter(F.split(value, "/"), lambda s: (F.length(s) >= WINDOW) & (s.rlike("[0-9]") | mixed(s)))
+    whole = ~path | (value.rlike("[a-z]") & value.rlike("[A-Z]") & mixed(value))
+    return F.exists(F.concat(F.when(path, segments).otherwise(none), F.when(whole, F.array(value)).otherwise(none)), _random)
+
+
 def _long_enough(least: int, part: Column) -> Column:
     return F.length(part) >= least
 
