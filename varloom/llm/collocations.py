@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from varloom.llm.bit_table import bit_table, hash_partitions, marked, stretches
 from varloom.llm.storage import stored
 from varloom.llm.words import SPACE_BYTES, Words, mix, span_hashes, split_words, text_bytes, text_slices, windows
 
@@ -29,8 +30,6 @@ BREAKS = np.zeros(256, bool)
 BREAKS[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = True
 #: Fingerprints that a task gathers before it counts and sends them.
 GATHERED = 6_000_000
-#: Bounds of the bit table that every task receives: 128 KB to 128 MB. A fuller table lets more phrases through to the exact count.
-LEAST_BITS, MOST_BITS = 20, 30
 
 
 class Pieces(NamedTuple):
@@ -70,11 +69,10 @@ def _within(pieces: Pieces, n: int) -> np.ndarray:
 
 def _dealt(documents: DataFrame, parts: int) -> DataFrame:
     """Counted fingerprints of words and word pairs: one row for each hash partition and batch of text."""
-    shift = np.uint64(65 - parts.bit_length())
 
     def counted(gathered: list[np.ndarray]) -> pa.RecordBatch:
         keys, counts = np.unique(np.concatenate(gathered), return_counts=True)
-        at = np.searchsorted(keys >> shift, np.arange(parts + 1, dtype=np.uint64))
+        at = stretches(keys, parts)
         rows = [(p, int(counts[a:b].sum()), keys[a:b].tobytes(), counts[a:b].astype("<u4").tobytes()) for p, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)) if b > a]
         part, mass, packed, times = zip(*rows, strict=True)
         return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(mass, pa.int64()), pa.array(packed, pa.binary()), pa.array(times, pa.binary())], ["part", "mass", "keys", "counts"])
@@ -148,25 +146,6 @@ def _survivors(dealt: DataFrame, threshold: int) -> DataFrame:
     return dealt.select("part", "keys", "counts", total.alias("total")).mapInArrow(run, "part int, keys binary")
 
 
-def _bit_table(survivors: DataFrame, parts: int) -> np.ndarray:
-    """A bit for each surviving fingerprint, by its leading bits; every hash partition fills its own stretch."""
-    n = survivors.agg(F.sum(F.octet_length("keys"))).first()[0] or 0
-    bits = min(MOST_BITS, max(LEAST_BITS, parts.bit_length() + 2, (8 * n).bit_length()))
-    size = 2**bits // parts
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, keys in zip(batch["part"].to_pylist(), batch["keys"], strict=True):
-                stretch = np.zeros(size, bool)
-                stretch[(np.frombuffer(keys.as_py(), np.uint64) >> np.uint64(64 - bits)).astype(np.int64) - part * size] = True
-                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(stretch, bitorder="little").tobytes()], pa.binary())], ["part", "bits"])
-
-    table = np.zeros(2**bits // 8, np.uint8)
-    for part, stretch in survivors.mapInArrow(run, "part int, bits binary").toLocalIterator():
-        table[part * size // 8 : (part + 1) * size // 8] = np.frombuffer(stretch, np.uint8)
-    return table
-
-
 def _phrases(pieces: Pieces, at: np.ndarray, n: int) -> pa.Array:
     """Texts of ``n`` words from each of these words on, joined by one space."""
     data, start, end = pieces.words.data, pieces.words.start, pieces.words.end
@@ -187,11 +166,6 @@ def _counted(documents: DataFrame, table: np.ndarray) -> DataFrame:
     """Exact counts of all phrases whose words and pairs are in the table; size 0 counts all words of a language."""
     shared = documents.sparkSession.sparkContext.broadcast(table)
 
-    def known(keys: np.ndarray) -> np.ndarray:
-        bits = shared.value
-        place = (keys >> np.uint64(64 - (8 * len(bits)).bit_length() + 1)).astype(np.int64)
-        return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             pieces, row = _pieces(batch)
@@ -202,7 +176,7 @@ def _counted(documents: DataFrame, table: np.ndarray) -> DataFrame:
                 if not len(keys):
                     break
                 if n <= 2:
-                    fits = known(keys) & _within(pieces, n)
+                    fits = marked(shared.value, keys) & _within(pieces, n)
                     pair = fits if n == 2 else None
                 else:
                     fits = fits[: len(keys)] & pair[n - 2 :]
@@ -223,8 +197,8 @@ def frequent_phrases(documents: DataFrame, threshold: int = 30) -> DataFrame:
     number of all words of a language. A null lang is "und", a null text empty.
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    parts = 1 << (int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
-    table = _bit_table(stored(_survivors(_dealt(texts, parts), threshold)), parts)
+    parts = hash_partitions(documents.sparkSession)
+    table = bit_table(stored(_survivors(_dealt(texts, parts), threshold)), parts)
     return _counted(texts, table).where((F.col("size") == 0) | (F.col("a") >= threshold))
 
 
