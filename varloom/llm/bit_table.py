@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 #: Bounds of the table that every task receives, as powers of two: 128 KB to 128 MB. A fuller table lets more keys through.
 LEAST_BITS, MOST_BITS = 20, 30
+#: Each key sets a bit for each of these factors, all in the stretch of its hash partition.
+FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 
 def hash_partitions(spark: SparkSession) -> int:
@@ -25,26 +27,38 @@ def stretches(keys: np.ndarray, parts: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, np.arange(parts, dtype=np.uint64) << np.uint64(65 - parts.bit_length())), len(keys))
 
 
+def _places(keys: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Places of each key in a stretch of ``size`` bits, a power of two."""
+    for factor in FACTORS:
+        yield ((keys * np.uint64(factor)) >> np.uint64(65 - size.bit_length())).astype(np.int64)
+
+
 def bit_table(keys: DataFrame, parts: int) -> np.ndarray:
-    """A bit for each key of a table (part, keys), by its leading bits; every hash partition fills its own stretch."""
-    n = keys.agg(F.sum(F.octet_length("keys"))).first()[0] or 0
-    bits = min(MOST_BITS, max(LEAST_BITS, parts.bit_length() + 2, (8 * n).bit_length()))
-    size = 2**bits // parts
+    """Packed bits of all keys of a table (part, keys); one row for each hash partition, at least 128 bits a key if bounds allow."""
+    n = (keys.agg(F.sum(F.octet_length("keys"))).first()[0] or 0) // 8
+    size = 2 ** min(MOST_BITS, max(LEAST_BITS, parts.bit_length() + 2, (128 * n).bit_length())) // parts
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, packed in zip(batch["part"].to_pylist(), batch["keys"], strict=True):
                 stretch = np.zeros(size, bool)
-                stretch[(np.frombuffer(packed.as_py(), np.uint64) >> np.uint64(64 - bits)).astype(np.int64) - part * size] = True
+                for place in _places(np.frombuffer(packed.as_py(), np.uint64), size):
+                    stretch[place] = True
                 yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(stretch, bitorder="little").tobytes()], pa.binary())], ["part", "bits"])
 
-    table = np.zeros(2**bits // 8, np.uint8)
+    table = np.zeros((parts, size // 8), np.uint8)
     for part, stretch in keys.mapInArrow(run, "part int, bits binary").toLocalIterator():
-        table[part * size // 8 : (part + 1) * size // 8] = np.frombuffer(stretch, np.uint8)
+        table[part] = np.frombuffer(stretch, np.uint8)
     return table
 
 
 def marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether each key's bit is set: always for keys of the table, rarely for others."""
-    place = (keys >> np.uint64(65 - (8 * len(table)).bit_length())).astype(np.int64)
-    return (table[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
+    """Whether all bits of each key are set: always for keys of the table, rarely for others."""
+    parts, size = table.shape[0], 8 * table.shape[1]
+    part = (keys >> np.uint64(65 - parts.bit_length())).astype(np.int64) if parts > 1 else np.zeros(len(keys), np.int64)
+    at = np.arange(len(keys))
+    for place in _places(keys, size):
+        at = at[(table[part[at], place[at] >> 3] >> (place[at] & 7).astype(np.uint8)) & 1 > 0]
+    out = np.zeros(len(keys), bool)
+    out[at] = True
+    return out

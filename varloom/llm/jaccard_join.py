@@ -91,11 +91,20 @@ def _slice_keys(sets: ShingleSets, percent: int) -> tuple[np.ndarray, np.ndarray
     return (np.concatenate(keys), np.concatenate(rows)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
-def _scanned(texts: DataFrame, words: int, percent: int, parts: int) -> DataFrame:
-    """Rows (id, n, one, two) of all documents, and rows (part, keys, sets) of the slices of many documents."""
-    names = ["id", *CLASS, "part", "keys", "sets"]
+def _signed(texts: DataFrame, words: int) -> DataFrame:
+    """(id, n, one, two): size and identity of each document's set."""
 
-    def dealt(gathered: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, sets in slices(batches, words):
+            yield pa.RecordBatch.from_arrays([part["id"], pa.array(np.diff(sets.first)), *map(pa.array, identity(sets))], ["id", *CLASS])
+
+    return texts.mapInArrow(run, "id long, n long, one long, two long")
+
+
+def _dealt(texts: DataFrame, words: int, percent: int, parts: int) -> DataFrame:
+    """(part, keys, sets): slices of many documents by hash partition, and a mark of the set that each belongs to."""
+
+    def counted(gathered: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         keys, sets = (np.concatenate(x) for x in zip(*gathered, strict=True))
         order = np.lexsort((sets, keys))
         keys, sets = keys[order], sets[order]
@@ -104,26 +113,22 @@ def _scanned(texts: DataFrame, words: int, percent: int, parts: int) -> DataFram
         at = stretches(keys, parts)
         rows = [(p, keys[a:b].tobytes(), sets[a:b].tobytes()) for p, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)) if b > a]
         part, keys, sets = zip(*rows, strict=True)
-        none = pa.nulls(len(part), pa.int64())
-        return pa.RecordBatch.from_arrays([none, none, none, none, pa.array(part, pa.int32()), pa.array(keys, pa.binary()), pa.array(sets, pa.binary())], names)
+        return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(keys, pa.binary()), pa.array(sets, pa.binary())], ["part", "keys", "sets"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, size = [], 0
-        for part, sets in slices(batches, words):
-            one, two = identity(sets)
-            n = part.num_rows
-            yield pa.RecordBatch.from_arrays([part["id"], pa.array(np.diff(sets.first)), pa.array(one), pa.array(two), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary())], names)
+        for _, sets in slices(batches, words):
             keys, rows = _slice_keys(sets, percent)
             if len(keys):
-                gathered.append((keys, (one[rows] & 0xFFFFFFFF).astype(np.uint32)))
+                gathered.append((keys, (identity(sets)[0][rows] & 0xFFFFFFFF).astype(np.uint32)))
                 size += len(keys)
             if size > GATHERED:
-                yield dealt(gathered)
+                yield counted(gathered)
                 gathered, size = [], 0
         if size:
-            yield dealt(gathered)
+            yield counted(gathered)
 
-    return texts.mapInArrow(run, "id long, n long, one long, two long, part int, keys binary, sets binary")
+    return texts.mapInArrow(run, "part int, keys binary, sets binary")
 
 
 def _shared(dealt: DataFrame) -> DataFrame:
@@ -280,11 +285,10 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, i
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     parts = hash_partitions(documents.sparkSession)
-    scanned = stored(_scanned(texts, words, percent, parts))
-    signed = scanned.where("part is null").select("id", *CLASS)
+    signed = stored(_signed(texts, words))
     # Equal sets are one node from here on.
     classes = stored(signed.where("n > 0").groupBy(*CLASS).agg(F.min("id").alias("least")).withColumn("node", F.monotonically_increasing_id()))
-    table = bit_table(stored(_shared(scanned.where("part is not null").select("part", "keys", "sets"))), parts)
+    table = bit_table(stored(_shared(_dealt(texts, words, percent, parts))), parts)
     met = _meeting(texts, words, percent, table).dropDuplicates(CLASS).join(classes, CLASS)
     components = stored(connected_components(_links(stored(met.select("node", "slices", "members")), percent)))
 
