@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -42,3 +43,10 @@ def test_packed_pieces_hold_every_id_once(spark):
     for _, sequence in rows.sort_values("offset").groupby("sequence_id"):
         assert sequence["offset"].tolist() == [0, *np.cumsum(sequence["length"])[:-1]] and sequence["length"].sum() <= packing.SEQUENCE
     assert packing.pack(_table(spark).limit(0)).count() == 0
+
+
+def test_a_text_of_thirty_megabytes_comes_back_whole():
+    text = "".join(f"Line {i} of a long text, é.\n" for i in range(1_000_000))
+    codec = byte_bpe.Codec(byte_bpe.read_ranks(byte_bpe.default_ranks()))
+    ids = codec.encode(pa.array(["short", text, None]))
+    assert codec.decode(pa.array(ids, pa.binary())).to_pylist() == [b"short", text.encode(), b""]

@@ -78,6 +78,8 @@ select word, pos, tok from step join (select word, max(round) as round from step
 order by word, pos
 """
 
+#: Ids that one query decodes; the bytes of several queries add up to a text.
+_DECODED_IDS = 1_000_000
 _DECODE = """
 select doc, unhex(string_agg(piece, '' order by pos)) as decoded, min(tok) filter (piece is null) as unknown
 from ids left join vocabulary using (tok) group by doc order by doc
@@ -182,16 +184,20 @@ class Codec:
         return [packed[a:b] for a, b in zip(before[:-1].tolist(), before[1:].tolist(), strict=True)]
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        """Bytes of each id sequence. An id outside the vocabulary is an error."""
+        """Bytes of each id sequence, long ones in parts. An id outside the vocabulary is an error."""
         packed, offsets = text_bytes(ids)
-        length = np.diff(offsets) // 4
-        self.db.register("ids", pa.table({"doc": np.repeat(np.arange(len(ids), dtype=np.int32), length), "pos": np.arange(len(packed) // 4, dtype=np.int32), "tok": packed.view("<i4")}))
-        done = self.db.sql(_DECODE).to_arrow_table()
-        if done["unknown"].null_count < len(done):
-            raise ValueError("an id is not in the vocabulary")
-        out = np.full(len(ids), b"", object)
-        out[done["doc"].to_numpy()] = done["decoded"].to_pylist()
-        return pa.array(out, pa.binary())
+        tokens, ends = packed.view("<i4"), offsets // 4
+        out: list[list[bytes]] = [[] for _ in range(len(ids))]
+        for at in range(0, len(tokens), _DECODED_IDS):
+            part = tokens[at : at + _DECODED_IDS]
+            doc = np.searchsorted(ends, np.arange(at, at + len(part)), "right") - 1
+            self.db.register("ids", pa.table({"doc": doc.astype(np.int32), "pos": np.arange(len(part), dtype=np.int32), "tok": part}))
+            done = self.db.sql(_DECODE).to_arrow_table()
+            if done["unknown"].null_count < len(done):
+                raise ValueError("an id is not in the vocabulary")
+            for row, decoded in zip(done["doc"].to_pylist(), done["decoded"].to_pylist(), strict=True):
+                out[row].append(decoded)
+        return pa.array([b"".join(parts) for parts in out], pa.binary())
 
 
 def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
