@@ -26,9 +26,10 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}
 #: Character class of a whole candidate and the bits that its best window needs; None: never a secret.
 ENTROPY_BITS = ((r"^[0-9_=+/-]+$", None), (r"^([0-9a-f]+|[0-9A-F]+)$", 3.0), (r"", 3.7))
 #: Strings of these forms are ordinary text: dates, numbered names, repeated fillers, placeholders.
-ALLOWED = r"(?i)example|placeholder|changeme|xxxx|0123456789|abcdefgh|(.)\1{5}|^[a-z]+([_-][a-z]+|[_-][0-9]+)+$"
+#: Repeated groups are possessive here and below: Java matches others by recursion, which long strings exhaust.
+ALLOWED = r"(?i)example|placeholder|changeme|xxxx|0123456789|abcdefgh|(.)\1{5}|^[a-z]+(?:[_-](?:[a-z]+|[0-9]+))++$"
 #: Candidates of this form may be paths or the ends of URLs; their long segments are judged one by one.
-PATH = r"^[A-Za-z0-9_-]*(/[A-Za-z0-9_-]*){3,}$"
+PATH = r"^[A-Za-z0-9_-]*(?:/[A-Za-z0-9_-]*+){3,}+$"
 #: Changes between small letters, capitals and digits that names seldom have; random keys have them at two of five characters.
 CHANGE = r"(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[0-9]|(?<=[0-9])[A-Za-z]"
 CHANGE_SHARE = 0.2
@@ -117,6 +118,18 @@ def _long_enough(least: int, part: Column) -> Column:
     return F.length(part) >= least
 
 
+def _without_overlaps(spans: Column, start: Callable[[Column], Column], end: Callable[[Column], Column]) -> Column:
+    """Drop high-entropy spans that start before an earlier match of a pattern ends, in one pass over sorted spans."""
+
+    def step(state: Column, span: Column) -> Column:
+        pattern = span["rank"] < len(PATTERNS)
+        kept = F.when(pattern | (start(span) >= state["reach"]), F.concat(state["kept"], F.array(span))).otherwise(state["kept"])
+        return F.struct(F.when(pattern, F.greatest(state["reach"], end(span))).otherwise(state["reach"]).alias("reach"), kept.alias("kept"))
+
+    zero = F.struct(F.lit(-(2**62)).alias("reach"), F.array().cast(f"array<{_SPAN}>").alias("kept"))
+    return F.aggregate(spans, zero, step, lambda s: s["kept"])
+
+
 def find_secrets(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """Add ``base_secrets`` and ``secrets``: arrays of (start, rank, end, kind), by start and then kind.
 
@@ -131,8 +144,10 @@ def find_secrets(documents: DataFrame, text_column: str = "text") -> DataFrame:
         found.append(_located(text, pattern, kind, rank, partial(_long_enough, least), group))
     base = documents.withColumn("base_secrets", F.array_sort(F.concat(*found)))
     others = _located(text, CANDIDATE, "entropy", len(PATTERNS), _suspicious)
-    apart = F.filter(others, lambda o: ~F.exists("base_secrets", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
-    return base.withColumn("secrets", F.array_sort(F.concat("base_secrets", apart)))
+    # Read forwards, a span is dropped that starts before an earlier match ends; read backwards, one that ends after a later match starts.
+    forwards = _without_overlaps(F.array_sort(F.concat("base_secrets", others)), lambda span: span["start"], lambda span: span["end"])
+    backwards = _without_overlaps(F.reverse(forwards), lambda span: -span["end"], lambda span: -span["start"])
+    return base.withColumn("secrets", F.reverse(backwards))
 
 
 def redact(documents: DataFrame, text_column: str = "text", marker: str = "[SECRET]") -> DataFrame:
