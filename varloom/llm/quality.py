@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.llm.labels import held_out, labelled_sample
@@ -131,16 +131,23 @@ def learn(documents: DataFrame, labels: DataFrame, label: str = "quality", sampl
     return fit(np.frombuffer(b"".join(rows["values"]), np.float64).reshape(-1, len(FEATURES)), rows["label"].to_numpy(np.float64))
 
 
-def with_score(documents: DataFrame, forest: Forest, text_column: str = "text") -> DataFrame:
-    """Add ``score``, the probability that a document is good; null and empty texts are scored as texts without words."""
+def score(forest: Forest, text_column: str = "text") -> Column:
+    """Probability that a text is good; null and empty ones are scored as texts without words.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, text_column):
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(predict(forest, statistics(part[text_column])))], [*part.schema.names, "score"])
+    Only the text goes to Python and only the score comes back.
+    """
+
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        parts = text_slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text")
+        return pa.array(np.concatenate([predict(forest, statistics(part["text"])) for part in parts] or [np.zeros(0)]))
 
-    rows = documents.drop("score")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.mapInArrow(run, f"{fields}, score double")
+    return scored(F.col(text_column).cast("string"))
+
+
+def with_score(documents: DataFrame, forest: Forest, text_column: str = "text") -> DataFrame:
+    """Add :func:`score` as ``score``, in place of any column of that name."""
+    return documents.withColumn("score", score(forest, text_column))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
