@@ -27,7 +27,7 @@ def _with_length(docs: DataFrame, like: DataFrame) -> DataFrame:
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents of sufficient quality, by trees fitted on the labelled part of ``docs``."""
     forest = quality.learn(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out("doc_id")))
-    return quality.with_score(docs, forest).where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
+    return docs.where(quality.score(forest) >= LEAST_QUALITY)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
