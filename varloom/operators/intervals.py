@@ -19,6 +19,38 @@ def _bins(start: Column, end: Column, size: int) -> Column:
     return F.explode(F.sequence(F.floor((start - 1) / size), F.floor((F.greatest(end, start) - 1) / size)))
 
 
+#: Bin widths for intervals of very different lengths, such as reference blocks.
+WIDTHS = (1_000, 32_000, 1_000_000)
+
+
+def interval_bins(start: Column, end: Column) -> Column:
+    """Bins (width, bin) that hold an interval, at the least width that is no shorter than it: one or two for most.
+
+    Intervals longer than the last width lie in as many bins as they touch.
+    """
+    length = end - start + 1
+    width = F.lit(WIDTHS[-1])
+    for w in reversed(WIDTHS[:-1]):
+        width = F.when(length <= w, F.lit(w)).otherwise(width)
+    width = width.cast("long")
+    bins = F.sequence(F.floor((start - 1) / width), F.floor((F.greatest(end, start) - 1) / width))
+    return F.transform(bins, lambda b: F.struct(width.alias("width"), b.alias("bin")))
+
+
+def lookup_bins(start: Column, end: Column | None = None) -> Column:
+    """Bins (width, bin) in which :func:`interval_bins` of anything that touches these positions can lie.
+
+    A single position has one bin of each width, so it meets an interval once.
+    """
+    end = start if end is None else end
+
+    def level(width: int) -> Column:
+        bins = F.sequence(F.floor((start - 1) / width), F.floor((end - 1) / width))
+        return F.transform(bins, lambda b: F.struct(F.lit(width).cast("long").alias("width"), b.alias("bin")))
+
+    return F.concat(*map(level, WIDTHS))
+
+
 def canonical_exons(transcripts: DataFrame) -> DataFrame:
     """Exon intervals (chr, start, end) of canonical transcripts, each interval once."""
     return (
@@ -41,6 +73,25 @@ def restrict_to_regions(df: DataFrame, regions: DataFrame, bin_size: int = BIN)
     return left.join(r, cond, "left_semi").drop("_bin")
 
 
+def restrict_to_covered(df: DataFrame, regions: DataFrame) -> DataFrame:
+    """Rows of ``df`` all of whose positions, pos to the end of ref, lie in some region (chr, start, end).
+
+    Regions may overlap, adjoin or repeat: what counts is the positions they hold together.
+    """
+    end = F.col("pos") + F.length("ref") - 1
+    spans = df.select("chr", "pos", end.alias("_end")).distinct()
+    looked_up = spans.select("*", F.inline(lookup_bins(F.col("pos"), F.col("_end"))))
+    held = regions.select("chr", "start", "end").distinct()
+    held = held.select("chr", F.col("start").alias("_rs"), F.col("end").alias("_re"), F.inline(interval_bins(F.col("start"), F.col("end"))))
+    met = looked_up.join(held, ["chr", "width", "bin"]).where((F.col("_rs") <= F.col("_end")) & (F.col("_re") >= F.col("pos")))
+    # Cut to the span, so that a span meets no more different pieces than it has positions to start and end at.
+    piece = F.struct(F.greatest("_rs", "pos").alias("start"), F.least("_re", "_end").alias("end"))
+    pieces = met.groupBy("chr", "pos", "_end").agg(F.array_sort(F.collect_set(piece)).alias("_pieces"))
+    reach = F.aggregate("_pieces", F.col("pos") - 1, lambda far, x: F.when(x["start"] <= far + 1, F.greatest(far, x["end"])).otherwise(far))
+    covered = pieces.where(reach >= F.col("_end")).select("chr", "pos", "_end")
+    return df.withColumn("_end", end).join(covered, ["chr", "pos", "_end"], "left_semi").select(df.columns)
+
+
 def overlap_transcripts(variants: DataFrame, transcripts: DataFrame, flank: int = 5000, bin_size: int = BIN) -> DataFrame:
     """Pairs of variants and transcripts whose span meets the transcript extended by ``flank`` bases.
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.functions.variants import locus_order
-from varloom.operators import alleles, genome, records
-from varloom.plans.common import checkpointed
+from varloom.operators import alleles, genome, records, validation
+from varloom.plans.common import checkpointed, materialize
 from varloom.session import stage_path
 from varloom.sources.tables import load
 
@@ -53,6 +53,30 @@ def normalize_callset(spark: SparkSession, gvcf: DataFrame, genome_tiles: DataFr
     )
 
 
+def normalized_benchmark_job(spark: SparkSession, data_dir: str, truth_sample: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Precision, recall and F1 of every sample against ``truth_sample`` (by default the first by name), whatever the spelling.
+
+    Records of all samples are split and left-aligned first, and only calls inside
+    the truth sample's records and reference blocks count. Writes the label of
+    every call with its original spelling.
+    """
+    gvcf = load(spark, data_dir, "gvcf")
+    truth_sample = truth_sample or gvcf.agg(F.min("sample_id")).first()[0]
+    is_truth = F.col("sample_id") == truth_sample
+    aligned = alleles.left_align(spark, alleles.decompose(gvcf), load(spark, data_dir, "genome"))
+    calls = checkpointed(spark, aligned.select(
+        "sample_id", "chr", F.col("norm_pos").alias("pos"), F.col("norm_ref").alias("ref"), F.col("norm_alt").alias("alt"), "gt",
+        F.col("pos").alias("called_pos"), F.col("ref").alias("called_ref"), F.col("alt").alias("called_alt"),
+    ))
+    # Samples without any variant record still miss the whole truth set.
+    samples = gvcf.where(~is_truth).select("sample_id").distinct()
+    query = samples.join(calls, "sample_id", "left")
+    confident = gvcf.where(is_truth).select("chr", F.col("pos").alias("start"), "end")
+    labels = validation.label_normalized_calls(query, calls.where(is_truth), confident)
+    labels = materialize(spark, labels, "normalized_benchmark_job", "labels", out_dir, partition_by="sample_id", cluster_by=("chr", "pos"))
+    return validation.accuracy_metrics(labels)
+
+
 def normalize_callset_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split, normalize and report: record counts at each step, per-sample stats and Ts/Tv warnings.
 
