@@ -1,8 +1,9 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
-from varloom.operators import genotyping
+from varloom.operators import genotyping, intervals
 from varloom.schemas import GVCF
 
 
@@ -22,8 +23,10 @@ TRIO = [
 ]
 
 
-def test_combine_worked_trio(spark):
-    combined = genotyping.combine_gvcfs(_gvcf(spark, TRIO), bin_size=7)
+def test_combine_worked_trio(spark, monkeypatch):
+    # Narrow bins, so that the blocks lie in several of them.
+    monkeypatch.setattr(intervals, "WIDTHS", (2, 7))
+    combined = genotyping.combine_gvcfs(_gvcf(spark, TRIO))
     rows = {(r.pos, r.sample_id): r for r in combined.collect()}
     assert (105, "C") not in rows
     assert rows[(105, "A")].kind == "variant" and rows[(105, "A")].pl == [40, 0, 120]
@@ -126,3 +129,21 @@ def test_records_with_conflicting_ref_are_reported(spark):
     df = _gvcf(spark, rows)
     assert [r.sample_id for r in genotyping.conflicting_records(df).collect()] == ["B"]
     assert [(r.ref, r.ac, r.an) for r in genotyping.allele_counts_from_calls(df).collect()] == [("GT", [2], 2)]
+
+
+def _fisher(a, b, c, d):
+    """Phred-scaled two-sided p-value from log factorials over the whole support."""
+    def log_choose(n, k):
+        return math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+
+    weights = {x: log_choose(a + b, x) + log_choose(c + d, a + c - x) for x in range(max(0, a - d), min(a + b, a + c) + 1)}
+    top = max(weights.values())
+    tail = sum(math.exp(w - weights[a]) for w in weights.values() if w <= weights[a] + 1e-6)
+    return max(0.0, -10 * (weights[a] - top + math.log(tail) - math.log(sum(math.exp(w - top) for w in weights.values()))) / math.log(10))
+
+
+def test_strand_bias_of_deep_and_skewed_tables(spark):
+    tables = [(0, 0, 0, 0), (3, 0, 0, 3), (10, 200, 1, 0), (25_000, 25_100, 24_900, 25_000), (26_000, 24_000, 24_500, 25_500), (90_000, 5_000, 4_900, 100), (5, 60_000, 9, 40_000), (400, 0, 0, 300)]
+    rows = spark.createDataFrame(tables, "a long, b long, c long, d long")
+    found = rows.select(genotyping._fisher_phred(*[F.col(x).cast("double") for x in "abcd"]).alias("fs")).collect()
+    assert [r.fs for r in found] == pytest.approx([_fisher(*t) for t in tables], rel=1e-6, abs=1e-6)

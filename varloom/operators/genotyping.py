@@ -2,8 +2,8 @@
 
 combine: variant sites are the union of every sample's variant records,
 keyed by (chr, pos) with the longest REF; each sample's covering record or
-reference block is found by an equi-join on (chr, bin) plus a containment
-test, and its likelihoods are re-indexed onto the site's alleles.
+reference block is found by an equi-join on bins that grow with the length of
+blocks, so a block of any length has few rows, plus a containment test, and its likelihoods are re-indexed onto the site's alleles.
 genotype: per (site, sample) call from the re-indexed likelihoods, then one
 aggregation per site for AC, AN, AF, DP and QUAL.
 features: QD, MQ, FS, SOR and the rank-sum medians per site.
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from varloom.functions.variants import has_real_alt, is_real_alt
 from varloom.operators.alleles import call_genotype
+from varloom.operators.intervals import interval_bins, lookup_bins
 
-BIN = 1000
 HETEROZYGOSITY = 0.001
 SITE = ["chr", "pos", "ref", "alts"]
 
@@ -54,11 +54,7 @@ def variant_sites(records: DataFrame) -> DataFrame:
     )
 
 
-def _bins(start: Column, end: Column, size: int) -> Column:
-    return F.explode(F.sequence(F.floor((start - 1) / size), F.floor((F.greatest(end, start) - 1) / size)))
-
-
-def combine_gvcfs(gvcf: DataFrame, bin_size: int = BIN) -> DataFrame:
+def combine_gvcfs(gvcf: DataFrame) -> DataFrame:
     """One row per variant site and sample with a covering record: the record's likelihoods on the site's alleles.
 
     Columns: chr, pos, ref, alts (site), sample_id, kind ('variant',
@@ -70,12 +66,12 @@ def combine_gvcfs(gvcf: DataFrame, bin_size: int = BIN) -> DataFrame:
     doesn't list as the reference, and their likelihoods add up.
     """
     sites = variant_sites(gvcf)
-    s = sites.select(*SITE, F.col("end").alias("s_end"), F.floor((F.col("pos") - 1) / bin_size).alias("_bin"))
+    s = sites.select(*SITE, F.inline(lookup_bins(F.col("pos"))))
     g = gvcf.select(
         "sample_id", F.col("chr").alias("_gchr"), F.col("pos").alias("_gpos"), F.col("end").alias("_gend"),
         F.col("ref").alias("_gref"), F.col("alts").alias("_galts"), "pl", "ad", "dp", "sb", "info", "gt",
-    ).select("*", _bins(F.col("_gpos"), F.col("_gend"), bin_size).alias("_gbin"))
-    cond = (s["chr"] == g["_gchr"]) & (s["_bin"] == g["_gbin"]) & (g["_gpos"] <= s["pos"]) & (g["_gend"] >= s["pos"])
+    ).select("*", F.inline(interval_bins(F.col("_gpos"), F.col("_gend"))).alias("_gwidth", "_gbin"))
+    cond = (s["chr"] == g["_gchr"]) & (s["width"] == g["_gwidth"]) & (s["bin"] == g["_gbin"]) & (g["_gpos"] <= s["pos"]) & (g["_gend"] >= s["pos"])
     pairs = s.join(g, cond, "inner")
     is_variant = F.exists("_galts", lambda a: is_real_alt(a))
     kind = F.when(F.col("_gpos") == F.col("pos"), F.when(is_variant, "variant").otherwise("block")).otherwise(
@@ -160,7 +156,7 @@ def _merge_records(fitted: DataFrame) -> DataFrame:
     )
 
 
-def allele_counts_from_calls(gvcf: DataFrame, min_qual: float = 30.0, bin_size: int = BIN) -> DataFrame:
+def allele_counts_from_calls(gvcf: DataFrame, min_qual: float = 30.0) -> DataFrame:
     """Sites with ac, an, af and qual from each record's own most likely genotype.
 
     A sample's evidence at a site is its variant records there, else its
@@ -195,10 +191,10 @@ def allele_counts_from_calls(gvcf: DataFrame, min_qual: float = 30.0, bin_size:
     sites = per_alt.groupBy("chr", "pos", F.col("site_ref").alias("ref")).agg(F.array_sort(F.collect_list(F.struct("alt", "n"))).alias("_a"))
 
     blocks = called(gvcf.where(~has_real_alt("alts"))).where("_called").select(
-        "chr", F.col("pos").alias("_start"), F.col("end").alias("_end"), "sample_id", "_an", "_q", _bins(F.col("pos"), F.col("end"), bin_size).alias("_bin")
+        "chr", F.col("pos").alias("_start"), F.col("end").alias("_end"), "sample_id", "_an", "_q", F.inline(interval_bins(F.col("pos"), F.col("end")))
     )
-    places = own.select("chr", "pos", F.floor((F.col("pos") - 1) / bin_size).alias("_bin")).distinct()
-    over = blocks.join(places, ["chr", "_bin"]).where(F.col("pos").between(F.col("_start"), F.col("_end")))
+    places = own.select("chr", "pos").distinct().select("*", F.inline(lookup_bins(F.col("pos"))))
+    over = blocks.join(places, ["chr", "width", "bin"]).where(F.col("pos").between(F.col("_start"), F.col("_end")))
     evidence = own.select("chr", "pos", "sample_id", F.lit(True).alias("_own"), "_an", "_q").unionByName(
         over.select("chr", "pos", "sample_id", F.lit(False).alias("_own"), "_an", "_q")
     )
@@ -284,11 +280,17 @@ def _fisher_phred(a: Column, b: Column, c: Column, d: Column) -> Column:
     Hypergeometric weights over the table's support come from the ratio
     p(x+1)/p(x), so no factorials are needed; the p-value sums the weights
     not above the observed one. Weights stay logarithms relative to the
-    observed and the largest one, so deep tables don't underflow.
+    observed and the largest one, so deep tables don't underflow. Of the
+    support, only as much is walked as counts: around the likeliest table, as
+    far as the observed one and twelve standard deviations more.
     """
     a2, b2, c2, d2 = [F.round(x).cast("long") for x in (a, b, c, d)]
     r1, r2, c1 = a2 + b2, c2 + d2, a2 + c2
-    lo, hi = F.greatest(F.lit(0).cast("long"), c1 - r2), F.least(r1, c1)
+    total = F.greatest((r1 + r2).cast("double"), F.lit(1.0))
+    peak = F.floor((r1 + 1.0) * (c1 + 1.0) / (total + 2))
+    deviation = F.sqrt(r1 / total * r2 / total * c1 * (total - c1) / F.greatest(total - 1, F.lit(1.0)))
+    half = (F.abs(a2 - peak) + F.ceil(12 * deviation) + 40).cast("long")
+    lo, hi = F.greatest(F.lit(0).cast("long"), c1 - r2, peak - half), F.least(r1, c1, peak + half)
 
     # Table margins travel in the accumulators so each is computed once per row, not per step.
     def next_weight(log_weight, t, x):
