@@ -27,6 +27,16 @@ def stretches(keys: np.ndarray, parts: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, np.arange(parts, dtype=np.uint64) << np.uint64(65 - parts.bit_length())), len(keys))
 
 
+def pack_sorted(keys: np.ndarray) -> bytes:
+    """Sorted keys as steps, first all lowest bytes, then the next ones: the high bytes are mostly zero and compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    """The keys given to :func:`pack_sorted`."""
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def _places(keys: np.ndarray, size: int) -> Iterator[np.ndarray]:
     """Places of each key in a stretch of ``size`` bits, a power of two."""
     for factor in FACTORS:

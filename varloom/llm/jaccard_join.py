@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.llm.bit_table import bit_table, hash_partitions, marked, stretches
+from varloom.llm.bit_table import bit_table, hash_partitions, marked, pack_sorted, stretches, unpack_sorted
 from varloom.llm.components import connected_components
 from varloom.llm.minhash import ShingleSets, identity, slices
 from varloom.llm.storage import stored
@@ -88,7 +88,8 @@ def _slice_keys(sets: ShingleSets, percent: int) -> tuple[np.ndarray, np.ndarray
             # Sets of few shingles may leave slices empty at every cut; they all meet.
             keys.append(mix(((own[left] + above).astype(np.uint64) << np.uint64(32)) + np.uint64(CUTS)))
             rows.append(left)
-    return (np.concatenate(keys), np.concatenate(rows)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    # The last byte is left out: 56 bits tell slices apart, and fewer bytes are exchanged.
+    return (np.concatenate(keys) & ~np.uint64(0xFF), np.concatenate(rows)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
 def _signed(texts: DataFrame, words: int) -> DataFrame:
@@ -111,7 +112,7 @@ def _dealt(texts: DataFrame, words: int, percent: int, parts: int) -> DataFrame:
         fresh = np.append(True, (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1]))
         keys, sets = keys[fresh], sets[fresh]
         at = stretches(keys, parts)
-        rows = [(p, keys[a:b].tobytes(), sets[a:b].tobytes()) for p, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)) if b > a]
+        rows = [(p, pack_sorted(keys[a:b]), sets[a:b].tobytes()) for p, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)) if b > a]
         part, keys, sets = zip(*rows, strict=True)
         return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(keys, pa.binary()), pa.array(sets, pa.binary())], ["part", "keys", "sets"])
 
@@ -135,7 +136,7 @@ def _shared(dealt: DataFrame) -> DataFrame:
     """(part, keys) of the slices that different sets have in common."""
 
     def common(part: int, keys: list[bytes], sets: list[bytes]) -> pa.RecordBatch:
-        keys, sets = np.frombuffer(b"".join(keys), np.uint64), np.frombuffer(b"".join(sets), np.uint32)
+        keys, sets = np.concatenate([unpack_sorted(x) for x in keys]), np.frombuffer(b"".join(sets), np.uint32)
         order = np.lexsort((sets, keys))
         keys, sets = keys[order], sets[order]
         keys = np.unique(keys[1:][(keys[1:] == keys[:-1]) & (sets[1:] != sets[:-1])])
