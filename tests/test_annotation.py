@@ -21,7 +21,7 @@ def _tx(spark, strand, exons, cds):
 def _predict(spark, genome_seq, tx, variants):
     sites = spark.createDataFrame(variants, "chr string, pos bigint, ref string, alt string")
     pairs = intervals.overlap_transcripts(sites, tx, 5000)
-    return {(r.pos, r.alt): r for r in consequence.predict(pairs, _genome(spark, genome_seq)).collect()}
+    return {(r.pos, r.alt): r for r in consequence.predict(pairs, consequence.coding_sequences(tx, _genome(spark, genome_seq))).collect()}
 
 
 def test_codons_on_plus_strand(spark):

@@ -147,3 +147,27 @@ def test_strand_bias_of_deep_and_skewed_tables(spark):
     rows = spark.createDataFrame(tables, "a long, b long, c long, d long")
     found = rows.select(genotyping._fisher_phred(*[F.col(x).cast("double") for x in "abcd"]).alias("fs")).collect()
     assert [r.fs for r in found] == pytest.approx([_fisher(*t) for t in tables], rel=1e-6, abs=1e-6)
+
+
+def test_recalibration_labels_and_reasons(spark, sf001, tmp_path):
+    """Sites of the cohort itself serve as training and truth sites for SNPs; indels have none and keep the hard filter."""
+    from pathlib import Path
+
+    from varloom.plans import joint_calling
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in ("gvcf", "genome"):
+        (folder / f"{name}.parquet").symlink_to(Path(sf001) / f"{name}.parquet")
+    called = joint_calling.joint_genotype(spark, sf001).where("length(ref) = 1 and forall(alts, a -> length(a) = 1)")
+    known = called.orderBy(F.desc("qual")).limit(120).select(
+        F.lit("hapmap").alias("name"), F.lit("SNP").alias("mode"), "chr", "pos", "ref", F.get("alts", 0).alias("alt"), F.lit("rs1").alias("id"),
+        F.lit(True).alias("known"), F.lit(True).alias("training"), F.lit(True).alias("truth"), F.lit(15.0).alias("prior"),
+    )
+    known.write.parquet(str(folder / "resources.parquet"))
+    out = joint_calling.joint_calling_job(spark, str(folder), out_dir=str(tmp_path / "out"), use_vqsr=True)
+    snp = F.forall("alts", lambda a: F.length(a) == 1) & (F.length("ref") == 1)
+    assert {r.filter for r in out.where(snp).select("filter").distinct().collect()} == {"PASS", "VQSRTrancheSNP99.00to100.00"}
+    assert {r.filter for r in out.where(~snp).select("filter").distinct().collect()} <= {"PASS", "HARD_FILTER"}
+    reasons = {r.mode: r.reason for r in spark.read.parquet(str(tmp_path / "out" / "recalibration")).collect()}
+    assert reasons["SNP"] is None and "training sites" in reasons["INDEL"]

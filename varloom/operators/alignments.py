@@ -153,3 +153,76 @@ def mean_coverage(reads: DataFrame, bin_size: int = DEPTH_BIN) -> DataFrame:
         F.sum(length).alias("covered_bases"),
         F.try_divide(F.sum(length * F.col("depth")), F.sum(length)).alias("mean_coverage"),
     )
+
+
+def merged_territory(regions: DataFrame) -> DataFrame:
+    """Regions (chr, start, end) that may overlap, adjoin or repeat, as the longest runs of positions they hold together."""
+    in_order = Window.partitionBy("chr").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = regions.where(F.col("end") >= F.col("start")).select("chr", "start", "end").distinct().withColumn("_reach", reach)
+    runs = runs.withColumn("_new", F.when(F.col("start") <= F.col("_reach") + 1, 0).otherwise(1))
+    runs = runs.withColumn("_run", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return runs.groupBy("chr", "_run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("_run")
+
+
+def depth_in_territory(reads: DataFrame, territory: DataFrame, bin_size: int = DEPTH_BIN) -> DataFrame:
+    """What reads cover of each territory run, per sample and bin: the one pass over the reads that coverage reports need.
+
+    ``territory`` comes from :func:`merged_territory`. Columns: sample_id,
+    chr, run_start, run_end, bin, first and last covered position, covered
+    (positions), depth (summed over them) and gaps between covered positions.
+    """
+    bins = F.explode(F.sequence(F.floor((F.col("start") - 1) / bin_size), F.floor((F.col("end") - 1) / bin_size)))
+    places = territory.select("chr", F.col("start").alias("run_start"), F.col("end").alias("run_end"), bins.alias("bin"))
+    met = depth_segments(reads, bin_size).join(places, ["chr", "bin"]).where((F.col("start") <= F.col("run_end")) & (F.col("end") >= F.col("run_start")))
+    cut = met.select(
+        "sample_id", "chr", "run_start", "run_end", "bin", F.greatest("start", "run_start").alias("s"), F.least("end", "run_end").alias("e"), "depth"
+    )
+    in_order = Window.partitionBy("sample_id", "chr", "bin", "run_start").orderBy("s")
+    gap = F.struct((F.lag("e").over(in_order) + 1).alias("start"), (F.col("s") - 1).alias("end"))
+    length = F.col("e") - F.col("s") + 1
+    return cut.withColumn("gap", gap).groupBy("sample_id", "chr", "run_start", "run_end", "bin").agg(
+        F.min("s").alias("first"), F.max("e").alias("last"), F.sum(length).alias("covered"), F.sum(length * F.col("depth")).alias("depth"),
+        F.collect_list(F.when(F.col("gap.start") <= F.col("gap.end"), F.col("gap"))).alias("gaps"),
+    )
+
+
+def territory_coverage(samples: DataFrame, covered: DataFrame, territory: DataFrame, min_mean: float = 30.0) -> DataFrame:
+    """Per row of ``samples``: how much of the territory is covered, and the mean depth over all of it.
+
+    ``covered`` comes from :func:`depth_in_territory`. Positions without a read
+    count with depth 0; an empty territory has no shares or means.
+    """
+    size = territory.agg(F.coalesce(F.sum(F.col("end") - F.col("start") + 1), F.lit(0).cast("long")).alias("n"))
+    sums = covered.groupBy("sample_id").agg(F.sum("covered").alias("_covered"), F.sum("depth").alias("_depth"))
+    none = F.lit(0).cast("long")
+    counted = samples.join(sums, "sample_id", "left").select(
+        "sample_id", size.scalar().alias("territory_bases"), F.coalesce("_covered", none).alias("covered_bases"), F.coalesce("_depth", none).alias("_depth")
+    )
+    mean = F.try_divide(F.col("_depth"), F.col("territory_bases"))
+    return counted.select(
+        "sample_id", "territory_bases", "covered_bases",
+        F.try_divide(100.0 * F.col("covered_bases"), F.col("territory_bases")).alias("pct_covered"),
+        mean.alias("mean_coverage"), (mean < min_mean).alias("low_coverage"),
+    )
+
+
+def uncovered_runs(samples: DataFrame, covered: DataFrame, territory: DataFrame) -> DataFrame:
+    """The longest runs of territory positions that no read of a sample covers: sample_id, chr, start, end.
+
+    Gaps inside a bin are known from :func:`depth_in_territory`; the rest lies
+    between the outer ends of bins, compared along each territory run.
+    """
+    inner = covered.select("sample_id", "chr", F.inline("gaps"))
+    contigs = territory.agg(F.collect_set("chr").alias("chrs")).scalar()
+    runs = territory.select("chr", F.col("start").alias("run_start"), F.col("end").alias("run_end"))
+    before = F.col("run_start") - 1
+    # Each run starts with an empty entry, so that runs without any read appear too.
+    starts = samples.select("sample_id", F.explode(contigs).alias("chr")).join(runs, "chr").select(
+        "sample_id", "chr", "run_start", "run_end", F.lit(-1).cast("long").alias("bin"), before.alias("first"), before.alias("last")
+    )
+    along = Window.partitionBy("sample_id", "chr", "run_start").orderBy("bin")
+    ends = starts.unionByName(covered.select(starts.columns)).select(
+        "sample_id", "chr", (F.col("last") + 1).alias("start"), F.coalesce(F.lead("first").over(along) - 1, F.col("run_end")).alias("end")
+    )
+    return inner.unionByName(ends.where(F.col("start") <= F.col("end")))

@@ -1,8 +1,8 @@
 """Consequence prediction for variant-transcript pairs.
 
 Positions are mapped through the transcript's exons with array functions
-per pair; the only data movement is one join that fetches the three
-genome bases of each affected codon from the genome tiles.
+per pair; the only data movement is one join with the coding sequences of
+the transcripts, which hold the codons.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varloom.functions.codons import complement, translate
+from varloom.functions.codons import complement, reverse_complement, translate
 from varloom.operators.alleles import common_prefix_length
 from varloom.operators.genome import TILE, tile_of
 
@@ -41,19 +41,27 @@ def coding_segments(exons: Column, cds_start: Column, cds_end: Column) -> Column
     return F.filter(clipped, lambda e: e["start"] <= e["end"])
 
 
-def genome_position(segments: Column, minus: Column, offset: Column) -> Column:
-    """Genome position of a 1-based offset along ``segments`` in transcript direction."""
-    ordered = F.when(minus, F.reverse(segments)).otherwise(segments)
-    init = F.struct(F.lit(0).cast("long").alias("cum"), F.lit(None).cast("long").alias("p"))
+def coding_sequences(transcripts: DataFrame, genome: DataFrame) -> DataFrame:
+    """Spliced coding sequence of every coding transcript (transcript_id, seq), in transcript direction, from genome tiles.
 
-    def step(acc, e):
-        n = _exon_len(e)
-        hit = acc["p"].isNull() & (offset > acc["cum"]) & (offset <= acc["cum"] + n)
-        k = offset - acc["cum"] - 1
-        p = F.when(hit, F.when(minus, e["end"] - k).otherwise(e["start"] + k)).otherwise(acc["p"])
-        return F.struct((acc["cum"] + n).alias("cum"), p.alias("p"))
-
-    return F.aggregate(ordered, init, step)["p"]
+    Bases that no tile holds are '.'. Sequences are built once per transcript,
+    however many variants read them.
+    """
+    coding = transcripts.where(F.col("cds_start").isNotNull()).dropDuplicates(["transcript_id"])
+    parts = coding.select("transcript_id", "chr", "strand", F.inline(coding_segments(F.col("exons"), F.col("cds_start"), F.col("cds_end"))).alias("s", "e"))
+    first, last = tile_of(F.col("s"), TILE), tile_of(F.col("e"), TILE)
+    cut = parts.select("*", F.explode(F.sequence(first, last)).alias("tile")).select(
+        "transcript_id", "chr", "strand", "tile",
+        F.greatest("s", F.col("tile") * TILE + 1).alias("s"), F.least("e", (F.col("tile") + 1) * TILE).alias("e"),
+    )
+    tiles = genome.select("chr", "tile", "start", "seq").dropDuplicates(["chr", "tile"])
+    before = F.greatest(F.col("start") - F.col("s"), F.lit(0)).cast("int")
+    length = (F.col("e") - F.col("s") + 1).cast("int")
+    held = F.substr("seq", F.greatest(F.col("s") - F.col("start") + 1, F.lit(1)).cast("int"), F.greatest(length - before, F.lit(0)))
+    bases = F.rpad(F.concat(F.repeat(F.lit("."), before), F.coalesce(held, F.lit(""))), length, F.lit("."))
+    pieces = cut.join(tiles, ["chr", "tile"], "left").select("transcript_id", "strand", "s", F.coalesce(bases, F.repeat(F.lit("."), length)).alias("b"))
+    whole = pieces.groupBy("transcript_id", "strand").agg(F.array_join(F.array_sort(F.collect_list(F.struct("s", "b")))["b"], "").alias("seq"))
+    return whole.select("transcript_id", F.when(F.col("strand") == "-", reverse_complement(F.col("seq"))).otherwise(F.col("seq")).alias("seq"))
 
 
 def _splice_terms(exons: Column, minus: Column, start: Column, end: Column) -> tuple[Column, Column]:
@@ -96,36 +104,19 @@ def _changed_span(pairs: DataFrame) -> DataFrame:
     return spans.withColumn("_lo", F.when(insertion, F.col("_to")).otherwise(F.col("_from"))).withColumn("_hi", F.col("_to"))
 
 
-def _codons_from_genome(p: DataFrame, codon_pos: Column, minus: Column, genome: DataFrame) -> DataFrame:
-    """Add _codon, the affected codon in transcript direction, from the genome tiles that hold its three bases."""
-    p = p.withColumn("_codon_pos", F.when(F.col("_codon_idx").isNotNull(), codon_pos))
-    tiles = genome.select("chr", "tile", "start", "seq").dropDuplicates(["chr", "tile"])
-    need = p.where(F.col("_codon_pos").isNotNull()).select(*PAIR, F.posexplode("_codon_pos").alias("i", "gp"))
-    bases = (
-        need.withColumn("tile", tile_of(F.col("gp"), TILE))
-        .join(tiles, ["chr", "tile"], "left")
-        .select(*PAIR, "i", F.substring("seq", (F.col("gp") - F.col("start") + 1).cast("int"), 1).alias("b"))
-        .groupBy(*PAIR)
-        .agg(F.array_sort(F.collect_list(F.struct("i", "b"))).alias("_bases"))
-    )
-    codon = F.concat_ws("", F.transform("_bases", lambda x: x["b"]))
-    joined = p.join(bases, PAIR, "left")
-    return joined.withColumn("_codon", F.when(minus, complement(codon)).otherwise(codon)).drop("_codon_pos", "_bases")
-
-
 def _codons_from_cds(p: DataFrame, cds: DataFrame) -> DataFrame:
     """Add _codon from the transcripts' coding sequences, given in transcript direction."""
     sequences = cds.select("transcript_id", F.col("seq").alias("_seq"))
     codon = F.upper(F.substr("_seq", (F.col("_codon_idx") * 3 + 1).cast("int"), F.lit(3)))
-    return p.join(sequences, "transcript_id", "left").withColumn("_codon", codon).drop("_seq")
+    return p.join(sequences, "transcript_id", "left").withColumn("_codon", F.when(~codon.contains("."), codon)).drop("_seq")
 
 
-def predict(pairs: DataFrame, genome: DataFrame | None = None, cds: DataFrame | None = None) -> DataFrame:
+def predict(pairs: DataFrame, cds: DataFrame) -> DataFrame:
     """Consequence, cDNA/CDS/protein positions, codons, amino acids and basic HGVS per pair.
 
     ``pairs`` come from the transcript overlap and carry exons, strand,
     cds_start, cds_end and the variant span. Codons come from ``cds``
-    (transcript_id, seq) when given, else from the genome tiles. Bases that
+    (transcript_id, seq), see :func:`coding_sequences`. Bases that
     REF and ALT share at their start count as unchanged, so a deletion
     anchored in an exon can still be a pure splice-site change.
     """
@@ -146,11 +137,7 @@ def predict(pairs: DataFrame, genome: DataFrame | None = None, cds: DataFrame |
     )
     codon_idx = F.floor((F.col("_cds") - 1) / 3)
     p = p.withColumn("_codon_idx", F.when(snp & F.col("_cds").isNotNull(), codon_idx))
-    if cds is not None:
-        p = _codons_from_cds(p, cds)
-    else:
-        codon_pos = F.transform(F.sequence(F.lit(1), F.lit(3)), lambda i: genome_position(segs, minus, F.col("_codon_idx") * 3 + i))
-        p = _codons_from_genome(p, codon_pos, minus, genome)
+    p = _codons_from_cds(p, cds)
     ref_codon = F.col("_codon")
     within = (F.col("_cds") - 1) % 3
     alt_base = F.when(minus, complement(F.col("_a"))).otherwise(F.col("_a"))

@@ -255,19 +255,23 @@ def joint_genotype(combined: DataFrame, min_qual: float = 30.0) -> tuple[DataFra
     Returns (sites, calls). Sites: chr, pos, ref, alts, qual, ac (per ALT),
     an, af (per ALT), dp. Calls: the site key, sample_id, gt, gq, dp, ad, pl.
     """
-    calls = genotype_calls(combined).withColumn("_al", _alleles(F.col("gt")))
-    per_allele = calls.select(*SITE, F.explode("_al").alias("allele")).where(F.col("allele") > 0).groupBy(*SITE, "allele").agg(
-        F.count(F.lit(1)).alias("n")
+    calls = genotype_calls(combined)
+    # A site has few different genotypes, however many samples: they are counted first, then folded into allele counts.
+    per_genotype = calls.groupBy(*SITE, "gt").agg(F.count(F.lit(1)).alias("n"), F.sum("_log_p_ref").alias("log_p_ref"), F.sum("dp").alias("dp"))
+    summary = per_genotype.withColumn("_al", _alleles(F.col("gt"))).groupBy(*SITE).agg(
+        (F.lit(-10.0) * F.sum("log_p_ref")).alias("qual"),
+        F.sum(F.size("_al") * F.col("n")).alias("an"),
+        F.sum("dp").alias("dp"),
+        F.collect_list(F.struct("_al", "n")).alias("_genotypes"),
     )
-    ac = per_allele.groupBy(*SITE).agg(F.map_from_entries(F.collect_list(F.struct("allele", "n"))).alias("_acmap"))
-    summary = calls.groupBy(*SITE).agg(
-        (F.lit(-10.0) * F.sum("_log_p_ref")).alias("qual"),
-        F.sum(F.size("_al")).cast("long").alias("an"),
-        F.sum("dp").cast("long").alias("dp"),
-    )
-    sites = summary.join(ac, SITE, "left").withColumn(
-        "ac", F.transform(F.sequence(F.lit(1), F.size("alts")), lambda k: F.coalesce(F.element_at("_acmap", k), F.lit(0)).cast("long"))
-    ).withColumn("af", F.transform("ac", lambda x: F.try_divide(x, F.col("an")))).drop("_acmap")
+
+    def copies(allele: Column) -> Column:
+        return F.aggregate(
+            "_genotypes", F.lit(0).cast("long"), lambda total, g: total + F.size(F.filter(g["_al"], lambda a: a == allele)) * g["n"]
+        )
+
+    sites = summary.withColumn("ac", F.transform(F.sequence(F.lit(1), F.size("alts")), copies)).drop("_genotypes")
+    sites = sites.withColumn("af", F.transform("ac", lambda x: F.try_divide(x, F.col("an"))))
     sites = sites.withColumn("qual", F.when(F.col("qual") == 0, F.lit(0.0)).otherwise(F.col("qual")))
     kept = sites.where((F.col("qual") >= min_qual) & F.exists("ac", lambda x: x > 0))
     out_calls = calls.join(kept.select(*SITE), SITE, "left_semi").select(*SITE, "sample_id", "gt", "gq", "dp", "ad", "pl", "sb", "info", "kind")

@@ -30,7 +30,7 @@ SITE_ANNOTATION_COLUMNS = [
 def predict_consequences(spark: SparkSession, sites: DataFrame, transcripts: DataFrame, genome: DataFrame, flank: int = 5000) -> DataFrame:
     """Variant-transcript pairs with consequence terms, positions, codons, amino acids and HGVS."""
     pairs = intervals.overlap_transcripts(sites, transcripts, flank)
-    return consequence.predict(pairs, genome).select(*PAIR_COLUMNS)
+    return consequence.predict(pairs, consequence.coding_sequences(transcripts, genome)).select(*PAIR_COLUMNS)
 
 
 def consequence_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

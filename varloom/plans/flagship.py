@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.operators import cohort
-from varloom.plans.common import checkpointed, materialize, require_min_rows
+from varloom.plans.common import materialize, require_min_rows
 from varloom.sources.tables import load
 
 
@@ -113,24 +113,10 @@ def rare_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gather_contig_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-contig summary shards concatenated back into one table, keeping every row.
+def gather_contig_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The variant summary kept as one shard per contig and read back as one table, every row kept.
 
-    Spark's shuffle on the variant key already scatters the work across
-    tasks, so the summary is aggregated once and checkpointed; each contig's
-    shard is cut from it and the shards are gathered by a union, the same
-    shape a per-contig workflow produces. Only the contig names reach the
-    driver.
+    The shards are the folders of a table partitioned by chr, written in one
+    pass over the calls; gathering them is one read, however many contigs there are.
     """
-    summary = checkpointed(spark, cohort.variant_summary(load(spark, data_dir, "calls")))
-    contigs = sorted(r[0] for r in summary.select("chr").distinct().collect())
-    shards = [summary.where(F.col("chr") == c) for c in contigs]
-    return gather(*shards) if shards else summary
-
-
-def gather(*shards: DataFrame) -> DataFrame:
-    """Concatenate shards by column name, keeping duplicates."""
-    out = shards[0]
-    for s in shards[1:]:
-        out = out.unionByName(s)
-    return out
+    return materialize(spark, _summary(spark, data_dir), "gather_contig_shards", "shards", out_dir)

@@ -30,23 +30,29 @@ def _checked_gvcf(gvcf: DataFrame, tiles: DataFrame) -> tuple[DataFrame, DataFra
     return gvcf.where(~is_variant).unionByName(agreeing), left_out
 
 
-def _usable_gvcf(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _checked_gvcf(load(spark, data_dir, "gvcf"), load(spark, data_dir, "genome"))[0]
+def _usable_gvcf(spark: SparkSession, data_dir: str, job: str, out_dir: str | None = None) -> DataFrame:
+    """gVCF rows fit for joint calling; the records left out are written with the reason."""
+    usable, left_out = _checked_gvcf(load(spark, data_dir, "gvcf"), load(spark, data_dir, "genome"))
+    materialize(spark, left_out, job, "left_out", out_dir)
+    return usable
+
 
+def combine_gvcfs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each sample's covering record or block at every variant site, re-indexed to the site's alleles.
 
-def combine_gvcfs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sample's covering record or block at every variant site, re-indexed to the site's alleles."""
-    return genotyping.combine_gvcfs(_usable_gvcf(spark, data_dir))
+    Writes the variant records that can't take part.
+    """
+    return genotyping.combine_gvcfs(_usable_gvcf(spark, data_dir, "combine_gvcfs", out_dir))
 
 
-def _joint(spark: SparkSession, data_dir: str, min_qual: float = 30.0):
-    combined = checkpointed(spark, genotyping.combine_gvcfs(_usable_gvcf(spark, data_dir)))
+def _joint(spark: SparkSession, data_dir: str, job: str, min_qual: float = 30.0, out_dir: str | None = None):
+    combined = checkpointed(spark, genotyping.combine_gvcfs(_usable_gvcf(spark, data_dir, job, out_dir)))
     return genotyping.joint_genotype(combined, min_qual)
 
 
 def joint_genotype(spark: SparkSession, data_dir: str, min_qual: float = 30.0) -> DataFrame:
     """Jointly called sites with AC, AN, AF, DP and QUAL, keeping QUAL >= ``min_qual`` sites with a carrier."""
-    called_sites, _ = _joint(spark, data_dir, min_qual)
+    called_sites, _ = _joint(spark, data_dir, "joint_genotype", min_qual)
     return called_sites
 
 
@@ -60,18 +66,32 @@ def joint_allele_counts(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def site_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jointly called sites with the features the filters read."""
-    called_sites, calls = _joint(spark, data_dir)
+    called_sites, calls = _joint(spark, data_dir, "site_annotations")
     return genotyping.site_features(called_sites, calls)
 
 
+def _recalibrated_modes(spark: SparkSession, labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sites with a score where their mode could be fitted, and per mode why it couldn't (NULL if it could)."""
+    scored, reasons = [], []
+    for mode in recalibration.FEATURES:
+        try:
+            rows, _ = recalibration.fit_and_score(labelled, mode)
+            reason = None
+        except recalibration.RecalibrationError as e:
+            rows, reason = labelled.where(F.col("mode") == mode).withColumn("score", F.lit(None).cast("double")), str(e)
+        scored.append(rows)
+        reasons.append((mode, reason))
+    return checkpointed(spark, scored[0].unionByName(scored[1])), spark.createDataFrame(reasons, "mode string, reason string")
+
+
 def joint_calling_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, use_vqsr: bool = False) -> DataFrame:
     """Combine, genotype, annotate and filter; write sites, calls and the multi-sample VCF.
 
     Sites are hard-filtered by default. With ``use_vqsr`` (for cohorts large
     enough to train on), they are instead recalibrated against the
     ``resources`` table: mixture-model scores per mode and the 99.0%
-    truth-sensitivity cut-off; a mode without truth sites falls back to the
-    hard filter. IDs come from ``resources`` when the data folder has it.
+    truth-sensitivity cut-off. A mode that can't be recalibrated keeps the
+    hard filter, and the table ``recalibration`` says why. IDs come from ``resources`` when the data folder has it.
     Variant records left out are written with the reason. Returns the
     filtered sites.
     """
@@ -95,11 +115,11 @@ def joint_calling_job(spark: SparkSession, data_dir: str, out_dir: str | None =
         base_sites = sites.known_ids(base_sites, load(spark, data_dir, "resources"))
     if use_vqsr:
         labelled = checkpointed(spark, sites.training_labels(base_sites.withColumn("filter", F.lit(".")), load(spark, data_dir, "resources")))
-        parts = [recalibration.fit_and_score(labelled, mode) for mode in ("SNP", "INDEL")]
-        scored = checkpointed(spark, parts[0].unionByName(parts[1]))
+        scored, report = _recalibrated_modes(spark, labelled)
+        materialize(spark, report, job, "recalibration", out_dir, partition_by=None, cluster_by=("mode",))
         tranches = recalibration.sensitivity_tranches(scored)
         recalibrated = recalibration.apply_recalibration(scored, tranches).select(*base_sites.columns, "filter")
-        # A mode without truth sites gets no cut-off; its sites fall back to the hard filter.
+        # A mode without scores gets no cut-off; its sites keep the hard filter.
         hard = sites.hard_filter(recalibrated.withColumnRenamed("filter", "_vqsr")).withColumnRenamed("filter", "_hard")
         filtered = hard.withColumn("filter", F.when(F.col("_vqsr") == ".", F.col("_hard")).otherwise(F.col("_vqsr"))).select(*base_sites.columns, "filter")
     else:
@@ -120,7 +140,7 @@ def vcf_to_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     genotypes, before site filtering); it is read back and flattened.
     """
     base = out_dir.rstrip("/") if out_dir else stage_path(spark, "vcf_to_calls", "")
-    called_sites, calls = _joint(spark, data_dir)
+    called_sites, calls = _joint(spark, data_dir, "vcf_to_calls", out_dir=out_dir)
     calls = checkpointed(spark, calls)
     samples = sorted(r[0] for r in calls.select("sample_id").distinct().collect())
     lines = checkpointed(spark, vcf.vcf_lines(called_sites.withColumn("filter", F.lit(".")), calls, samples))

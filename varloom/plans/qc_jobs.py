@@ -113,6 +113,21 @@ def mean_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignments.mean_coverage(load(spark, data_dir, "reads"))
 
 
+def territory_coverage(spark: SparkSession, reads: DataFrame, regions: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Per sample, depth over the whole territory that ``regions`` (chr, start, end) make up; writes the uncovered runs."""
+    territory = checkpointed(spark, alignments.merged_territory(regions))
+    covered = checkpointed(spark, alignments.depth_in_territory(reads, territory))
+    samples = reads.select("sample_id").distinct()
+    materialize(spark, alignments.uncovered_runs(samples, covered, territory), "territory_coverage_job", "uncovered", out_dir, cluster_by=("sample_id", "start"))
+    return alignments.territory_coverage(samples, covered, territory)
+
+
+def territory_coverage_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Coverage of the genome slice that the data folder holds, positions without reads included."""
+    regions = load(spark, data_dir, "genome").select("chr", "start", (F.col("start") + F.length("seq") - 1).alias("end"))
+    return territory_coverage(spark, load(spark, data_dir, "reads"), regions, out_dir)
+
+
 def variant_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sample allele counts by class and Ts/Tv from gVCF records."""
     return records.variant_stats(load(spark, data_dir, "gvcf"))
