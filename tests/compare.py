@@ -12,7 +12,7 @@ import varloom.plans as plans_pkg
 
 TABLE_NAMES = [
     "calls", "population", "annotations", "samples", "qc_metrics", "gvcf", "genome", "reads",
-    "transcripts", "sites", "resources", "curated_calls", "clinical_genes",
+    "transcripts", "sites", "resources", "curated_calls", "clinical_genes", "scores",
 ]
 
 

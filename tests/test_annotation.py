@@ -1,4 +1,6 @@
+import os
 
+import pytest
 
 from tests.compare import assert_same, sql_file
 from varloom.operators import consequence, intervals
@@ -95,3 +97,9 @@ def test_site_annotation_covers_every_site(spark, sf001, tmp_path):
     coding = [r for r in rows if r.cds_position and len(r.ref) == 1 and len(r.alt) == 1]
     missing = [r for r in coding if r.codons is None]
     assert not missing
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_changed_significance_matches_sql(spark, data_root, tmp_path, folder):
+    data_dir = os.path.join(data_root, folder)
+    assert_same(annotation_jobs.clinical_reanalysis_job(spark, data_dir, out_dir=str(tmp_path)), data_dir, sql_file("clinical_reanalysis"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varloom.functions.variants import has_real_alt, is_real_alt, is_transition, variant_class
@@ -52,6 +52,11 @@ def variant_stats(records: DataFrame) -> DataFrame:
     ).withColumn("tstv", F.try_divide(F.col("n_transitions"), F.col("n_transversions")))
 
 
+def implausible_tstv(ratio: Column) -> Column:
+    """Whether a Ts/Tv ratio is below 1 or at least 6; NULL without a ratio."""
+    return F.when(ratio.isNotNull(), (ratio < 1) | (ratio >= 6))
+
+
 def tstv_warning(records: DataFrame) -> DataFrame:
     """Per sample Ts/Tv with a warning when the ratio is below 1 or at least 6; never fails."""
     s = variant_stats(records)
@@ -61,7 +66,7 @@ def tstv_warning(records: DataFrame) -> DataFrame:
         F.col("n_transitions").alias("ts"),
         F.col("n_transversions").alias("tv"),
         F.col("tstv").alias("ratio"),
-    ).withColumn("warning", F.when(ratio.isNotNull(), (ratio < 1) | (ratio >= 6)))
+    ).withColumn("warning", implausible_tstv(ratio))
 
 
 def transform_counts(records: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.functions.variants import is_carrier
 from varloom.operators import calls, consequence, intervals
-from varloom.operators.cohort import KEY
+from varloom.operators.cohort import KEY, filter_calls
 from varloom.plans.common import checkpointed, materialize
 from varloom.plans.flagship import annotated_rare_variants
 from varloom.schemas import ANNOTATED_VARIANT_COLUMNS
@@ -91,3 +91,36 @@ def clinical_export_job(spark: SparkSession, data_dir: str, out_dir: str | None
         .write.mode("overwrite").partitionBy("call_date").parquet(path)
     )
     return spark.read.schema(export.schema).parquet(path).select(*export.columns)
+
+
+def is_pathogenic(significance: Column) -> Column:
+    """Whether one of the '&'-joined terms is pathogenic or likely pathogenic, in any case; NULL isn't."""
+    terms = F.split(F.lower(significance), "&")
+    return F.coalesce(F.exists(terms, lambda t: t.isin("pathogenic", "likely_pathogenic")), F.lit(False))
+
+
+def changed_significance(annotated: DataFrame, current: DataFrame) -> DataFrame:
+    """Variants that have become pathogenic ('up') or stopped being so ('down') since they were annotated.
+
+    ``current`` has the key and ``clin_sig``, now valid. Output: the key,
+    variant_id, gene_symbols and earlier (distinct values in text order), clin_sig, change.
+    """
+    before = annotated.groupBy(*KEY, "variant_id").agg(
+        F.array_sort(F.collect_set("gene_symbol")).alias("gene_symbols"),
+        F.array_sort(F.collect_set("clinvar_significance")).alias("earlier"),
+    )
+    was, now = F.exists("earlier", is_pathogenic), is_pathogenic(F.col("clin_sig"))
+    known = current.where(F.col("clin_sig").isNotNull()).select(*KEY, "clin_sig").distinct()
+    return before.join(known, KEY).withColumn("change", F.when(now & ~was, "up").when(was & ~now, "down")).where(F.col("change").isNotNull())
+
+
+def clinical_reanalysis_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Samples that carry a rare variant whose clinical significance has changed; replaces the table of an earlier run."""
+    changed = changed_significance(annotated_rare_variants(spark, data_dir), load(spark, data_dir, "scores"))
+    carriers = filter_calls(load(spark, data_dir, "calls")).where(is_carrier("gt")).select(*KEY, "sample_id")
+    registry = load(spark, data_dir, "samples").select("sample_id", "patient_id")
+    found = carriers.join(changed, KEY, "inner").dropDuplicates([*KEY, "sample_id"]).join(registry, "sample_id", "left")
+    columns = ["sample_id", "patient_id", "variant_id", "gene_symbols", "earlier", "clin_sig", "change"]
+    return materialize(
+        spark, found.select(*columns), "clinical_reanalysis_job", "changes", out_dir, partition_by=None, cluster_by=("sample_id", "variant_id")
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from varloom.operators import cohort
 from varloom.plans.common import materialize, require_min_rows
+from varloom.sources import vcf
 from varloom.sources.tables import load
 
 
@@ -33,6 +34,15 @@ def variant_summary_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return materialize(spark, _summary(spark, data_dir), "variant_summary_job", "variant_summary", out_dir)
 
 
+def summarise_vcf(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Summarise the multi-sample VCF text under ``path`` per variant; the imported calls are written as a table.
+
+    The '#CHROM' line, in any file there, names the samples of all files.
+    """
+    imported = vcf.vcf_to_calls(vcf.read_vcf(spark, path, header=path))
+    return cohort.variant_summary(materialize(spark, imported, "summarise_vcf", "calls", out_dir))
+
+
 def variant_summary_partial_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variant summary counting '1/.'-style partial genotypes as heterozygous carriers."""
     return _summary(spark, data_dir, count_partial=True)

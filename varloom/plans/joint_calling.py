@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.functions.variants import DEFAULT_CONTIGS, has_real_alt
-from varloom.operators import cohort, genome, genotyping, recalibration, sites
+from varloom.functions.variants import DEFAULT_CONTIGS, has_real_alt, substitution
+from varloom.operators import alleles, cohort, genome, genotyping, recalibration, sites
+from varloom.operators.records import implausible_tstv
 from varloom.plans.common import checkpointed, materialize, require_min_rows
 from varloom.session import stage_path
 from varloom.sources import vcf
@@ -45,14 +46,14 @@ def combine_gvcfs(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return genotyping.combine_gvcfs(_usable_gvcf(spark, data_dir, "combine_gvcfs", out_dir))
 
 
-def _joint(spark: SparkSession, data_dir: str, job: str, min_qual: float = 30.0, out_dir: str | None = None):
+def _joint(spark: SparkSession, data_dir: str, job: str = "joint_genotype", min_qual: float = 30.0, out_dir: str | None = None):
     combined = checkpointed(spark, genotyping.combine_gvcfs(_usable_gvcf(spark, data_dir, job, out_dir)))
     return genotyping.joint_genotype(combined, min_qual)
 
 
 def joint_genotype(spark: SparkSession, data_dir: str, min_qual: float = 30.0) -> DataFrame:
     """Jointly called sites with AC, AN, AF, DP and QUAL, keeping QUAL >= ``min_qual`` sites with a carrier."""
-    called_sites, _ = _joint(spark, data_dir, "joint_genotype", min_qual)
+    called_sites, _ = _joint(spark, data_dir, min_qual=min_qual)
     return called_sites
 
 
@@ -64,6 +65,36 @@ def joint_allele_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     return genotyping.allele_counts_from_calls(gvcf)
 
 
+def joint_callset_normalize_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Genotype the cohort jointly, then split and left-align its sites into one canonical row per allele.
+
+    Each row keeps its site's own spelling. Writes the rows as a sites-only
+    VCF in genome order, the record counts of each step, and the cohort's
+    Ts/Tv ratio with a warning when it is implausible.
+    """
+    job = "joint_callset_normalize_job"
+    joint = checkpointed(spark, joint_allele_counts(spark, data_dir, out_dir))
+    split = joint.select("chr", "pos", "ref", "an", "qual", F.inline(F.arrays_zip(F.col("alts").alias("alt"), "ac", "af")))
+    aligned = alleles.left_align(spark, split, load(spark, data_dir, "genome"))
+    rows = materialize(spark, aligned.select(
+        "chr", F.col("norm_pos").alias("pos"), F.col("norm_ref").alias("ref"), F.col("norm_alt").alias("alt"),
+        F.col("pos").alias("joint_pos"), F.col("ref").alias("joint_ref"), F.col("alt").alias("joint_alt"), "ac", "an", "af", "qual", "ref_mismatch",
+    ), job, "alleles", out_dir)
+    steps = [("joint_sites", joint), ("after_split", split), ("after_normalize", rows)]
+    counts = spark.createDataFrame([(name, df.count()) for name, df in steps], "step string, n_records long")
+    materialize(spark, counts, job, "record_counts", out_dir, partition_by=None, cluster_by=("step",))
+    kind = substitution()
+    ratio = F.try_divide(F.col("ts"), F.col("tv"))
+    changes = rows.agg(F.count_if(kind == "transition").alias("ts"), F.count_if(kind == "transversion").alias("tv"))
+    warning = changes.select("ts", "tv", ratio.alias("ratio"), implausible_tstv(ratio).alias("warning"))
+    materialize(spark, warning, job, "tstv_warning", out_dir, partition_by=None, cluster_by=("ts",))
+    info = F.create_map(*[x for name in ("AC", "AN", "AF") for x in (F.lit(name), F.col(name.lower()).cast("string"))])
+    lines = vcf.vcf_lines(rows.select("chr", "pos", "ref", F.array("alt").alias("alts"), "qual", info.alias("info")))
+    path = f"{out_dir.rstrip('/')}/alleles.vcf" if out_dir else stage_path(spark, job, "alleles.vcf")
+    vcf.write_vcf(spark, lines, path, info=["AC", "AN", "AF"])
+    return rows
+
+
 def site_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jointly called sites with the features the filters read."""
     called_sites, calls = _joint(spark, data_dir, "site_annotations")
