@@ -103,3 +103,16 @@ def test_site_annotation_covers_every_site(spark, sf001, tmp_path):
 def test_changed_significance_matches_sql(spark, data_root, tmp_path, folder):
     data_dir = os.path.join(data_root, folder)
     assert_same(annotation_jobs.clinical_reanalysis_job(spark, data_dir, out_dir=str(tmp_path)), data_dir, sql_file("clinical_reanalysis"))
+
+
+def test_annotated_vcf_names_its_field_order(spark, tmp_path):
+    # Made-up annotated VCF text with encoded separators and a '+' that stays.
+    lines = [
+        "##fileformat=VCFv4.2", '##INFO=<ID=CSQ,Number=.,Type=String,Description="Consequences. Format: HGVSc|SYMBOL|Consequence|REVEL">',
+        "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO", "chr1\t5\trs1\tA\tC\t.\t.\tDP=3;CSQ=T1:c.5+1A>C|G%2C1|intron_variant&x|0.5,|G2||.", "chr1\t6\t.\tA\tC\t.\t.\tDP=3",
+    ]
+    (tmp_path / "a.vcf").write_text("\n".join(lines) + "\n")
+    found, entries = annotation_jobs.read_annotated_vcf(spark, str(tmp_path))
+    assert found.count() == 2
+    got = [(r.id, r.hgvsc, r.symbol, r.consequence, r.revel) for r in entries.orderBy("symbol").collect()]
+    assert got == [("rs1", "T1:c.5+1A>C", "G,1", "intron_variant&x", 0.5), ("rs1", None, "G2", None, None)]

@@ -77,12 +77,18 @@ def _missing(c: Column) -> Column:
     return F.nullif(F.nullif(c, F.lit("")), F.lit("."))
 
 
-def split_csq(records: DataFrame, csq_col: str = "csq", fields: list[str] | None = None) -> DataFrame:
+def _percent_decoded(text: Column) -> Column:
+    """Text with '%XX' decoded; '+' is an ordinary character, and text that isn't validly encoded stays."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def split_csq(records: DataFrame, csq_col: str = "csq", fields: list[str] | None = None, encoded: bool = False) -> DataFrame:
     """Unpack a packed consequence column into one typed row per transcript entry.
 
     Entries are separated by ',' and fields by '|', in ``fields`` order
     (the 26 annotation fields by default); empty text and '.' are NULL and
-    numeric fields are parsed.
+    numeric fields are parsed. With ``encoded``, as in VCF text, '%2C' and the
+    like stand for characters that separate something there.
     """
     names = fields or CSQ_FIELDS
     types = {f.name: f.dataType for f in ANNOTATIONS.fields}
@@ -90,7 +96,8 @@ def split_csq(records: DataFrame, csq_col: str = "csq", fields: list[str] | None
     parts = entries.select(*SITE_FIELDS, F.split("_e", "[|]", -1).alias("_f"))
     out = []
     for i, name in enumerate(names):
-        raw = _missing(F.get(F.col("_f"), i))
+        text = F.get(F.col("_f"), i)
+        raw = _missing(_percent_decoded(text) if encoded else text)
         t = types.get(name)
         out.append((raw.try_cast(t) if t is not None and t.typeName() != "string" else raw).alias(name))
     return parts.select(*SITE_FIELDS, *out)

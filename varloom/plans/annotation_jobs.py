@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from varloom.functions.variants import is_carrier
 from varloom.operators import calls, consequence, intervals
+from varloom.operators.annotation import split_csq
 from varloom.operators.cohort import KEY, filter_calls
 from varloom.plans.common import checkpointed, materialize
 from varloom.plans.flagship import annotated_rare_variants
 from varloom.schemas import ANNOTATED_VARIANT_COLUMNS
 from varloom.session import stage_path
+from varloom.sources import vcf
 from varloom.sources.tables import load
+from varloom.sources.text_tables import write_annotation_table
 
 PAIR_COLUMNS = [
     "chr", "pos", "ref", "alt", "transcript_id", "gene_id", "symbol", "biotype", "location", "exon", "intron",
@@ -61,6 +64,41 @@ def site_annotation_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return materialize(spark, annotate_sites(sites, *tables), "site_annotation_job", "annotations", out_dir)
 
 
+def read_annotated_vcf(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The lines (chrom, pos, id, ref, alt) of annotated VCF text under ``path``, and one typed row per CSQ entry.
+
+    The header's CSQ declaration names the order of the fields. Records have one ALT each.
+    """
+    declared = vcf.read_vcf_header(spark, path).where(F.col("csq_fields").isNotNull()).select("csq_fields").first()
+    if declared is None:
+        raise ValueError(f"no CSQ declaration in the VCF header under {path}")
+    fields = [name.strip().lower() for name in declared[0]]
+    lines = vcf.read_vcf(spark, path, header=path).select(
+        F.col("chr").alias("chrom"), "pos", F.nullif("id", F.lit(".")).alias("id"), "ref", F.array_join("alts", ",").alias("alt"),
+        F.element_at("info", F.lit("CSQ")).alias("csq"),
+    )
+    return lines.drop("csq"), split_csq(lines, fields=fields, encoded=True)
+
+
+def update_annotations(spark: SparkSession, data_dir: str, vcf_path: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the annotations of an annotated VCF and annotate only the called variants that it lacks.
+
+    ``source`` tells 'vcf' rows from 'new' ones; no variant has both. The whole
+    result is also written as the 31-column annotation table.
+    """
+    job = "update_annotations"
+    lines, entries = read_annotated_vcf(spark, vcf_path)
+    known = lines.select(F.col("chrom").alias("chr"), "pos", "ref", "alt")
+    missing = checkpointed(spark, calls.distinct_sites(load(spark, data_dir, "calls")).join(known, KEY, "left_anti"))
+    tables = [load(spark, data_dir, name) for name in ("transcripts", "cds", "scores", "population")]
+    names = {"chr": "chrom", "gene_id": "gene", "transcript_id": "feature"}
+    new = annotate_sites(missing, *tables).withColumnsRenamed(names).withColumn("source", F.lit("new"))
+    both = entries.withColumn("source", F.lit("vcf")).unionByName(new, allowMissingColumns=True)
+    stored = materialize(spark, both, job, "annotations", out_dir, partition_by="chrom")
+    write_annotation_table(stored, f"{out_dir.rstrip('/')}/annotation_table" if out_dir else stage_path(spark, job, "annotation_table"))
+    return stored.withColumnsRenamed({v: k for k, v in names.items()}).select(*SITE_ANNOTATION_COLUMNS, "source")
+
+
 def export_clinical(annotated: DataFrame, call_rows: DataFrame, samples: DataFrame, min_lad: int = 20) -> DataFrame:
     """Annotated rows paired with each carrier call of the same variant, plus patient and call date.
 

@@ -52,3 +52,9 @@ def read_alignments(spark: SparkSession, path: str, pattern: str = "*.sam") -> D
         F.get(f, 8).try_cast("int").alias("tlen"),
     )
     return out.withColumn("read_length", read_length_from_cigar(F.col("cigar"))).select(*READS.fieldNames())
+
+
+def write_annotation_table(annotations: DataFrame, path: str) -> None:
+    """Write consequence rows as the headerless 31-column tab-separated table, '.' for missing values."""
+    fields = [F.coalesce(F.col(f.name).cast("string"), F.lit(".")) for f in ANNOTATIONS.fields]
+    annotations.select(F.concat_ws("\t", *fields).alias("value")).write.mode("overwrite").text(path)
