@@ -86,8 +86,8 @@ def _kept(rows: list[tuple[int, str | None]], size: int) -> dict[int, tuple[int,
 def test_repeats_are_cut_where_an_earlier_document_has_them(spark, monkeypatch):
     rows = _texts(3)
     table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("digest", F.lit("clash")).withColumn("id", F.lit(1))
-    for share in (substring_dedup.NODE_SHARE, 2):
-        monkeypatch.setattr(substring_dedup, "NODE_SHARE", share)
+    for share in (substring_dedup.ANCHOR_SHARE, 2):
+        monkeypatch.setattr(substring_dedup, "ANCHOR_SHARE", share)
         done = substring_dedup.remove_repeats(table)
         assert done.columns == ["doc_id", "text", "digest", "id", "n_words", "n_removed"]
         assert {r.doc_id: (r.n_words, r.n_removed, " ".join(_words(r.text))) for r in done.collect()} == _kept(rows, 50)

@@ -1,16 +1,19 @@
-"""Remove long passages that an earlier document already holds, by a compacted graph of word sequences.
-
-Nodes are the least 12-word sequence of every window (they are few, and equal
-windows share theirs); the windows between two nodes are its edges. Only nodes
-that several documents share can carry a repeated window, so only their edges
-are exchanged: a whole path of windows around one node travels as one row. The
-rows of a node meet in one place, which finds the first document of each
-window; nodes of very many documents are dealt over several places first.
+"""Remove long passages that an earlier document already holds, by a compacted De Bruijn graph of word sequences.
+
+Every window of ``window`` consecutive words is an edge of the graph; two
+windows one word apart meet in a node. Windows are first set apart by their
+least 12-word sequence, which equal windows share, so only edges near sequences
+that several documents hold are exchanged. Runs of edges that all documents
+follow without branching become paths, and joins on the paths' ends compact
+these to maximal ones. A document that holds a part of such a path holds all of
+it, so one span (document, first word, length) stands for each occurrence. The
+words at these coordinates are read again and compared before anything is cut.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +22,11 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from varloom.llm.storage import stored
-from varloom.llm.words import Words, split_words, text_slices, window_starts, windows
+from varloom.llm.words import SPACE_BYTES, Words, split_words, text_slices, window_starts, windows
 
-NODE_WORDS = 12
-#: Documents of one node that go to one place.
-NODE_SHARE = 50_000
+ANCHOR_WORDS = 12
+#: Documents of one anchor that go to one place.
+ANCHOR_SHARE = 50_000
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -35,72 +38,163 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - size)], values[width - size :])
 
 
-def _nodes(found: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, document row and node of every window."""
+def _anchors(found: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, document row and anchor (least short sequence) of every window."""
     start, row = window_starts(found.first, window)
-    size = min(NODE_WORDS, window)
-    node = _sliding_least(windows(found.hashes, size), window - size + 1)[start] if len(start) else np.zeros(0, np.uint64)
-    return start, row, node.view(np.int64)
+    size = min(ANCHOR_WORDS, window)
+    anchor = _sliding_least(windows(found.hashes, size), window - size + 1)[start] if len(start) else np.zeros(0, np.uint64)
+    return start, row, anchor.view(np.int64)
 
 
-def _node_rows(texts: DataFrame, window: int) -> DataFrame:
+def _anchor_rows(texts: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            _, row, node = _nodes(split_words(part["text"]), window)
+            _, row, anchor = _anchors(split_words(part["text"]), window)
             fresh = np.ones(len(row), bool)
-            fresh[1:] = (row[1:] != row[:-1]) | (node[1:] != node[:-1])
-            row, node = row[fresh], node[fresh]
-            yield pa.RecordBatch.from_arrays([part["id"].take(pa.array(row)), part["digest"].take(pa.array(row)), pa.array(node)], ["id", "digest", "node"])
+            fresh[1:] = (row[1:] != row[:-1]) | (anchor[1:] != anchor[:-1])
+            row, anchor = row[fresh], anchor[fresh]
+            yield pa.RecordBatch.from_arrays([part["id"].take(pa.array(row)), part["digest"].take(pa.array(row)), pa.array(anchor)], ["id", "digest", "anchor"])
 
-    return texts.mapInArrow(run, "id bigint, digest bigint, node bigint")
+    return texts.mapInArrow(run, "id bigint, digest bigint, anchor bigint")
 
 
-def _paths(texts: DataFrame, window: int) -> DataFrame:
-    """Runs of windows that share a node of ``nodes``: their first word and all their hashes."""
+def _edge_runs(texts: DataFrame, window: int) -> DataFrame:
+    """Runs of edges that share an anchor of ``anchors``, with the edge before and after each run (0 where the text ends)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             found = split_words(part["text"])
-            start, row, node = _nodes(found, window)
+            start, row, anchor = _anchors(found, window)
+            if not len(start):
+                continue
+            edge = windows(found.hashes, window)[start].view(np.int64)
+            inner = row[1:] == row[:-1]
+            before, after = np.zeros_like(edge), np.zeros_like(edge)
+            before[1:], after[:-1] = np.where(inner, edge[:-1], 0), np.where(inner, edge[1:], 0)
             ends = np.searchsorted(row, np.arange(part.num_rows + 1))
             places = np.full(len(row), -1, np.int32)
-            for i in np.flatnonzero(part["nodes"].is_valid().to_numpy(zero_copy_only=False)):
-                nodes = part["nodes"][i]
-                wanted = np.array([x["node"] for x in nodes.as_py()], np.int64)
+            for i in np.flatnonzero(part["anchors"].is_valid().to_numpy(zero_copy_only=False)):
+                anchors = part["anchors"][i]
+                wanted = np.array([x["anchor"] for x in anchors.as_py()], np.int64)
                 order = np.argsort(wanted)
-                own = node[ends[i] : ends[i + 1]]
+                own = anchor[ends[i] : ends[i + 1]]
                 at = np.minimum(np.searchsorted(wanted[order], own), len(wanted) - 1)
-                place = np.array([x["place"] for x in nodes.as_py()], np.int32)[order]
+                place = np.array([x["place"] for x in anchors.as_py()], np.int32)[order]
                 places[ends[i] : ends[i + 1]] = np.where(wanted[order][at] == own, place[at], -1)
             keep = places >= 0
-            start, row, node, places = start[keep], row[keep], node[keep], places[keep]
+            start, row, anchor, places, edge, before, after = (x[keep] for x in (start, row, anchor, places, edge, before, after))
             if not len(start):
                 continue
-            hashes = windows(found.hashes, window)[start].view(np.int64)
             fresh = np.ones(len(start), bool)
-            fresh[1:] = (start[1:] != start[:-1] + 1) | (node[1:] != node[:-1]) | (row[1:] != row[:-1])
+            fresh[1:] = (start[1:] != start[:-1] + 1) | (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])
+            at = np.flatnonzero(fresh)
+            bounds = np.append(at, len(start))
+            rows = pa.array(row[at])
+            columns = [part["id"].take(rows), part["digest"].take(rows), pa.array(anchor[at]), pa.array(places[at]), pa.array((start - found.first[row])[at], pa.int32())]
+            columns += [pa.array(before[at]), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(edge)), pa.array(after[bounds[1:] - 1])]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "anchor", "place", "start", "before", "edges", "after"])
+
+    return texts.mapInArrow(run, "id bigint, digest bigint, anchor bigint, place int, start int, before bigint, edges array<bigint>, after bigint")
+
+
+def _repeated_edges(runs: DataFrame, split: bool) -> DataFrame:
+    """The edges of each run that several documents hold, with their only neighbours (0 where the graph branches or ends).
+
+    ``split`` says that the runs of an anchor lie in several places.
+    """
+    near = F.arrays_zip("edges", F.concat(F.array("before"), "edges").alias("before"), F.concat(F.slice("edges", 2, F.size("edges")), F.array("after")).alias("after"))
+    rows = runs.select("id", "digest", "anchor", "place", "start", F.posexplode(near).alias("step", "near")).where("near.edges is not null")
+    rows = rows.select("id", "digest", "anchor", "place", "start", "step", F.col("near.edges").alias("edge"), "near.before", "near.after")
+    facts = {"low": F.min("id"), "high": F.max("id"), "b": F.min("before"), "b2": F.max("before"), "a": F.min("after"), "a2": F.max("after")}
+    if split:
+        every = rows.groupBy("anchor", "edge").agg(*[f.alias(name) for name, f in facts.items()])
+        rows = rows.drop("before", "after").join(every.where("low < high"), ["anchor", "edge"])
+    else:
+        same = W.partitionBy("anchor", "place", "edge")
+        rows = rows.select("*", *[f.over(same).alias(name) for name, f in facts.items()]).where("low < high")
+    edge = F.struct("step", "edge", F.expr("if(b = b2, b, 0)").alias("before"), F.expr("if(a = a2, a, 0)").alias("after"))
+    return rows.groupBy("anchor", "place", "id", "digest", "start").agg(F.collect_list(edge).alias("edges")).select("id", "digest", "start", "edges")
+
+
+def _paths(edges: DataFrame) -> DataFrame:
+    """Join neighbouring edges of a run into paths wherever each is the other's only neighbour."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            if not part.num_rows:
+                continue
+            lists = part["edges"]
+            row = np.repeat(np.arange(part.num_rows), lists.value_lengths().to_numpy())
+            step, edge, before, after = (x.to_numpy() for x in lists.flatten().flatten())
+            order = np.lexsort((step, row))
+            row, step, edge, before, after = (x[order] for x in (row, step, edge, before, after))
+            fresh = np.ones(len(row), bool)
+            fresh[1:] = (row[1:] != row[:-1]) | (step[1:] != step[:-1] + 1) | (after[:-1] != edge[1:]) | (before[1:] != edge[:-1])
             at = np.flatnonzero(fresh)
-            edges = pa.ListArray.from_arrays(pa.array(np.append(at, len(start)), pa.int32()), pa.array(hashes))
+            last = np.append(at[1:], len(row)) - 1
             rows = pa.array(row[at])
-            columns = [part["id"].take(rows), part["digest"].take(rows), pa.array(node[at]), pa.array(places[at]), pa.array((start - found.first[row])[at], pa.int32()), edges]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "node", "place", "start", "edges"])
+            start = part["start"].to_numpy()[row[at]] + step[at]
+            columns = [part["id"].take(rows), part["digest"].take(rows), *map(pa.array, (start, edge[at], edge[last], before[at], after[last], (last - at + 1).astype(np.int32)))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "start", "path", "tail", "before", "after", "edges"])
+
+    return edges.mapInArrow(run, "id bigint, digest bigint, start int, path bigint, tail bigint, before bigint, after bigint, edges int")
+
+
+def _compacted(paths: DataFrame) -> DataFrame:
+    """(path, edges) of every maximal nonbranching path: its first part and the number of its edges.
+
+    Each part points to the part before it; every join doubles the distance,
+    so the number of joins grows with the logarithm of the longest path.
+    """
+    parts = stored(paths.groupBy("path").agg(*[F.first(c).alias(c) for c in ("tail", "before", "after", "edges")]))
+    ahead = parts.select(F.col("tail").alias("before"), F.col("after").alias("path"), F.col("path").alias("head"))
+    heads = stored(parts.join(ahead, ["before", "path"], "left").select("path", "edges", F.coalesce("head", "path").alias("head")))
+    while True:
+        further = heads.where("head != path").select(F.col("path").alias("head"), F.col("head").alias("further"))
+        heads = stored(heads.join(further, "head", "left").select("path", "edges", F.coalesce("further", "head").alias("head"), F.col("further").isNotNull().alias("moved")))
+        if not heads.where("moved").head(1):
+            return heads.groupBy(F.col("head").alias("path")).agg(F.sum("edges").cast("int").alias("edges"))
+        heads = heads.drop("moved")
 
-    return texts.mapInArrow(run, "id bigint, digest bigint, node bigint, place int, start int, edges array<bigint>")
 
+def _span_words(texts: DataFrame) -> DataFrame:
+    """A 128-bit digest of the words at each of the texts' ``spans``."""
 
-def _cut(texts: DataFrame, window: int) -> DataFrame:
-    """Cut the words covered by windows at ``starts`` out of each text, with the white space after them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            found = split_words(part["text"])
+            # The words one after another, each with one space behind it.
+            length = found.end - found.start + 1
+            ends = np.cumsum(length)
+            words = np.full(int(length.sum()), 32, np.uint8)
+            inside = np.ones(len(words), bool)
+            inside[ends - 1] = False
+            words[inside] = found.data[~SPACE_BYTES[found.data]]
+            row = np.repeat(np.arange(part.num_rows), part["spans"].value_lengths().to_numpy())
+            path, start, size = (x.to_numpy() for x in part["spans"].flatten().flatten())
+            first = found.first[row] + start
+            a, b = ends[first] - length[first], ends[first + size - 1]
+            digests = [blake2b(words[i:j], digest_size=16).digest() for i, j in zip(a.tolist(), b.tolist(), strict=True)]
+            rows = pa.array(row)
+            columns = [part["id"].take(rows), part["digest"].take(rows), pa.array(path), pa.array(start), pa.array(size), pa.array(digests, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "path", "start", "length", "words"])
+
+    return texts.mapInArrow(run, "id bigint, digest bigint, path bigint, start int, length int, words binary")
+
+
+def _cut(texts: DataFrame) -> DataFrame:
+    """Cut the words of ``spans`` out of each text, with the white space after them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             found = split_words(part["text"])
             total = np.diff(found.first)
             removed, out = np.zeros(part.num_rows, np.int64), part["text"].to_pylist()
-            for i in np.flatnonzero(part["starts"].is_valid().to_numpy(zero_copy_only=False)):
-                starts = part["starts"][i].values.to_numpy()
+            for i in np.flatnonzero(part["spans"].is_valid().to_numpy(zero_copy_only=False)):
+                start, length = (x.to_numpy() for x in part["spans"][i].values.flatten())
                 change = np.zeros(total[i] + 1, np.int64)
-                np.add.at(change, starts, 1)
-                np.add.at(change, starts + window, -1)
+                np.add.at(change, start, 1)
+                np.add.at(change, start + length, -1)
                 gone = np.cumsum(change)[:-1] > 0
                 removed[i] = gone.sum()
                 first, raw = found.start[found.first[i] : found.first[i + 1]], out[i].encode()
@@ -110,11 +204,11 @@ def _cut(texts: DataFrame, window: int) -> DataFrame:
                 mask = np.ones(len(raw), bool)
                 mask[bounds[0] :] = np.repeat(~gone, np.diff(bounds))
                 out[i] = np.frombuffer(raw, np.uint8)[mask].tobytes().decode()
-            columns = [part.column(c) for c in part.schema.names if c not in ("text", "starts")]
-            names = [c for c in part.schema.names if c not in ("text", "starts")]
+            columns = [part.column(c) for c in part.schema.names if c not in ("text", "spans")]
+            names = [c for c in part.schema.names if c not in ("text", "spans")]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(out, pa.string()), pa.array(total), pa.array(removed)], [*names, "text", "n_words", "n_removed"])
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name not in ("text", "starts"))
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name not in ("text", "spans"))
     return texts.mapInArrow(run, f"{kept}, text string, n_words bigint, n_removed bigint")
 
 
@@ -133,25 +227,27 @@ def remove_repeats(documents: DataFrame, window: int = 50, id_column: str = "doc
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text).alias("digest"), text.alias("text"), *carried)
     texts = rows.select("id", "digest", "text")
 
-    nodes = stored(_node_rows(texts.where("id is not null"), window))
-    shared = nodes.groupBy("node").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).where("low < high")
-    shared = stored(shared.select("node", F.ceil(F.col("n") / NODE_SHARE).alias("places")))
-    # Place 0 holds a whole node; the documents of a larger one go to places from 1 on.
+    anchors = stored(_anchor_rows(texts.where("id is not null"), window))
+    shared = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).where("low < high")
+    shared = stored(shared.select("anchor", F.ceil(F.col("n") / ANCHOR_SHARE).alias("places")))
+    # Place 0 holds a whole anchor; the documents of a larger one go to places from 1 on.
     place = F.when(F.col("places") == 1, 0).otherwise(F.pmod(F.xxhash64("id"), "places") + 1).cast("int").alias("place")
-    wanted = nodes.join(shared, "node").groupBy("id", "digest").agg(F.collect_set(F.struct("node", place)).alias("nodes"))
+    wanted = anchors.join(shared, "anchor").groupBy("id", "digest").agg(F.collect_set(F.struct("anchor", place)).alias("anchors"))
 
-    # Both joins leave the texts' side as it is, so Spark exchanges the texts once for the two.
-    paths = _paths(texts.join(wanted, ["id", "digest"], "left"), window).repartition("node", "place")
-    edges = paths.select("id", "digest", "node", "place", "start", F.posexplode("edges").alias("step", "edge"))
-    edges = edges.withColumn("first", F.min("id").over(W.partitionBy("node", "place", "edge")))
-    repeated = edges.where("id > first")
+    # Texts are joined by id and digest each time, so Spark can reuse their exchange within a job.
+    runs = _edge_runs(texts.join(wanted, ["id", "digest"]), window).repartition("anchor", "place")
+    edges = _repeated_edges(runs.where("place = 0"), split=False)
     if shared.where("places > 1").head(1):
-        # Only the first document of each place can still have an earlier one elsewhere.
-        firsts = edges.where("place > 0 and id = first").withColumn("first", F.min("id").over(W.partitionBy("node", "edge")))
-        repeated = repeated.unionByName(firsts.where("id > first"))
-    starts = repeated.groupBy("node", "place", "id", "digest").agg(F.collect_list(F.col("start") + F.col("step")).alias("starts"))
-    starts = starts.groupBy("id", "digest").agg(F.flatten(F.collect_list("starts")).alias("starts"))
-    done = _cut(rows.join(starts, ["id", "digest"], "left"), window)
+        edges = edges.unionByName(_repeated_edges(runs.where("place > 0"), split=True))
+    paths = stored(_paths(edges))
+
+    spans = paths.select("id", "digest", "start", "path").join(_compacted(paths), "path")
+    spans = spans.groupBy("id", "digest").agg(F.collect_list(F.struct("path", "start", (F.col("edges") + window - 1).alias("length"))).alias("spans"))
+    spans = stored(_span_words(texts.join(spans, ["id", "digest"])).distinct())
+    first = spans.groupBy("path", "words").agg(F.min("id").alias("first"))
+    repeated = spans.join(first, ["path", "words"]).where("id > first")
+    repeated = repeated.groupBy("id", "digest").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    done = _cut(rows.join(repeated, ["id", "digest"], "left"))
     restored = {id_column: F.col("id").cast(documents.schema[id_column].dataType), text_column: F.col("text")} | {c: F.col(f"other.`{c}`") for c in other}
     return done.select(*[restored[c].alias(c) for c in documents.columns if c in restored], "n_words", "n_removed")
 
