@@ -11,7 +11,7 @@ def _vectors(spark, n=400):
     made = np.random.default_rng(4).standard_normal((n, 16))
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(made)]
     rows += [(n + i, rows[3][1]) for i in range(40)]
-    odd = [(900, None), (901, [math.nan] * 16), (902, [math.inf] + [0.0] * 15), (903, [None] + [1.0] * 15), (904, []), (None, rows[0][1])]
+    odd = [(9000, None), (9001, [math.nan] * 16), (9002, [math.inf] + [0.0] * 15), (9003, [None] + [1.0] * 15), (9004, []), (None, rows[0][1])]
     return rows, spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<double>").selectExpr("*", "'clash' as side", "2 as id")
 
 
@@ -37,6 +37,22 @@ def test_bit_sliced_search_is_exact(spark):
     assert {(r.query_id, r.rank): (r.vec_id, r.score) for r in found} == wanted
 
 
+def test_several_blocks_and_repeated_rows(spark, monkeypatch):
+    rows, table = _vectors(spark, 1000)
+    monkeypatch.setattr(nearest, "CANDIDATES", 100)
+    monkeypatch.setattr(bitsliced, "ROWS", 100)
+    twice = table.unionByName(table)
+    found = nearest.nearest_neighbours(twice, twice.where("vec_id % 20 = 0"), k=10).collect()
+    got = {(r.query_id, r.vec_id) for r in found}
+    wanted = {(q[0], i) for q in rows if q[0] % 20 == 0 for _, i in _best(rows, q, 10, np.dot)}
+    assert len(found) == len(got) == len(wanted)
+    assert len(got & wanted) >= 0.9 * len(wanted)
+    once, again = (sorted(bitsliced.top_matches(t, t.where("vec_id % 50 = 0")).collect()) for t in (table, twice))
+    assert once == again
+    monkeypatch.undo()
+    assert once == sorted(bitsliced.top_matches(table, table.where("vec_id % 50 = 0")).collect())
+
+
 def test_few_or_no_vectors(spark):
     _, table = _vectors(spark)
     for search in (nearest.nearest_neighbours, bitsliced.top_matches):

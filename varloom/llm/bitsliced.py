@@ -12,12 +12,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from varloom.llm.nearest import usable
+from varloom.llm.nearest import asked_once, best_first, search_blocks, usable
 
 SCALE = 256
 ROWS, QUERIES = 16_384, 128
@@ -63,25 +61,30 @@ def top_rows(total: list[np.ndarray], allowed: np.ndarray, k: int) -> np.ndarray
     return flags[0] | flags[1] & (np.cumsum(flags[1], axis=1) <= left)
 
 
-def search(ids: np.ndarray, values: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query row, id and score of the k best rows of one block for each query; a query is no match of itself."""
-    order = np.argsort(ids, kind="stable")
-    ids, values = ids[order], values[order]
-    words = -(-len(ids) // 64)
-    every = np.uint64(2**64 - 1)
-    total = [np.zeros((len(queries), words), np.uint64)]
-    for j in range(values.shape[1]):
-        # A negative factor takes the complement of the slices, which differs by the same amount for all rows.
-        slices = bitmaps(values[:, j] - values[:, j].min())
-        factor = np.abs(queries[:, j])
-        for negative in (False, True):
-            own = (queries[:, j] < 0) == negative
-            planes = ~slices if negative else slices
-            for shift in range(int(factor[own].max(initial=0)).bit_length()):
-                add(total, planes[:, None, :], shift, np.where(own & ((factor >> shift) & 1 == 1), every, np.uint64(0))[:, None])
-    allowed = np.packbits(np.pad(ids != query_ids[:, None], ((0, 0), (0, words * 64 - len(ids)))), axis=1, bitorder="little").view(np.uint64)
-    row, place = np.nonzero(top_rows(total, allowed, k))
-    return row, ids[place], (queries[row] * values[place]).sum(axis=1)
+class SlicedIndex:
+    """The bit slices of one block of rows, built once for all queries. Rows given twice count once."""
+
+    def __init__(self, ids: np.ndarray, values: np.ndarray, k: int):
+        rows = np.unique(np.column_stack([ids, values]), axis=0)
+        self.ids, self.values, self.k = rows[:, 0], rows[:, 1:], k
+        self.slices = [bitmaps(column - column.min()) for column in self.values.T]
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query row, id and score of the k best rows for each query; a query is no match of itself."""
+        ids, words = self.ids, -(-len(self.ids) // 64)
+        every = np.uint64(2**64 - 1)
+        total = [np.zeros((len(queries), words), np.uint64)]
+        for j, slices in enumerate(self.slices):
+            # A negative factor takes the complement of the slices, which differs by the same amount for all rows.
+            factor = np.abs(queries[:, j])
+            for negative in (False, True):
+                own = (queries[:, j] < 0) == negative
+                planes = ~slices if negative else slices
+                for shift in range(int(factor[own].max(initial=0)).bit_length()):
+                    add(total, planes[:, None, :], shift, np.where(own & ((factor >> shift) & 1 == 1), every, np.uint64(0))[:, None])
+        allowed = np.packbits(np.pad(ids != query_ids[:, None], ((0, 0), (0, words * 64 - len(ids)))), axis=1, bitorder="little").view(np.uint64)
+        row, place = np.nonzero(top_rows(total, allowed, self.k))
+        return row, ids[place], (queries[row] * self.values[place]).sum(axis=1)
 
 
 def top_matches(candidates: DataFrame, queries: DataFrame, k: int = 5, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -89,32 +92,22 @@ def top_matches(candidates: DataFrame, queries: DataFrame, k: int = 5, id_column
 
     Component x counts as floor(256 * x). Null and empty vectors, those with
     null or non-finite components, and rows without an id take no part. Scores
-    are long integers; vectors must have the same length.
+    are long integers; vectors must have the same length. Repeated rows count
+    once; an id with several vectors is a candidate and a query with each.
     """
 
-    def prepared(df: DataFrame, name: str) -> DataFrame:
+    def prepared(df: DataFrame) -> DataFrame:
         whole = F.transform(F.col(vector_column).cast("array<double>"), lambda x: F.floor(x * SCALE))
         rows = df.where(F.col(id_column).isNotNull() & usable(F.col(vector_column)))
-        return rows.select(F.col(id_column).cast("long").alias("id"), whole.alias("vector"), F.lit(name).alias("side"))
-
-    every, asked = prepared(candidates, "candidate"), prepared(queries, "query")
-    blocks, groups = max(1, math.ceil(every.count() / ROWS)), max(1, math.ceil(asked.count() / QUERIES))
-
-    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        own, other = rows[rows["side"] == "candidate"], rows[rows["side"] == "query"]
-        if not len(own) or not len(other):
-            return pd.DataFrame({"query_id": [], "id": [], "score": []}, dtype="int64")
-        query_ids = other["id"].to_numpy()
-        row, found, score = search(own["id"].to_numpy(), np.stack(own["vector"]), query_ids, np.stack(other["vector"]), k)
-        return pd.DataFrame({"query_id": query_ids[row], "id": found, "score": score})
-
-    def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
-        return df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n))).withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(m - 1).cast("long")))).select("block", "group", "side", "id", "vector")
-
-    pairs = dealt(every, "block", blocks, "group", groups).unionByName(dealt(asked, "group", groups, "block", blocks))
-    found = pairs.groupBy("block", "group").applyInPandas(run, "query_id bigint, id bigint, score bigint")
-    rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_column), "score")
+        return rows.select(F.col(id_column).cast("long").alias("id"), whole.alias("vector"))
+
+    every = prepared(candidates)
+    blocks = max(1, math.ceil(every.count() / ROWS))
+    dealt = every.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+    # Each row is exchanged once; an exact search has to ask every block.
+    asked = asked_once(prepared(queries)).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    found = search_blocks(dealt, asked, lambda ids, values: SlicedIndex(ids, values, k), QUERIES, "bigint")
+    return best_first(found, k).select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
 def top_matches_report(spark: SparkSession, data_dir: str) -> DataFrame:
