@@ -153,7 +153,7 @@ def _compacted(paths: DataFrame) -> DataFrame:
         further = heads.where("head != path").select(F.col("path").alias("head"), F.col("head").alias("further"))
         heads = stored(heads.join(further, "head", "left").select("path", "edges", F.coalesce("further", "head").alias("head"), F.col("further").isNotNull().alias("moved")))
         if not heads.where("moved").head(1):
-            return heads.groupBy(F.col("head").alias("path")).agg(F.sum("edges").cast("int").alias("edges"))
+            return stored(heads.groupBy(F.col("head").alias("path")).agg(F.sum("edges").cast("int").alias("edges")))
         heads = heads.drop("moved")
 
 
@@ -244,7 +244,8 @@ def remove_repeats(documents: DataFrame, window: int = 50, id_column: str = "doc
     spans = paths.select("id", "digest", "start", "path").join(_compacted(paths), "path")
     spans = spans.groupBy("id", "digest").agg(F.collect_list(F.struct("path", "start", (F.col("edges") + window - 1).alias("length"))).alias("spans"))
     spans = stored(_span_words(texts.join(spans, ["id", "digest"])).distinct())
-    first = spans.groupBy("path", "words").agg(F.min("id").alias("first"))
+    # Stored, so that a path of very many documents can be split between the tasks of the join.
+    first = stored(spans.groupBy("path", "words").agg(F.min("id").alias("first")))
     repeated = spans.join(first, ["path", "words"]).where("id > first")
     repeated = repeated.groupBy("id", "digest").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     done = _cut(rows.join(repeated, ["id", "digest"], "left"))
