@@ -151,9 +151,13 @@ def find_secrets(documents: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def redact(documents: DataFrame, text_column: str = "text", marker: str = "[SECRET]") -> DataFrame:
-    """Replace every secret of the texts by ``marker``; texts without one, null texts included, stay as they are."""
-    found = find_secrets(documents, text_column)
-    text = F.col(text_column)
+    """Replace every secret of the texts by ``marker``; texts without one, null texts included, stay as they are.
+
+    All other columns are returned unchanged, whatever their names.
+    """
+    names = documents.columns
+    found = find_secrets(documents.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("document"), F.col(text_column).alias("text")))
+    text = F.col("text")
 
     def step(state: Column, span: Column) -> Column:
         gap = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
@@ -163,7 +167,8 @@ def redact(documents: DataFrame, text_column: str = "text", marker: str = "[SECR
 
     zero = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
     clean = F.aggregate("secrets", zero, step, lambda s: F.concat(s["out"], F.substring(text, (s["at"] + 1).cast("int"), F.length(text))))
-    return found.withColumn(text_column, F.when(F.size("secrets") > 0, clean).otherwise(text)).select(*documents.columns)
+    redacted = F.when(F.size("secrets") > 0, clean).otherwise(text)
+    return found.select(*[(redacted if c == text_column else F.col(f"document.`{c}`")).alias(c) for c in names])
 
 
 def _listed(spans: str) -> Column:

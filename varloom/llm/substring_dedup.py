@@ -212,16 +212,18 @@ def _cut(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, f"{kept}, text string, n_words bigint, n_removed bigint")
 
 
-def remove_repeats(documents: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeats(documents: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text", counts: bool = True) -> DataFrame:
     """Remove each word covered by ``window`` consecutive words that also start in a document of smaller id.
 
-    Returns the columns of ``documents`` with the shorter text, and ``n_words``
-    and ``n_removed`` (columns of these names are replaced). Windows are judged
+    Returns the columns of ``documents`` with the shorter text and, with
+    ``counts``, ``n_words`` and ``n_removed``, which replace columns of these
+    names. Windows are judged
     on the texts as given. Texts without such a window stay exactly as they
     are; null texts have no words; a row with a null id neither loses words nor
     counts as a source. Rows with equal ids are not sources for one another.
     """
-    other = [c for c in documents.columns if c not in (id_column, text_column, "n_words", "n_removed")]
+    added = ["n_words", "n_removed"] if counts else []
+    other = [c for c in documents.columns if c not in (id_column, text_column, *added)]
     text = F.col(text_column).cast("string")
     carried = [F.struct(*[F.col(f"`{c}`") for c in other]).alias("other")] if other else []
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text).alias("digest"), text.alias("text"), *carried)
@@ -250,7 +252,7 @@ def remove_repeats(documents: DataFrame, window: int = 50, id_column: str = "doc
     repeated = repeated.groupBy("id", "digest").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     done = _cut(rows.join(repeated, ["id", "digest"], "left"))
     restored = {id_column: F.col("id").cast(documents.schema[id_column].dataType), text_column: F.col("text")} | {c: F.col(f"other.`{c}`") for c in other}
-    return done.select(*[restored[c].alias(c) for c in documents.columns if c in restored], "n_words", "n_removed")
+    return done.select(*[restored[c].alias(c) for c in documents.columns if c in restored], *added)
 
 
 def repeated_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:
