@@ -38,7 +38,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words and more that an earlier document holds."""
-    return _with_length(substring_dedup.remove_repeats(docs), docs)
+    return _with_length(substring_dedup.remove_repeats(docs, counts=False), docs)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
