@@ -34,4 +34,4 @@ def test_stages_change_texts_and_leave_other_columns(spark):
     assert checked(corpus_pipeline.distinct_documents) == {i: text for i, text in given.items() if i != 6}
     without = {6: "", 7: passage, 8: texts[8].removeprefix(passage + " ")}
     assert checked(corpus_pipeline.without_repeats) == {**given, **without}
-    assert checked(corpus_pipeline.without_secrets) == {**given, 9: "the password = [SECRET] opens it"}
+    assert checked(corpus_pipeline.without_secrets) == {**given, 9: "the [SECRET] opens it"}
