@@ -27,7 +27,7 @@ from varloom.llm.storage import stored
 PROJECTED = 8
 LEAF = 64
 #: Candidates of one block, and queries that search it together.
-CANDIDATES, QUERIES = 20_000, 1_000
+CANDIDATES, QUERIES = 10_000, 1_000
 #: The upper tree halves a sample of about so many vectors, at most so many times; every vector is then placed in it.
 SAMPLE, DEPTH = 32_768, 10
 #: A search stops once a nearer vector would be projected this far with a smaller chance than this.
