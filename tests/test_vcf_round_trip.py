@@ -1,3 +1,4 @@
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -49,3 +50,33 @@ def test_cohort_vcf_is_one_valid_file(spark, sf001, tmp_path):
     for k, v in got.items():
         rows = sorted(best[k], key=lambda x: x[:2])
         assert v in [(x[1], x[2], x[3], x[4]) for x in rows if x[:2] == rows[0][:2]]
+
+
+def test_time_to_read_a_line_follows_its_length(spark, tmp_path):
+    """Each entry is parsed from its own text, not from the whole line again. The calls are made up for the test."""
+    n = 8000
+    head = "\t".join(["#CHROM", "POS", "ID", "REF", "ALT", "QUAL", "FILTER", "INFO", "FORMAT", *(f"S{i}" for i in range(n))])
+    entries = "\t".join("0/1:3,4:7" if i % 100 == 0 else "./." for i in range(n))
+    lines = [f"chr1\t{pos}\t.\tA\tC\t.\tPASS\t.\tGT:AD:DP\t{entries}" for pos in range(1, 31)]
+    (tmp_path / "wide.vcf").write_text("\n".join(["##fileformat=VCFv4.2", head, *lines]) + "\n")
+    started = time.monotonic()
+    got = vcf.vcf_to_calls(vcf.read_vcf(spark, str(tmp_path), header=str(tmp_path))).groupBy("gt", "dp", "lad").count().collect()
+    assert {tuple(r) for r in got} == {("0/1", 7, 7, 30 * n // 100), ("./.", None, None, 30 * n * 99 // 100)}
+    assert time.monotonic() - started < 20
+
+
+def test_sample_columns_are_added_after_sorting(spark, tmp_path):
+    """Lines keep only the entries of samples that have a row; the text has a column for each. The calls are made up for the test."""
+    samples = [f"S{i}" for i in range(500)]
+    sites = spark.createDataFrame([("chr1", p, "A", ["C"]) for p in (9, 5, 7)], "chr string, pos long, ref string, alts array<string>")
+    calls = spark.createDataFrame(
+        [("chr1", 5, "A", ["C"], "S499", "0/1"), ("chr1", 9, "A", ["C"], "S3", "1/1"), ("chr1", 9, "A", ["C"], "S0", None)],
+        "chr string, pos long, ref string, alts array<string>, sample_id string, gt string",
+    )
+    lines = vcf.vcf_lines(sites, calls, samples)
+    assert max(len(str(r)) for r in lines.collect()) < 300
+    vcf.write_vcf(spark, lines, str(tmp_path / "out.vcf"), samples, formats=["GT"])
+    text = "".join(p.read_text() for p in sorted((tmp_path / "out.vcf").glob("part-*"))).splitlines()
+    data = [line.split("\t") for line in text if not line.startswith("#")]
+    found = [(d[1], len(d) - 9, {i: v for i, v in enumerate(d[9:]) if v != "./."}) for d in data]
+    assert found == [("5", 500, {499: "0/1"}), ("7", 500, {}), ("9", 500, {3: "1/1"})]
