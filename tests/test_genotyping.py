@@ -1,3 +1,4 @@
+import time
 import math
 
 import pytest
@@ -171,3 +172,17 @@ def test_recalibration_labels_and_reasons(spark, sf001, tmp_path):
     assert {r.filter for r in out.where(~snp).select("filter").distinct().collect()} <= {"PASS", "HARD_FILTER"}
     reasons = {r.mode: r.reason for r in spark.read.parquet(str(tmp_path / "out" / "recalibration")).collect()}
     assert reasons["SNP"] is None and "training sites" in reasons["INDEL"]
+
+
+def test_time_to_genotype_follows_the_number_of_likelihoods(spark):
+    """A site of 120 alleles has 7,381 likelihoods per sample; they are made up for the test."""
+    started = time.monotonic()
+    combined = spark.range(64).select(
+        F.lit("chr1").alias("chr"), F.lit(5).cast("long").alias("pos"), F.lit("A").alias("ref"),
+        F.expr("transform(sequence(1, 120), i -> repeat('C', i + 1))").alias("alts"), F.concat(F.lit("S"), "id").alias("sample_id"),
+        F.expr("transform(sequence(0, 7380), i -> if(i = id, 0, 400))").alias("pl"),
+    )
+    rows = genotyping.genotype_calls(combined).select("sample_id", "gt", "_log_p_ref").collect()
+    assert {r.sample_id: r.gt for r in rows if r.sample_id in ("S0", "S1", "S2", "S3")} == {"S0": "0/0", "S1": "0/1", "S2": "1/1", "S3": "0/2"}
+    assert all((r._log_p_ref > -1e-9) == (r.sample_id == "S0") for r in rows)
+    assert time.monotonic() - started < 20

@@ -17,6 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varloom.functions.columns import once
 from varloom.functions.variants import has_real_alt, is_real_alt
 from varloom.operators.alleles import call_genotype
 from varloom.operators.intervals import interval_bins, lookup_bins
@@ -234,9 +235,11 @@ def genotype_calls(combined: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.greatest(F.size("pl") - 1, F.lit(0))),
         lambda gi: -F.get("pl", gi.cast("int")) / 10.0 + _log10_prior(gi, F.size("alts").cast("double"), haploid),
     )
-    top = F.array_max(terms)
-    log_total = top + F.log10(F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + F.pow(F.lit(10.0), t - top)))
-    log_p_ref = F.get(terms, 0) - log_total
+
+    def reference_share(terms: Column, top: Column) -> Column:
+        return F.get(terms, 0) - (top + F.log10(F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + F.pow(F.lit(10.0), t - top))))
+
+    log_p_ref = once(terms, lambda x: once(F.array_max(x), lambda top: reference_share(x, top)))
     return combined.select(
         "*",
         F.coalesce(gt, F.lit("./.")).alias("gt"),
@@ -255,7 +258,11 @@ def joint_genotype(combined: DataFrame, min_qual: float = 30.0) -> tuple[DataFra
     Returns (sites, calls). Sites: chr, pos, ref, alts, qual, ac (per ALT),
     an, af (per ALT), dp. Calls: the site key, sample_id, gt, gq, dp, ad, pl.
     """
-    calls = genotype_calls(combined)
+    return called_sites(genotype_calls(combined), min_qual)
+
+
+def called_sites(calls: DataFrame, min_qual: float = 30.0) -> tuple[DataFrame, DataFrame]:
+    """The (sites, calls) of :func:`joint_genotype` from the rows of :func:`genotype_calls`, which are read several times."""
     # A site has few different genotypes, however many samples: they are counted first, then folded into allele counts.
     per_genotype = calls.groupBy(*SITE, "gt").agg(F.count(F.lit(1)).alias("n"), F.sum("_log_p_ref").alias("log_p_ref"), F.sum("dp").alias("dp"))
     summary = per_genotype.withColumn("_al", _alleles(F.col("gt"))).groupBy(*SITE).agg(

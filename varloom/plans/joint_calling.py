@@ -47,8 +47,8 @@ def combine_gvcfs(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def _joint(spark: SparkSession, data_dir: str, job: str = "joint_genotype", min_qual: float = 30.0, out_dir: str | None = None):
-    combined = checkpointed(spark, genotyping.combine_gvcfs(_usable_gvcf(spark, data_dir, job, out_dir)))
-    return genotyping.joint_genotype(combined, min_qual)
+    combined = genotyping.combine_gvcfs(_usable_gvcf(spark, data_dir, job, out_dir))
+    return genotyping.called_sites(checkpointed(spark, genotyping.genotype_calls(combined)), min_qual)
 
 
 def joint_genotype(spark: SparkSession, data_dir: str, min_qual: float = 30.0) -> DataFrame:
