@@ -131,8 +131,8 @@ def joint_calling_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     gvcf, left_out = _checked_gvcf(analysed, load(spark, data_dir, "genome"))
     materialize(spark, left_out, job, "left_out", out_dir)
     require_min_rows(gvcf.select("sample_id"), 1, "gVCF records")
-    combined = checkpointed(spark, genotyping.combine_gvcfs(gvcf))
-    called_sites, calls = genotyping.joint_genotype(combined)
+    genotyped = checkpointed(spark, genotyping.genotype_calls(genotyping.combine_gvcfs(gvcf)))
+    called_sites, calls = genotyping.called_sites(genotyped)
     calls = materialize(spark, calls, job, "calls", out_dir)
     annotated = genotyping.site_features(called_sites, calls)
     info = F.create_map(
