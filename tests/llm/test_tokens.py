@@ -1,6 +1,7 @@
 """Token ids against the tokenizer libraries, round trips and packed sequences; the texts are made up for the tests."""
 
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,20 @@ def test_packed_pieces_hold_every_id_once(spark):
     assert packing.pack(_table(spark).limit(0)).count() == 0
 
 
+def test_words_with_signs_are_no_new_words_to_the_encoder():
+    pick = random.Random(3)
+    with open(packing.default_tokenizer(), encoding="utf-8") as file:
+        encoder = packing.Encoder(file.read())
+    encoder.encode(pa.array([f"{word}{sign}" for word in ("one", "Two", "three", "été") for sign in (",", ".", "!", "?", ")", "%", "#", ";", "7", "42,")]))
+    assert len(encoder.memo.keys) < 30
+    library = Tokenizer.from_file(packing.default_tokenizer())
+    library.encode_special_tokens = True
+    texts = ["".join(pick.choices("aStREvelmd''',.7 8-_<|>\x01\x1f\x7fé\u0301\u0338²\n", k=40)) for _ in range(3_000)]
+    ids, first = encoder.encode(pa.array(texts))
+    for text, a, b in zip(texts, first[:-1], first[1:], strict=True):
+        assert ids[a:b].tolist() == [*library.encode(text, add_special_tokens=False).ids, 2], repr(text)
+
+
 def test_a_text_of_thirty_megabytes_comes_back_whole():
     text = "".join(f"Line {i} of a long text, é.\n" for i in range(1_000_000))
     codec = byte_bpe.Codec(byte_bpe.read_ranks(byte_bpe.default_ranks()))

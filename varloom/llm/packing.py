@@ -8,11 +8,14 @@ gaps; only the last sequence of a partition is not full.
 
 from __future__ import annotations
 
+import json
 import os
+from array import array
 from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +35,36 @@ PARTITION_TOKENS = 4_000_000
 REMEMBERED = 2_500_000
 #: A control sign that stands between words which go through the tokenizer together.
 MARK = "\x01"
+#: What tokenizers of the CLIP family do to a text before they merge letters.
+CLIP_STEPS = {
+    "normalizer": {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+
+
+def _clip_borders() -> np.ndarray:
+    """Pairs of ASCII bytes between which a CLIP tokenizer always cuts: letters, signs and single digits stand apart."""
+    kind = np.array([0 if i > 127 else 1 if chr(i).isalpha() else 2 if chr(i).isdigit() else 3 for i in range(256)])
+    apart = (kind[:, None] != kind) | (kind == 2)
+    apart[kind == 0], apart[:, kind == 0] = False, False
+    # An apostrophe may belong to the letters after it, as in "it's".
+    apart[ord("'"), kind == 1] = False
+    return apart
 
 
 class Encoder:
     """Token ids of whole texts; every distinct word goes through the tokenizer once.
 
-    This suits tokenizers whose pieces never cross white space and drop it.
+    This suits tokenizers whose pieces never cross white space and drop it. For
+    those of the CLIP family a word ends where letters, digits and signs meet,
+    so a word with a comma behind it is no new one, and plain ASCII words, which
+    the steps before the merges leave as they are, go to the merges directly.
     """
 
     def __init__(self, tokenizer: str):
@@ -47,13 +74,25 @@ class Encoder:
         self.mark = self._ids(MARK)
         # A tokenizer that lower-cases by itself meets fewer different words this way.
         self.folds = self._ids("A") == self._ids("a")
+        settings = json.loads(tokenizer)
+        clip = all(settings[step] == wanted for step, wanted in CLIP_STEPS.items()) and all(token["special"] for token in settings["added_tokens"])
+        self.apart = _clip_borders() if clip else None
+        self.model = self.tokenizer.model if clip else None
         self.memo = Memo()
         self.axes = np.random.default_rng(5).standard_normal((self.tokenizer.get_vocab_size(), DIMENSIONS)).astype(np.float32)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Packed ids of each word. Many short calls cost more than a long one, so marks part most words."""
+        """Packed ids of each word. Many short calls of the whole tokenizer cost more than a long one, so marks part most words."""
         out: list[bytes] = [b""] * len(words)
-        joined = [i for i, word in enumerate(words) if len(self.mark) == 1 and MARK not in word]
+        rest = range(len(words))
+        if self.model:
+            merge, rest = self.model.tokenize, []
+            for i, word in enumerate(words):
+                if word.isascii() and word.isprintable() and "'" not in word:
+                    out[i] = array("I", [token.id for token in merge(word)]).tobytes()
+                else:
+                    rest.append(i)
+        joined = [i for i in rest if len(self.mark) == 1 and MARK not in words[i]]
         for at in range(0, len(joined), 2_000):
             some = joined[at : at + 2_000]
             ids = np.array(self._ids(f" {MARK} ".join([words[i] for i in some])), "<u4")
@@ -62,7 +101,7 @@ class Encoder:
             for i, end in zip(some, cut, strict=True):
                 out[i] = packed[4 * start : 4 * end]
                 start = end + 1
-        for i in set(range(len(words))).difference(joined):
+        for i in set(rest).difference(joined):
             out[i] = np.array(self._ids(words[i]), "<u4").tobytes()
         return out
 
@@ -71,8 +110,10 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, each with the end token, and where each text's start."""
-        found = split_words(texts, fold_case=self.folds)
-        keys, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
+        found = split_words(texts, fold_case=self.folds, apart=self.apart)
+        which, keys = pd.factorize(found.hashes)
+        first = np.zeros(len(keys), np.int64)
+        first[which] = np.arange(len(which))
         if len(self.memo.keys) > REMEMBERED:
             self.memo = Memo()
         place, known = self.memo.find(keys)

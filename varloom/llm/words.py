@@ -81,8 +81,11 @@ def span_hashes(data: np.ndarray, start: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(_BYTE[data] * powers(_BASE, int(length.max()))[at], start) + length.astype(np.uint64))
 
 
-def split_words(texts: pa.Array, fold_case: bool = False, between: np.ndarray = SPACE_BYTES) -> Words:
-    """Find and hash the words of each text; ``fold_case`` lower-cases A-Z first, ``between`` marks the bytes that part words."""
+def split_words(texts: pa.Array, fold_case: bool = False, between: np.ndarray = SPACE_BYTES, apart: np.ndarray | None = None) -> Words:
+    """Find and hash the words of each text; ``fold_case`` lower-cases A-Z first, ``between`` marks the bytes that part words.
+
+    ``apart``, a table of 256 times 256, marks neighbouring bytes that belong to different words.
+    """
     data, offsets = text_bytes(texts)
     if fold_case:
         data = _FOLD[data]
@@ -90,6 +93,8 @@ def split_words(texts: pa.Array, fold_case: bool = False, between: np.ndarray =
     inside[1:-1] = ~between[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
+    if apart is not None:
+        cut[1:-1] |= apart.ravel()[(data[:-1].astype(np.uint16) << 8) | data[1:]]
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
     length = end - start
