@@ -80,3 +80,11 @@ def test_no_documents_give_no_rows(spark):
     rows = [(None, "a b c d e f"), (4, "a b c d e f"), (None, None)]
     found = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 4), (4, 4)]
+
+
+def test_a_task_sends_equal_sets_once(spark):
+    one, two = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "ab")
+    texts = spark.createDataFrame(list(enumerate([one, two, one, one.upper(), two, one])), "id long, text string").coalesce(1)
+    everything = np.full((1, 16), 255, np.uint8)
+    rows = jaccard_join._meeting(texts, 4, 85, everything).collect()
+    assert len(rows) == 2 and len({(r.n, r.one, r.two) for r in rows}) == 2

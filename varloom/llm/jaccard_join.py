@@ -88,8 +88,9 @@ def _slice_keys(sets: ShingleSets, percent: int) -> tuple[np.ndarray, np.ndarray
             # Sets of few shingles may leave slices empty at every cut; they all meet.
             keys.append(mix(((own[left] + above).astype(np.uint64) << np.uint64(32)) + np.uint64(CUTS)))
             rows.append(left)
-    # The last byte is left out: 56 bits tell slices apart, and fewer bytes are exchanged.
-    return (np.concatenate(keys) & ~np.uint64(0xFF), np.concatenate(rows)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    # The last bytes are left out: 48 bits tell nearly all slices apart, and fewer bytes are exchanged.
+    # Where they don't, documents meet that need not.
+    return (np.concatenate(keys) & ~np.uint64(0xFFFF), np.concatenate(rows)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
 def _signed(texts: DataFrame, words: int) -> DataFrame:
@@ -159,11 +160,12 @@ def _shared(dealt: DataFrame) -> DataFrame:
 
 
 def _meeting(texts: DataFrame, words: int, percent: int, table: np.ndarray) -> DataFrame:
-    """(n, one, two, slices, members) of the sets that share a slice with another set."""
+    """(n, one, two, slices, members) of the sets that share a slice with another set; a task sends equal sets once."""
     shared = texts.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, sets in slices(batches, words):
+        sent: set[tuple[int, int]] = set()
+        for _, sets in slices(batches, words):
             keys, rows = _slice_keys(sets, percent)
             known = marked(shared.value, keys)
             keys, rows = keys[known], rows[known]
@@ -172,7 +174,12 @@ def _meeting(texts: DataFrame, words: int, percent: int, table: np.ndarray) -> D
             n, (one, two) = np.diff(sets.first)[met], (x[met] for x in identity(sets))
             offsets = pa.array(np.append(first, len(keys)).astype(np.int32))
             members = pa.array([sets.shingles[sets.first[i] : sets.first[i + 1]].tobytes() for i in met], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(n), pa.array(one), pa.array(two), pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64))), members], [*CLASS, "slices", "members"])
+            fresh = []
+            for name in zip(one.tolist(), two.tolist(), strict=True):
+                fresh.append(name not in sent)
+                sent.add(name)
+            found = pa.RecordBatch.from_arrays([pa.array(n), pa.array(one), pa.array(two), pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64))), members], [*CLASS, "slices", "members"])
+            yield found.filter(pa.array(fresh, pa.bool_()))
 
     return texts.mapInArrow(run, "n long, one long, two long, slices array<long>, members binary")
 
@@ -246,9 +253,9 @@ def _joined(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.concat([links, own])[["pivot", "node", "other", "far", "linked"]]
 
 
-def _links(met: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar sets (node, slices, members)."""
-    places = met.select("node", F.explode("slices").alias("slice"))
+def _links(met: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar sets (node, slices, members) among ``nodes``."""
+    places = met.select("node", "slices").join(nodes, "node").select("node", F.explode("slices").alias("slice"))
     pivots = places.groupBy("slice").agg(F.min("node").alias("pivot"), F.count("*").alias("size")).where("size > 1")
     regions = stored(places.join(pivots, "slice").select("pivot", "node").distinct())
     members = met.select("node", "members")
@@ -288,14 +295,16 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, i
     parts = hash_partitions(documents.sparkSession)
     signed = stored(_signed(texts, words))
     # Equal sets are one node from here on.
-    classes = stored(signed.where("n > 0").groupBy(*CLASS).agg(F.min("id").alias("least")).withColumn("node", F.monotonically_increasing_id()))
+    classes = signed.where("n > 0").groupBy(*CLASS).agg(F.min("id").alias("least"))
     table = bit_table(stored(_shared(_dealt(texts, words, percent, parts))), parts)
-    met = _meeting(texts, words, percent, table).dropDuplicates(CLASS).join(classes, CLASS)
-    components = stored(connected_components(_links(stored(met.select("node", "slices", "members")), percent)))
-
-    grouped = classes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    names = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = grouped.join(names, "component").select(*CLASS, "component_id")
+    # Sets are large, so of equal ones the first row stands for all, and the others stay where they are.
+    met = stored(_meeting(texts, words, percent, table).withColumn("node", F.monotonically_increasing_id()))
+    nodes = stored(met.groupBy(*CLASS).agg(F.min("node").alias("node")))
+    components = stored(connected_components(_links(met, nodes.select("node"), percent)))
+
+    grouped = stored(classes.join(nodes.join(components, "node").select(*CLASS, "component"), CLASS, "left"))
+    names = grouped.where("component is not null").groupBy("component").agg(F.min("least").alias("first"))
+    named = grouped.join(names, "component", "left").select(*CLASS, F.when(F.col("component").isNull(), F.col("least")).otherwise(F.col("first")).alias("component_id"))
     component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
     return signed.join(named, CLASS, "left").select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), component.alias("component_id"))
 
