@@ -93,6 +93,26 @@ def test_repeats_are_cut_where_an_earlier_document_has_them(spark, monkeypatch):
         assert {r.doc_id: (r.n_words, r.n_removed, " ".join(_words(r.text))) for r in done.collect()} == _kept(rows, 50)
 
 
+def test_spans_grow_with_the_documents_not_with_their_branches(spark, monkeypatch):
+    pick = random.Random(4)
+    base, line = [f"w{i}" for i in range(220)], [f"again{i}" for i in range(7)]
+    # Made-up near copies that all branch off elsewhere, and texts that repeat two words or a line, some for barely a window.
+    texts = [base[: i * 3] + [f"own{i}"] + base[i * 3 + 1 :] for i in range(1, 70)]
+    texts += [(line * 30)[i : i + length] for i, length in enumerate([50, 53, 51, 120, 180, 64, 200])]
+    texts += [[f"start{i}"] + ["of", "the"] * pick.randint(25, 150) + base[i : i + 60] for i in range(40)]
+    rows = list(enumerate(" ".join(words) for words in texts))
+    made, span_words = [], substring_dedup._span_words
+
+    def counted(spans):
+        made.append(span_words(spans).count())
+        return span_words(spans)
+
+    monkeypatch.setattr(substring_dedup, "_span_words", counted)
+    done = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, " ".join(_words(r.text))) for r in done} == _kept(rows, 50)
+    assert made[0] < 8 * len(rows)
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_dedup.near_duplicates(empty).count() == 0

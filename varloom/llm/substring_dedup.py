@@ -3,11 +3,14 @@
 Every window of ``window`` consecutive words is an edge of the graph; two
 windows one word apart meet in a node. Windows are first set apart by their
 least 12-word sequence, which equal windows share, so only edges near sequences
-that several documents hold are exchanged. Runs of edges that all documents
-follow without branching become paths, and joins on the paths' ends compact
-these to maximal ones. A document that holds a part of such a path holds all of
-it, so one span (document, first word, length) stands for each occurrence. The
-words at these coordinates are read again and compared before anything is cut.
+that several documents hold are exchanged. Where the graph branches, an edge
+goes on as in the earliest document that holds it, so every path is a passage of
+one document. A later document leaves it only where their texts part: however
+many other documents branch off there, its number of spans stays the same. Text
+that repeats itself walks a loop of the graph, which is one span as well. Joins on
+the ends of the stretches that a document shares with a path compact these to
+maximal ones, and the words at both places are read again and compared before
+anything is cut.
 """
 
 from __future__ import annotations
@@ -59,7 +62,7 @@ def _anchor_rows(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _edge_runs(texts: DataFrame, window: int) -> DataFrame:
-    """Runs of edges that share an anchor of ``anchors``, with the edge before and after each run (0 where the text ends)."""
+    """Runs of edges that share an anchor of ``anchors``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
@@ -68,9 +71,6 @@ def _edge_runs(texts: DataFrame, window: int) -> DataFrame:
             if not len(start):
                 continue
             edge = windows(found.hashes, window)[start].view(np.int64)
-            inner = row[1:] == row[:-1]
-            before, after = np.zeros_like(edge), np.zeros_like(edge)
-            before[1:], after[:-1] = np.where(inner, edge[:-1], 0), np.where(inner, edge[1:], 0)
             ends = np.searchsorted(row, np.arange(part.num_rows + 1))
             places = np.full(len(row), -1, np.int32)
             for i in np.flatnonzero(part["anchors"].is_valid().to_numpy(zero_copy_only=False)):
@@ -82,7 +82,7 @@ def _edge_runs(texts: DataFrame, window: int) -> DataFrame:
                 place = np.array([x["place"] for x in anchors.as_py()], np.int32)[order]
                 places[ends[i] : ends[i + 1]] = np.where(wanted[order][at] == own, place[at], -1)
             keep = places >= 0
-            start, row, anchor, places, edge, before, after = (x[keep] for x in (start, row, anchor, places, edge, before, after))
+            start, row, anchor, places, edge = (x[keep] for x in (start, row, anchor, places, edge))
             if not len(start):
                 continue
             fresh = np.ones(len(start), bool)
@@ -91,33 +91,32 @@ def _edge_runs(texts: DataFrame, window: int) -> DataFrame:
             bounds = np.append(at, len(start))
             rows = pa.array(row[at])
             columns = [part["id"].take(rows), part["digest"].take(rows), pa.array(anchor[at]), pa.array(places[at]), pa.array((start - found.first[row])[at], pa.int32())]
-            columns += [pa.array(before[at]), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(edge)), pa.array(after[bounds[1:] - 1])]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "anchor", "place", "start", "before", "edges", "after"])
+            columns.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(edge)))
+            yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "anchor", "place", "start", "edges"])
 
-    return texts.mapInArrow(run, "id bigint, digest bigint, anchor bigint, place int, start int, before bigint, edges array<bigint>, after bigint")
+    return texts.mapInArrow(run, "id bigint, digest bigint, anchor bigint, place int, start int, edges array<bigint>")
 
 
 def _repeated_edges(runs: DataFrame, split: bool) -> DataFrame:
-    """The edges of each run that several documents hold, with their only neighbours (0 where the graph branches or ends).
+    """The edges of each run that a document of smaller id holds, with their first place in the earliest one.
 
     ``split`` says that the runs of an anchor lie in several places.
     """
-    near = F.arrays_zip("edges", F.concat(F.array("before"), "edges").alias("before"), F.concat(F.slice("edges", 2, F.size("edges")), F.array("after")).alias("after"))
-    rows = runs.select("id", "digest", "anchor", "place", "start", F.posexplode(near).alias("step", "near")).where("near.edges is not null")
-    rows = rows.select("id", "digest", "anchor", "place", "start", "step", F.col("near.edges").alias("edge"), "near.before", "near.after")
-    facts = {"low": F.min("id"), "high": F.max("id"), "b": F.min("before"), "b2": F.max("before"), "a": F.min("after"), "a2": F.max("after")}
+    rows = runs.select("id", "digest", "anchor", "place", "start", F.posexplode("edges").alias("step", "edge"))
+    first = F.min(F.struct("id", "digest", (F.col("start") + F.col("step")).alias("at")))
     if split:
-        every = rows.groupBy("anchor", "edge").agg(*[f.alias(name) for name, f in facts.items()])
-        rows = rows.drop("before", "after").join(every.where("low < high"), ["anchor", "edge"])
+        rows = rows.join(rows.groupBy("anchor", "edge").agg(first.alias("first")), ["anchor", "edge"])
     else:
-        same = W.partitionBy("anchor", "place", "edge")
-        rows = rows.select("*", *[f.over(same).alias(name) for name, f in facts.items()]).where("low < high")
-    edge = F.struct("step", "edge", F.expr("if(b = b2, b, 0)").alias("before"), F.expr("if(a = a2, a, 0)").alias("after"))
-    return rows.groupBy("anchor", "place", "id", "digest", "start").agg(F.collect_list(edge).alias("edges")).select("id", "digest", "start", "edges")
+        rows = rows.withColumn("first", first.over(W.partitionBy("anchor", "place", "edge")))
+    edge = F.struct("step", F.col("first.id").alias("source"), F.col("first.digest").alias("origin"), "first.at")
+    return rows.where("first.id < id").groupBy("anchor", "place", "id", "digest", "start").agg(F.collect_list(edge).alias("edges")).select("id", "digest", "start", "edges")
 
 
-def _paths(edges: DataFrame) -> DataFrame:
-    """Join neighbouring edges of a run into paths wherever each is the other's only neighbour."""
+def _stretches(edges: DataFrame, window: int) -> DataFrame:
+    """Join neighbouring edges of a run that are neighbours in the same earlier document, ``source``, as well.
+
+    A stretch that comes back every ``step`` words, before its own words end, is given once, with its number of ``turns``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
@@ -125,40 +124,53 @@ def _paths(edges: DataFrame) -> DataFrame:
                 continue
             lists = part["edges"]
             row = np.repeat(np.arange(part.num_rows), lists.value_lengths().to_numpy())
-            step, edge, before, after = (x.to_numpy() for x in lists.flatten().flatten())
+            step, source, origin, place = (x.to_numpy() for x in lists.flatten().flatten())
             order = np.lexsort((step, row))
-            row, step, edge, before, after = (x[order] for x in (row, step, edge, before, after))
+            row, step, source, origin, place = (x[order] for x in (row, step, source, origin, place))
             fresh = np.ones(len(row), bool)
-            fresh[1:] = (row[1:] != row[:-1]) | (step[1:] != step[:-1] + 1) | (after[:-1] != edge[1:]) | (before[1:] != edge[:-1])
+            fresh[1:] = (row[1:] != row[:-1]) | (step[1:] != step[:-1] + 1) | (source[1:] != source[:-1]) | (origin[1:] != origin[:-1]) | (place[1:] != place[:-1] + 1)
+            at = np.flatnonzero(fresh)
+            count = np.diff(np.append(at, len(row))).astype(np.int32)
+            row, source, origin, place = (x[at] for x in (row, source, origin, place))
+            start = part["start"].to_numpy()[row] + step[at]
+            order = np.lexsort((start, count, place, origin, source, row))
+            row, start, source, origin, place, count = (x[order] for x in (row, start, source, origin, place, count))
+            other, gap = np.ones(len(row), bool), np.diff(start, prepend=start[:1])
+            other[1:] = np.any([x[1:] != x[:-1] for x in (row, source, origin, place, count)], axis=0)
+            fresh = other | (gap >= count + window)
+            fresh[1:] |= (gap[1:] != gap[:-1]) & ~other[:-1]
             at = np.flatnonzero(fresh)
-            last = np.append(at[1:], len(row)) - 1
+            turns = np.diff(np.append(at, len(row))).astype(np.int32)
+            step = np.where(turns > 1, gap[np.minimum(at + 1, len(row) - 1)], 0).astype(np.int32)
             rows = pa.array(row[at])
-            start = part["start"].to_numpy()[row[at]] + step[at]
-            columns = [part["id"].take(rows), part["digest"].take(rows), *map(pa.array, (start, edge[at], edge[last], before[at], after[last], (last - at + 1).astype(np.int32)))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "start", "path", "tail", "before", "after", "edges"])
+            columns = [part["id"].take(rows), part["digest"].take(rows), *(pa.array(x[at]) for x in (start, source, origin, place, count)), pa.array(step), pa.array(turns)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "start", "source", "origin", "at", "edges", "step", "turns"])
 
-    return edges.mapInArrow(run, "id bigint, digest bigint, start int, path bigint, tail bigint, before bigint, after bigint, edges int")
+    return edges.mapInArrow(run, "id bigint, digest bigint, start int, source bigint, origin bigint, at int, edges int, step int, turns int")
 
 
-def _compacted(paths: DataFrame) -> DataFrame:
-    """(path, edges) of every maximal nonbranching path: its first part and the number of its edges.
+def _compacted(stretches: DataFrame) -> DataFrame:
+    """Join stretches that follow one another both in their document and in its source to maximal ones.
 
-    Each part points to the part before it; every join doubles the distance,
-    so the number of joins grows with the logarithm of the longest path.
+    A stretch that continues none is a first one, an end that none continues a
+    last one. Stretches of a document don't overlap, so its first ones and last
+    ones pair up in order. Loops stay as they are.
     """
-    parts = stored(paths.groupBy("path").agg(*[F.first(c).alias(c) for c in ("tail", "before", "after", "edges")]))
-    ahead = parts.select(F.col("tail").alias("before"), F.col("after").alias("path"), F.col("path").alias("head"))
-    heads = stored(parts.join(ahead, ["before", "path"], "left").select("path", "edges", F.coalesce("head", "path").alias("head")))
-    while True:
-        further = heads.where("head != path").select(F.col("path").alias("head"), F.col("head").alias("further"))
-        heads = stored(heads.join(further, "head", "left").select("path", "edges", F.coalesce("further", "head").alias("head"), F.col("further").isNotNull().alias("moved")))
-        if not heads.where("moved").head(1):
-            return stored(heads.groupBy(F.col("head").alias("path")).agg(F.sum("edges").cast("int").alias("edges")))
-        heads = heads.drop("moved")
+    loops, stretches = stretches.where("turns > 1"), stretches.where("turns = 1")
+    place = ["id", "digest", "start", "source", "origin", "at"]
+    ends = stretches.select("id", "digest", (F.col("start") + F.col("edges")).alias("start"), "source", "origin", (F.col("at") + F.col("edges")).alias("at"))
+    number = F.row_number().over(W.partitionBy("id", "digest").orderBy("start")).alias("number")
+    firsts = stretches.select(place).join(ends, place, "left_anti").select("*", number)
+    lasts = ends.join(stretches.select(place), place, "left_anti").select("id", "digest", F.col("start").alias("end"), number)
+    whole = firsts.join(lasts, ["id", "digest", "number"]).select(*place, (F.col("end") - F.col("start")).alias("edges"), F.lit(0).alias("step"), F.lit(1).alias("turns"))
+    return whole.union(loops.select(whole.columns))
 
 
 def _span_words(texts: DataFrame) -> DataFrame:
-    """A 128-bit digest of the words at each of the texts' ``spans``."""
+    """A 128-bit digest of the words at each of the texts' ``spans``, and how many words the span has with all its turns.
+
+    There is no digest if the words of a later turn differ.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
@@ -171,15 +183,21 @@ def _span_words(texts: DataFrame) -> DataFrame:
             inside[ends - 1] = False
             words[inside] = found.data[~SPACE_BYTES[found.data]]
             row = np.repeat(np.arange(part.num_rows), part["spans"].value_lengths().to_numpy())
-            path, start, size = (x.to_numpy() for x in part["spans"].flatten().flatten())
+            start, size, step, turns, *source = part["spans"].flatten().flatten()
+            start, size, step, turns = (x.to_numpy() for x in (start, size, step, turns))
             first = found.first[row] + start
             a, b = ends[first] - length[first], ends[first + size - 1]
             digests = [blake2b(words[i:j], digest_size=16).digest() for i, j in zip(a.tolist(), b.tolist(), strict=True)]
+            written = words.tobytes()
+            for i in np.flatnonzero(turns > 1):
+                later = first[i] + step[i] * np.arange(1, turns[i])
+                if not all(written.startswith(written[a[i] : b[i]], j) for j in (ends[later] - length[later]).tolist()):
+                    digests[i] = None
             rows = pa.array(row)
-            columns = [part["id"].take(rows), part["digest"].take(rows), pa.array(path), pa.array(start), pa.array(size), pa.array(digests, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "path", "start", "length", "words"])
+            columns = [part["id"].take(rows), part["digest"].take(rows), pa.array(start), pa.array(size), pa.array(size + step * (turns - 1)), *source, pa.array(digests, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "start", "length", "total", "source", "origin", "at", "words"])
 
-    return texts.mapInArrow(run, "id bigint, digest bigint, path bigint, start int, length int, words binary")
+    return texts.mapInArrow(run, "id bigint, digest bigint, start int, length int, total int, source bigint, origin bigint, at int, words binary")
 
 
 def _cut(texts: DataFrame) -> DataFrame:
@@ -241,15 +259,17 @@ def remove_repeats(documents: DataFrame, window: int = 50, id_column: str = "doc
     edges = _repeated_edges(runs.where("place = 0"), split=False)
     if shared.where("places > 1").head(1):
         edges = edges.unionByName(_repeated_edges(runs.where("place > 0"), split=True))
-    paths = stored(_paths(edges))
-
-    spans = paths.select("id", "digest", "start", "path").join(_compacted(paths), "path")
-    spans = spans.groupBy("id", "digest").agg(F.collect_list(F.struct("path", "start", (F.col("edges") + window - 1).alias("length"))).alias("spans"))
-    spans = stored(_span_words(texts.join(spans, ["id", "digest"])).distinct())
-    # Stored, so that a path of very many documents can be split between the tasks of the join.
-    first = stored(spans.groupBy("path", "words").agg(F.min("id").alias("first")))
-    repeated = spans.join(first, ["path", "words"]).where("id > first")
-    repeated = repeated.groupBy("id", "digest").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    # Repeated rows give equal stretches.
+    spans = stored(_compacted(stored(_stretches(edges, window).distinct())).withColumn("length", F.col("edges") + window - 1).drop("edges"))
+
+    sources = spans.select("source", "origin", "at", "length").distinct().select("*", F.col("source").alias("id"), F.col("origin").alias("digest"), F.col("at").alias("start"), F.lit(0).alias("step"), F.lit(1).alias("turns"))
+    span = F.struct("start", "length", "step", "turns", "source", "origin", "at")
+    compared = spans.unionByName(sources).groupBy("id", "digest").agg(F.collect_list(span).alias("spans"))
+    # Stored, so that a passage of very many documents can be split between the tasks of the join.
+    words = stored(_span_words(texts.join(compared, ["id", "digest"])).distinct())
+    same = ["source", "origin", "at", "length", "words"]
+    repeated = words.where("id > source").join(words.where("id = source").select(same), same, "left_semi")
+    repeated = repeated.groupBy("id", "digest").agg(F.collect_list(F.struct("start", F.col("total").alias("length"))).alias("spans"))
     done = _cut(rows.join(repeated, ["id", "digest"], "left"))
     restored = {id_column: F.col("id").cast(documents.schema[id_column].dataType), text_column: F.col("text")} | {c: F.col(f"other.`{c}`") for c in other}
     return done.select(*[restored[c].alias(c) for c in documents.columns if c in restored], *added)
