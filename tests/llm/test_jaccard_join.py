@@ -88,3 +88,13 @@ def test_a_task_sends_equal_sets_once(spark):
     everything = np.full((1, 16), 255, np.uint8)
     rows = jaccard_join._meeting(texts, 4, 85, everything).collect()
     assert len(rows) == 2 and len({(r.n, r.one, r.two) for r in rows}) == 2
+
+
+def test_sets_travel_in_less_room_than_their_fingerprints(spark, tmp_path):
+    pick = random.Random(6)
+    texts = [" ".join(pick.choices(["the", "join", "of", "similar", "documents", "finds", "every", "pair"], k=600)) for _ in range(200)]
+    everything = np.full((1, 16), 255, np.uint8)
+    table = spark.createDataFrame(list(enumerate(texts)), "id long, text string").coalesce(1)
+    jaccard_join._meeting(table, 4, 85, everything).drop("slices").write.parquet(str(tmp_path / "met"))
+    shingles = sum(len({tuple(words[i : i + 4]) for i in range(597)}) for words in map(str.split, texts))
+    assert sum(f.stat().st_size for f in (tmp_path / "met").glob("*.parquet")) < 0.7 * 8 * shingles

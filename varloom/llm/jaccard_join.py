@@ -160,12 +160,15 @@ def _shared(dealt: DataFrame) -> DataFrame:
 
 
 def _meeting(texts: DataFrame, words: int, percent: int, table: np.ndarray) -> DataFrame:
-    """(n, one, two, slices, members) of the sets that share a slice with another set; a task sends equal sets once."""
+    """(n, one, two, slices, text) of the sets that share a slice with another set; a task sends equal sets once.
+
+    Sets travel as their texts: these compress well, the fingerprints of their shingles don't.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[tuple[int, int]] = set()
-        for _, sets in slices(batches, words):
+        for part, sets in slices(batches, words):
             keys, rows = _slice_keys(sets, percent)
             known = marked(shared.value, keys)
             keys, rows = keys[known], rows[known]
@@ -173,23 +176,23 @@ def _meeting(texts: DataFrame, words: int, percent: int, table: np.ndarray) -> D
             keys, met, first = keys[order], *np.unique(rows[order], return_index=True)
             n, (one, two) = np.diff(sets.first)[met], (x[met] for x in identity(sets))
             offsets = pa.array(np.append(first, len(keys)).astype(np.int32))
-            members = pa.array([sets.shingles[sets.first[i] : sets.first[i + 1]].tobytes() for i in met], pa.binary())
             fresh = []
             for name in zip(one.tolist(), two.tolist(), strict=True):
                 fresh.append(name not in sent)
                 sent.add(name)
-            found = pa.RecordBatch.from_arrays([pa.array(n), pa.array(one), pa.array(two), pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64))), members], [*CLASS, "slices", "members"])
+            found = pa.RecordBatch.from_arrays([pa.array(n), pa.array(one), pa.array(two), pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64))), part["text"].take(pa.array(met))], [*CLASS, "slices", "text"])
             yield found.filter(pa.array(fresh, pa.bool_()))
 
-    return texts.mapInArrow(run, "n long, one long, two long, slices array<long>, members binary")
+    return texts.mapInArrow(run, "n long, one long, two long, slices array<long>, text string")
 
 
 class Region:
     """Sets that are joined inside a task; ``component`` changes as links are found."""
 
-    def __init__(self, nodes: np.ndarray, members: list[bytes], percent: int):
+    def __init__(self, nodes: np.ndarray, texts: pa.Array, words: int, percent: int):
         self.nodes, self.percent = nodes, percent
-        self.sets = [np.frombuffer(x, np.uint64) for x in members]
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        self.sets = [one for _, sets in slices([batch], words) for one in np.split(sets.shingles, sets.first[1:-1])]
         self.size = np.array([len(x) for x in self.sets])
         self.component = np.arange(len(nodes))
         self.links: list[tuple[int, int]] = []
@@ -236,13 +239,13 @@ class Region:
             self.distances(i, rows[later[(np.abs(table[:, later] - table[:, at, None]) <= reach).all(axis=0)]])
 
 
-def _joined(group: pd.DataFrame, percent: int) -> pd.DataFrame:
+def _joined(group: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
     """Component of each document of one block, or of two blocks whose documents are only compared across.
 
     ``far`` is the distance to the region's pivot, ``linked`` whether links lead there; documents known to be linked stay together.
     """
     group = group.sort_values("node")
-    region = Region(group["node"].to_numpy(), list(group["members"]), percent)
+    region = Region(group["node"].to_numpy(), pa.array(group["text"], pa.large_string()), words, percent)
     everything, first = np.arange(len(group)), (group["block"] == group["block"].min()).to_numpy()
     linked = np.flatnonzero(group["linked"])
     region.component[linked] = linked[:1].repeat(len(linked))
@@ -253,19 +256,19 @@ def _joined(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.concat([links, own])[["pivot", "node", "other", "far", "linked"]]
 
 
-def _links(met: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar sets (node, slices, members) among ``nodes``."""
+def _links(met: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar sets (node, slices, text) among ``nodes``."""
     places = met.select("node", "slices").join(nodes, "node").select("node", F.explode("slices").alias("slice"))
     pivots = places.groupBy("slice").agg(F.min("node").alias("pivot"), F.count("*").alias("size")).where("size > 1")
     regions = stored(places.join(pivots, "slice").select("pivot", "node").distinct())
-    members = met.select("node", "members")
+    texts = met.select("node", "text")
 
     def blocks(rows: DataFrame) -> DataFrame:
         return rows.join(rows.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "pivot").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
 
     def joined(rows: DataFrame, *keys: str) -> DataFrame:
-        rows = rows.join(members, "node")
-        return stored(rows.groupBy("pivot", *keys).applyInPandas(lambda group: _joined(group, percent), "pivot long, node long, other long, far double, linked boolean"))
+        rows = rows.join(texts, "node")
+        return stored(rows.groupBy("pivot", *keys).applyInPandas(lambda group: _joined(group, words, percent), "pivot long, node long, other long, far double, linked boolean"))
 
     # Every block of a region meets the pivot.
     everywhere = F.explode(F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block")))
@@ -300,7 +303,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, i
     # Sets are large, so of equal ones the first row stands for all, and the others stay where they are.
     met = stored(_meeting(texts, words, percent, table).withColumn("node", F.monotonically_increasing_id()))
     nodes = stored(met.groupBy(*CLASS).agg(F.min("node").alias("node")))
-    components = stored(connected_components(_links(met, nodes.select("node"), percent)))
+    components = stored(connected_components(_links(met, nodes.select("node"), words, percent)))
 
     grouped = stored(classes.join(nodes.join(components, "node").select(*CLASS, "component"), CLASS, "left"))
     names = grouped.where("component is not null").groupBy("component").agg(F.min("least").alias("first"))
