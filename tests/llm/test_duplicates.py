@@ -113,6 +113,26 @@ def test_spans_grow_with_the_documents_not_with_their_branches(spark, monkeypatc
     assert made[0] < 8 * len(rows)
 
 
+def test_texts_that_lose_nothing_stay_where_they_are_read(spark):
+    pick = random.Random(6)
+    passage = [f"shared{i}" for i in range(60)]
+    # Made-up texts; the last two share a passage.
+    texts = [pick.choices([f"w{i}" for i in range(400)], k=80) + passage * (i > 57) for i in range(60)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    table = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), "doc_id long, text string")
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Tables too large for Spark to broadcast by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        done = substring_dedup.remove_repeats(table).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    assert {r.doc_id: (r.n_words, r.n_removed, " ".join(_words(r.text))) for r in done} == _kept(rows, 50)
+    places = {r.doc_id // 20: r.task for r in done if not r.n_removed}
+    assert len(set(places.values())) == 3
+    assert all(r.task == places[r.doc_id // 20] for r in done if not r.n_removed)
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_dedup.near_duplicates(empty).count() == 0

@@ -10,17 +10,19 @@ many other documents branch off there, its number of spans stays the same. Text
 that repeats itself walks a loop of the graph, which is one span as well. Joins on
 the ends of the stretches that a document shares with a path compact these to
 maximal ones, and the words at both places are read again and compared before
-anything is cut.
+anything is cut. Only texts that a step concerns are exchanged for it; the others
+stay where they are read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -30,6 +32,10 @@ from varloom.llm.words import SPACE_BYTES, Words, split_words, text_slices, wind
 ANCHOR_WORDS = 12
 #: Documents of one anchor that go to one place.
 ANCHOR_SHARE = 50_000
+#: Bits that Spark's bitmap functions keep in one row, and the most rows of them that every task receives: 64 MB.
+BITMAP_BITS, MOST_BITMAPS = 2**15, 2**14
+#: So many bits to a document let one in 16 others through. A fuller table lets more through.
+DOCUMENT_BITS = 16
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -230,6 +236,18 @@ def _cut(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, f"{kept}, text string, n_words bigint, n_removed bigint")
 
 
+def _marks(listed: DataFrame) -> tuple[DataFrame, Column]:
+    """A small table of bits, and the condition on which a text is marked there: always if ``listed`` has its id and digest, rarely if not."""
+    bitmaps = min(MOST_BITMAPS, max(1, ceil(listed.count() * DOCUMENT_BITS / BITMAP_BITS)))
+    key = F.xxhash64("id", "digest")
+    bitmap, position = F.pmod(key, F.lit(bitmaps)), F.shiftrightunsigned(key, 49)
+    # Dealt by bitmap first, or every task would make a part of each.
+    places = listed.select(bitmap.alias("bitmap"), position.alias("position")).repartition("bitmap")
+    table = places.groupBy("bitmap").agg(F.bitmap_construct_agg("position").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(position, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.broadcast(table), (F.col("bitmap") == bitmap) & (F.getbit(byte, position.bitwiseAND(7).cast("int")) == 1)
+
+
 def remove_repeats(documents: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text", counts: bool = True) -> DataFrame:
     """Remove each word covered by ``window`` consecutive words that also start in a document of smaller id.
 
@@ -252,10 +270,9 @@ def remove_repeats(documents: DataFrame, window: int = 50, id_column: str = "doc
     shared = stored(shared.select("anchor", F.ceil(F.col("n") / ANCHOR_SHARE).alias("places")))
     # Place 0 holds a whole anchor; the documents of a larger one go to places from 1 on.
     place = F.when(F.col("places") == 1, 0).otherwise(F.pmod(F.xxhash64("id"), "places") + 1).cast("int").alias("place")
-    wanted = anchors.join(shared, "anchor").groupBy("id", "digest").agg(F.collect_set(F.struct("anchor", place)).alias("anchors"))
+    wanted = stored(anchors.join(shared, "anchor").groupBy("id", "digest").agg(F.collect_set(F.struct("anchor", place)).alias("anchors")))
 
-    # Texts are joined by id and digest each time, so Spark can reuse their exchange within a job.
-    runs = _edge_runs(texts.join(wanted, ["id", "digest"]), window).repartition("anchor", "place")
+    runs = _edge_runs(texts.join(*_marks(wanted), "left_semi").join(wanted, ["id", "digest"]), window).repartition("anchor", "place")
     edges = _repeated_edges(runs.where("place = 0"), split=False)
     if shared.where("places > 1").head(1):
         edges = edges.unionByName(_repeated_edges(runs.where("place > 0"), split=True))
@@ -264,13 +281,15 @@ def remove_repeats(documents: DataFrame, window: int = 50, id_column: str = "doc
 
     sources = spans.select("source", "origin", "at", "length").distinct().select("*", F.col("source").alias("id"), F.col("origin").alias("digest"), F.col("at").alias("start"), F.lit(0).alias("step"), F.lit(1).alias("turns"))
     span = F.struct("start", "length", "step", "turns", "source", "origin", "at")
-    compared = spans.unionByName(sources).groupBy("id", "digest").agg(F.collect_list(span).alias("spans"))
+    compared = stored(spans.unionByName(sources).groupBy("id", "digest").agg(F.collect_list(span).alias("spans")))
     # Stored, so that a passage of very many documents can be split between the tasks of the join.
-    words = stored(_span_words(texts.join(compared, ["id", "digest"])).distinct())
+    words = stored(_span_words(texts.join(*_marks(compared), "left_semi").join(compared, ["id", "digest"])).distinct())
     same = ["source", "origin", "at", "length", "words"]
     repeated = words.where("id > source").join(words.where("id = source").select(same), same, "left_semi")
-    repeated = repeated.groupBy("id", "digest").agg(F.collect_list(F.struct("start", F.col("total").alias("length"))).alias("spans"))
-    done = _cut(rows.join(repeated, ["id", "digest"], "left"))
+    repeated = stored(repeated.groupBy("id", "digest").agg(F.collect_list(F.struct("start", F.col("total").alias("length"))).alias("spans")))
+    marks = _marks(repeated)
+    shorter = rows.join(*marks, "left_semi").join(repeated, ["id", "digest"], "left")
+    done = _cut(shorter.unionByName(rows.join(*marks, "left_anti"), allowMissingColumns=True))
     restored = {id_column: F.col("id").cast(documents.schema[id_column].dataType), text_column: F.col("text")} | {c: F.col(f"other.`{c}`") for c in other}
     return done.select(*[restored[c].alias(c) for c in documents.columns if c in restored], *added)
 
